@@ -26,7 +26,8 @@ CLEAN_COLUMNS = [
     "duration_min", "excluded",
 ]
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def drop_undated(stage: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def dedupe_by_precision(stage: DataFrame) -> DataFrame:
     others = [c for c in STAGE_COLUMNS if c not in NEW_DEDUPE_KEY and c != "ended_at"]
     pref = F.struct(
         (F.second("ended_at") == 0).alias("_whole_minute"),
-        F.timestamp_diff("MICROSECOND", F.col("ended_at"), _EPOCH).alias("_neg_end"),
+        F.timestamp_diff("MICROSECOND", F.col("ended_at"), _epoch()).alias("_neg_end"),
         F.col("ended_at"),
         *[F.col(c) for c in others],
     )

@@ -12,7 +12,6 @@ import hashlib
 import os
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from gridpulse.plans.ingest import load_files
 from gridpulse.settings import DEFAULT, Settings
@@ -61,9 +60,6 @@ def build_warehouse(spark: SparkSession, source_dir: str, settings: Settings = D
     return wh
 
 
-def latest_table(wh: Warehouse, name: str):
-    return wh.table(name)
-
-
-def count_rows(df) -> int:
-    return df.agg(F.count(F.lit(1))).collect()[0][0]
+def fresh_warehouse(spark: SparkSession, source_dir: str, label: str, settings: Settings = DEFAULT) -> Warehouse:
+    """An empty warehouse in a new folder of its own."""
+    return Warehouse(spark, warehouse_root(spark, source_dir, label) + "-" + os.urandom(4).hex(), settings)
