@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import aggregation, cleaning, detection, dimensions, merge, reports
-from gridpulse.operators import validation
+from gridpulse.operators import profiling, validation
 from gridpulse.plans.ingest import dry_run_counters as _dry_run, rerun_detection as _rerun
 from gridpulse.plans.warehouse import SOURCE_TABLES, build_warehouse, source_path
 from gridpulse.settings import ALERT_SEVERITIES
@@ -334,3 +334,110 @@ def unit_detail(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) ->
         unit_top_causes(spark, source_dir, t), unit_top_feeders(spark, source_dir, t),
     )
 
+
+
+# ----------------------------------------------------------------- profiling
+
+NEW_FILES = ("outage_current", "outage_republished")
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.source_profile(_files(spark, source_dir))
+
+
+def entity_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    old, new = _files(spark, source_dir, ("outage_legacy", "outage_current"))
+    return profiling.entity_overlap(old, new)
+
+
+def key_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.key_candidates(_files(spark, source_dir, NEW_FILES))
+
+
+def duplicate_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_key_rows(_files(spark, source_dir, NEW_FILES))
+
+
+def duplicate_precision(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duplicate_precision(_files(spark, source_dir, NEW_FILES))
+
+
+def key_multiplicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.key_multiplicity(_files(spark, source_dir, ("outage_legacy",))[0])
+
+
+def affected_over_active(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.affected_over_active(_files(spark, source_dir))
+
+
+def denominator_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.denominator_stability(_files(spark, source_dir))
+
+
+def denominator_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.denominator_spread(_files(spark, source_dir))
+
+
+def denominator_outlier_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.denominator_outlier_report(_files(spark, source_dir))
+
+
+def _eras(spark, source_dir):
+    return _files(spark, source_dir, ("outage_legacy", "outage_current"))
+
+
+def era_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.era_series(*_eras(spark, source_dir))
+
+
+def era_comparability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.era_comparability(*_eras(spark, source_dir))
+
+
+def indicator_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.indicator_quantiles(_eras(spark, source_dir)[1])
+
+
+def coverage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.coverage_profile(*_eras(spark, source_dir))
+
+
+def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    old, new = _eras(spark, source_dir)
+    return _union([
+        profiling.value_frequencies(new, "dscmotivoexpurgo"),
+        profiling.value_frequencies(old, "dsctipointerrupcao"),
+        profiling.value_frequencies(old, "idemotivointerrupcao"),
+    ])
+
+
+def exclusion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.exclusion_rates(_files(spark, source_dir, NEW_FILES))
+
+
+def cause_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.cause_cardinality(*_eras(spark, source_dir))
+
+
+def duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.duration_profile(_files(spark, source_dir))
+
+
+def municipality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.municipality_profile(_files(spark, source_dir, NEW_FILES))
+
+
+def municipality_prefix_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.municipality_prefix_rows(_files(spark, source_dir, NEW_FILES))
+
+
+def approx_indicator_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_indicator_quantiles(_wh(spark, source_dir).table("unit_months"))
+
+
+def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_distinct_counts(_files(spark, source_dir))
+
+
+def approx_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.approx_duration_quantiles(_clean(spark, source_dir))
