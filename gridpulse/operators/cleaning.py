@@ -42,24 +42,26 @@ def cut_off(stage: DataFrame, cutoff: int | None) -> DataFrame:
     return stage.filter(~F.coalesce(F.col("period") > F.lit(int(cutoff)), F.lit(False)))
 
 
-def dedupe_by_precision(stage: DataFrame) -> DataFrame:
+def dedupe_by_precision(stage: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """New layout: one row per (utility, code, start), with ``seq = 1``.
 
     Preference: an end with non-zero seconds, then the latest end, then the
     remaining columns ascending. Expressed as ``min(struct(...))`` per key, a
     hash aggregate with map-side combine, so repeated copies collapse before
-    the shuffle however many there are.
+    the shuffle however many there are. ``extra_keys`` (such as the source
+    file) split the groups further.
     """
-    others = [c for c in STAGE_COLUMNS if c not in NEW_DEDUPE_KEY and c != "ended_at"]
+    keys = [*extra_keys, *NEW_DEDUPE_KEY]
+    others = [c for c in stage.columns if c not in keys and c != "ended_at"]
     pref = F.struct(
         (F.second("ended_at") == 0).alias("_whole_minute"),
         F.timestamp_diff("MICROSECOND", F.col("ended_at"), _epoch()).alias("_neg_end"),
         F.col("ended_at"),
         *[F.col(c) for c in others],
     )
-    best = stage.groupBy(*NEW_DEDUPE_KEY).agg(F.min(pref).alias("_best"))
+    best = stage.groupBy(*keys).agg(F.min(pref).alias("_best"))
     return best.select(
-        *[F.col(c) if c in NEW_DEDUPE_KEY else F.col("_best").getField(c).alias(c) for c in STAGE_COLUMNS],
+        *[F.col(c) if c in keys else F.col("_best").getField(c).alias(c) for c in stage.columns],
         F.lit(1).alias("seq"),
     )
 

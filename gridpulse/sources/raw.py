@@ -86,12 +86,16 @@ def adapt_legacy(raw: DataFrame, source_file: str) -> DataFrame:
     )
 
 
-def adapt_new(raw: DataFrame, source_file: str) -> DataFrame:
-    """Map the new layout to stage columns; period is explicit in the file."""
+def adapt_new(raw: DataFrame, source_file, extra=()) -> DataFrame:
+    """Map the new layout to stage columns; period is explicit in the file.
+
+    ``source_file`` is a name or a column; ``extra`` columns are appended.
+    """
+    src = source_file if not isinstance(source_file, str) else F.lit(source_file)
     levels = ["dscfatogeradororigem", "dscfatogeradortipo", "dscfatogeradorcausa", "dscfatogeradordetalhe"]
     cause = F.concat_ws(" - ", *[F.col(c).cast("string") for c in levels])
     return raw.select(
-        F.lit(source_file).alias("source_file"),
+        src.alias("source_file"),
         F.lit("new").alias("layout"),
         F.col("numcnpjdistribuidora").cast("bigint").alias("utility_id"),
         _trim("sigagente").alias("utility_code"),
@@ -111,6 +115,7 @@ def adapt_new(raw: DataFrame, source_file: str) -> DataFrame:
         F.col("dscmotivoexpurgo").cast("string").alias("exclusion_reason"),
         F.col("codevento").cast("string").alias("event_code"),
         F.col("codocorrencia").cast("string").alias("occurrence_code"),
+        *extra,
     )
 
 
