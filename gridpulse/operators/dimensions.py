@@ -32,9 +32,12 @@ def merge_utilities(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def ownership_conflicts(clean: DataFrame) -> DataFrame:
-    """Units found under two or more distinct utilities within one file."""
+    """Units found under two or more distinct utilities within one file.
+
+    Rows without a unit id name no unit, so they cannot conflict.
+    """
     pairs = (
-        clean.filter(F.col("utility_id").isNotNull())
+        clean.filter(F.col("utility_id").isNotNull() & F.col("unit_id").isNotNull())
         .select("source_file", "unit_id", "utility_id")
         .distinct()
     )

@@ -49,9 +49,10 @@ def _complete(wh: Warehouse, names) -> bool:
     return all(n in done for n in names)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT) -> Warehouse:
+def build_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
+                    label: str = "warehouse") -> Warehouse:
     """Load the three standard files in order into a warehouse, once."""
-    wh = Warehouse(spark, warehouse_root(spark, source_dir), settings)
+    wh = Warehouse(spark, warehouse_root(spark, source_dir, label), settings)
     if not _complete(wh, SOURCE_TABLES):
         if wh.run_states().take(1):
             # An earlier build stopped midway: start clean in a fresh folder.
