@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpulse.functions.columns import join_null_safe
 from gridpulse.settings import DEFAULT, Settings
 
 UNIT_MONTH_COLUMNS = [
@@ -52,7 +53,7 @@ def top_concentration(facts: DataFrame, settings: Settings = DEFAULT) -> DataFra
         .agg(F.sum("_imp").alias("_top"))
     )
     total = imp.groupBy("unit_id", "period").agg(F.sum("_imp").alias("_total"))
-    out = total.join(top, on=["unit_id", "period"], how="left")
+    out = join_null_safe(total, top, ["unit_id", "period"], "left")
     share = F.when(F.col("_total") != 0, F.coalesce(F.col("_top"), F.lit(0)) / F.col("_total"))
     return out.select(
         "unit_id", "period",
@@ -96,8 +97,7 @@ def unit_months(facts: DataFrame, units: DataFrame, denominators: DataFrame,
     uc = utility_coverage(owned, settings).select("utility_id", "period", F.col("covered").alias("utility_covered"))
     den = denominators.select("unit_id", "period", "active", "denominator_outlier")
     j = (
-        owned.join(den, on=["unit_id", "period"], how="left")
-        .join(conc, on=["unit_id", "period"], how="left")
+        join_null_safe(owned.join(den, on=["unit_id", "period"], how="left"), conc, ["unit_id", "period"], "left")
         .join(pc, on="period", how="left")
         .join(uc, on=["utility_id", "period"], how="left")
     )

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import period_month, period_year, round_half_up
+from gridpulse.functions.columns import join_null_safe, period_month, period_year, round_half_up
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, Settings
 
 DETECTION_COLUMNS = [
@@ -79,7 +79,7 @@ def submission_failures(um: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
     kp = F.broadcast(known_periods(um).select("period"))
     grid = stats.join(kp, kp["period"] >= stats["_first"], "inner").drop("_first")
-    cells = grid.join(per, on=["utility_id", "period"], how="left")
+    cells = join_null_safe(grid, per, ["utility_id", "period"], "left")
     cells = cells.withColumn("units", F.coalesce(F.col("units"), F.lit(0)).cast("long"))
     return cells.filter(F.col("units") < F.lit(settings.submission_share) * F.col("typical")).select(
         "utility_id", F.col("period").cast("int"), "units", F.col("typical").cast("double")
