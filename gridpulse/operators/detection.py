@@ -229,7 +229,7 @@ class DetectionResult:
 
 
 def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
-           settings: Settings = DEFAULT) -> DetectionResult:
+           settings: Settings = DEFAULT, index: DataFrame | None = None) -> DetectionResult:
     """Classify every present or expected unit in each target month.
 
     Present units come from ``unit_months`` at ``t``; expected-but-missing
@@ -238,7 +238,7 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
     """
     t = _t(targets)
     hist = history(um, targets)
-    idx = seasonal_index(um, targets, hist)
+    idx = index if index is not None else seasonal_index(um, targets, hist)
     base = unit_baselines(um, targets, idx, hist).withColumnRenamed("period", "t")
     fails = submission_failures(um, settings)
     gaps = history_gaps(um, targets, fails, hist, settings).withColumnRenamed("period", "t")

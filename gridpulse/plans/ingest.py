@@ -12,10 +12,9 @@ last, so a load that stops midway publishes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import period_year
 from gridpulse.operators import aggregation, cleaning, detection, dimensions, merge
 from gridpulse.settings import DEFAULT, Settings
 from gridpulse.sources.raw import RawFile, UnknownLayoutError, source_name
@@ -28,15 +27,19 @@ class LoadRejected(RuntimeError):
 
 def file_checks(clean: DataFrame, settings: Settings = DEFAULT) -> list[str]:
     """Reasons to reject a cleaned file; empty when it may load."""
-    problems = []
-    shared = dimensions.ownership_conflicts(clean).select("unit_id").limit(5).collect()
-    if shared:
-        problems.append("units under more than one utility: " + ", ".join(str(r.unit_id) for r in shared))
+    shared = dimensions.ownership_conflicts(clean).select(F.lit("shared").alias("rule"), F.col("unit_id").alias("id"))
     unknown = (
-        dimensions.municipalities(clean, settings).filter(F.col("state").isNull()).select("municipality").limit(5).collect()
+        dimensions.municipalities(clean, settings).filter(F.col("state").isNull())
+        .select(F.lit("state").alias("rule"), F.col("municipality").cast("bigint").alias("id"))
     )
-    if unknown:
-        problems.append("municipality codes with an unknown state prefix: " + ", ".join(str(r.municipality) for r in unknown))
+    found = shared.unionByName(unknown).limit(10).collect()
+    problems = []
+    ids = [str(r.id) for r in found if r.rule == "shared"]
+    if ids:
+        problems.append("units under more than one utility: " + ", ".join(ids))
+    ids = [str(r.id) for r in found if r.rule == "state"]
+    if ids:
+        problems.append("municipality codes with an unknown state prefix: " + ", ".join(ids))
     return problems
 
 
@@ -65,31 +68,34 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     prev = wh.latest_success() or {}
     stage = raw.stage()
 
-    # Cleaned rows are written once; counters, checks, dimensions and the
-    # merge all read this copy instead of re-running the cleaning.
+    # Cleaned rows are written once; checks, dimensions and the merge all read
+    # this copy. The load counters are observed while it is written, so they
+    # cost no extra pass over the file.
     staged_path = wh.path("staging", f"run={run_id}")
-    kept = cleaning.flag_raw_values(cleaning.kept_rows(stage, raw.layout, cutoff), settings)
-    cleaning.canonical_outages(kept, settings, carry=cleaning.RAW_FLAGS).write.mode("overwrite").parquet(staged_path)
-    clean = spark.read.parquet(staged_path)
-
-    head = stage.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("started_at").isNull() | F.col("ended_at").isNull()).alias("undated"),
-        F.count_if(
-            F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
-            & F.coalesce(F.col("period") > F.lit(cutoff), F.lit(False))
-        ).alias("past_cutoff") if cutoff is not None else F.lit(0).cast("long").alias("past_cutoff"),
-    ).collect()[0].asDict()
-    tail = clean.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if("_null_feeder").alias("null_feeder"),
+    dated = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+    past = dated & F.coalesce(F.col("period") > F.lit(cutoff), F.lit(False)) if cutoff is not None else F.lit(False)
+    head_obs, tail_obs = Observation("read"), Observation("kept")
+    observed = stage.observe(
+        head_obs,
+        F.count(F.lit(1)).alias("read"), F.count_if(~dated).alias("undated"), F.count_if(past).alias("past_cutoff"),
+    )
+    kept = cleaning.flag_raw_values(cleaning.kept_rows(observed, raw.layout, cutoff), settings)
+    canon = cleaning.canonical_outages(kept, settings, carry=cleaning.RAW_FLAGS).observe(
+        tail_obs,
+        F.count(F.lit(1)).alias("kept"), F.count_if("_null_feeder").alias("null_feeder"),
         F.count_if("_bad_municipality").alias("bad_municipality"),
         F.count_if("_long_duration").alias("long_duration"),
-        F.collect_set(period_year("period")).alias("years"),
-    ).collect()[0].asDict()
-    years = sorted(y for y in tail.pop("years") if y is not None)
-    counters = {**head, **tail}
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"),
+    )
+    canon.write.mode("overwrite").parquet(staged_path)
+    clean = spark.read.parquet(staged_path)
+    tail = dict(tail_obs.get)
+    counters = {**head_obs.get, **tail}
+    first, last = tail.pop("first_period"), tail.pop("last_period")
+    counters.pop("first_period", None)
+    counters.pop("last_period", None)
     counters["duplicates"] = counters["read"] - counters["undated"] - counters["past_cutoff"] - counters["kept"]
+    years = [] if first is None else list(range(first // 12, last // 12 + 1))
     rec["year"] = years[0] if years else None
 
     problems = file_checks(clean, settings)
@@ -129,17 +135,13 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
 
     absent_utilities = 0
     if detect and years:
-        targets = spark.createDataFrame(
-            detection.targets_of_years(um, years, settings).collect(), "period int"
-        )
-        if targets.take(1):
-            res = detection.detect(um, units, shifts, targets, settings)
-            wh.write_detections(res.detections, res.seasonal_index, run_id)
-            det = wh.all_detections().filter(F.col("run_id") == run_id)
-            last = targets.agg(F.max("period")).collect()[0][0]
+        periods = [r.period for r in detection.targets_of_years(um, years, settings).collect()]
+        if periods:
+            targets = spark.createDataFrame([(p,) for p in periods], "period int")
+            wh.detect_into(um, units, shifts, targets, run_id, settings)
+            det = wh.all_detections().filter((F.col("run_id") == run_id) & (F.col("period") == max(periods)))
             absent_utilities = (
-                det.filter((F.col("period") == last) & (F.col("absence_reason") == "utility_absent"))
-                .select("utility_id").distinct().count()
+                det.filter(F.col("absence_reason") == "utility_absent").select("utility_id").distinct().count()
             )
     counters["absent_utilities"] = absent_utilities
     return wh.close_run(rec, "success", facts_version=facts_version, tables_version=run_id, **counters)
@@ -168,8 +170,7 @@ def rerun_detection(spark: SparkSession, wh: Warehouse, period: int | None = Non
     else:
         targets = spark.createDataFrame([(int(period),)], "period int")
     targets = spark.createDataFrame(targets.collect(), "period int")
-    res = detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets, settings)
-    wh.write_detections(res.detections, res.seasonal_index, run_id)
+    wh.detect_into(um, wh.table("units"), wh.table("level_shifts"), targets, run_id, settings)
     return run_id
 
 

@@ -45,7 +45,7 @@ def warehouse_root(spark: SparkSession, source_dir: str, label: str = "warehouse
 
 
 def _complete(wh: Warehouse, names) -> bool:
-    done = {r.source_file for r in wh.successful_runs().select("source_file").distinct().collect()}
+    done = {r["source_file"] for r in wh.run_snapshot() if r["status"] == "success"}
     return all(n in done for n in names)
 
 
@@ -54,7 +54,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, settings: Settings = D
     """Load the three standard files in order into a warehouse, once."""
     wh = Warehouse(spark, warehouse_root(spark, source_dir, label), settings)
     if not _complete(wh, SOURCE_TABLES):
-        if wh.run_states().take(1):
+        if wh.run_snapshot():
             # An earlier build stopped midway: start clean in a fresh folder.
             wh = Warehouse(spark, wh.root + "-" + os.urandom(4).hex(), settings)
         load_files(spark, wh, source_paths(source_dir), settings=settings)

@@ -53,6 +53,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.settings = settings
+        self._snapshot: list[dict] | None = None
 
     # ----- paths
     def path(self, *parts: str) -> str:
@@ -77,19 +78,37 @@ class Warehouse:
     def successful_runs(self) -> DataFrame:
         return self.runs().filter(F.col("status") == "success")
 
+    def run_snapshot(self) -> list[dict]:
+        """Latest state of every run, read once per handle.
+
+        The audit holds a few rows per load, so it is collected whole; the
+        handle refreshes it after its own appends. Open a new handle to see
+        loads made elsewhere since.
+        """
+        if self._snapshot is None:
+            latest: dict[int, dict] = {}
+            for r in self.run_states().collect():
+                d = r.asDict()
+                if d["run_id"] not in latest or d["state_seq"] > latest[d["run_id"]]["state_seq"]:
+                    latest[d["run_id"]] = d
+            self._snapshot = sorted(latest.values(), key=lambda d: d["run_id"])
+        return self._snapshot
+
     def next_run_id(self) -> int:
-        row = self.run_states().agg(F.max("run_id").alias("m")).collect()[0]
-        return int(row["m"] or 0) + 1
+        return max((r["run_id"] for r in self.run_snapshot()), default=0) + 1
 
     def latest_success(self) -> dict | None:
-        rows = self.successful_runs().orderBy(F.col("run_id").desc()).limit(1).collect()
-        return rows[0].asDict() if rows else None
+        ok = [r for r in self.run_snapshot() if r["status"] == "success"]
+        return max(ok, key=lambda r: r["run_id"]) if ok else None
 
     def append_run_state(self, record: dict) -> None:
         row = {f.name: record.get(f.name) for f in schemas.RUNS.fields}
         self.spark.createDataFrame([row], schemas.RUNS).coalesce(1).write.mode("append").parquet(self.path("runs"))
+        if self._snapshot is not None:
+            self._snapshot = [r for r in self._snapshot if r["run_id"] != row["run_id"]] + [row]
 
     def open_run(self, source_file: str, layout: str | None, cutoff: int | None, year: int | None = None) -> dict:
+        self._snapshot = None  # run ids must see every load made so far
         record = {
             "run_id": self.next_run_id(), "state_seq": 0, "status": "running",
             "started_at": dt.datetime.now(dt.timezone.utc), "source_file": source_file,
@@ -158,17 +177,44 @@ class Warehouse:
             .partitionBy("period", "run_id").parquet(self.path("seasonal_index"))
         )
 
+    def detect_into(self, um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
+                    run_id: int, settings: Settings | None = None) -> None:
+        """Detect the target months and store the rows and the seasonal index
+        under ``run_id``. The index is written first and read back, so the
+        detection plan does not recompute it."""
+        from gridpulse.operators import detection
+
+        settings = settings or self.settings
+        index = detection.seasonal_index(um, targets)
+        self._write_partitioned(index.select("month", "factor", "period"), run_id, "seasonal_index")
+        periods = [r.period for r in targets.collect()]
+        stored = self.all_seasonal_index().filter(
+            (F.col("run_id") == run_id) & F.col("period").isin(periods)
+        ).select("period", "month", "factor")
+        res = detection.detect(um, units, shifts, targets, settings, index=stored)
+        dcols = [f.name for f in schemas.DETECTIONS.fields if f.name != "run_id"]
+        self._write_partitioned(res.detections.select(*dcols), run_id, "detections")
+
+    def _write_partitioned(self, df: DataFrame, run_id: int, name: str) -> None:
+        (
+            df.withColumn("run_id", F.lit(run_id).cast("long"))
+            .repartition("period")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("period", "run_id").parquet(self.path(name))
+        )
+
     def all_detections(self) -> DataFrame:
         return self._read(self.path("detections"), schemas.DETECTIONS)
 
     def all_seasonal_index(self) -> DataFrame:
         return self._read(self.path("seasonal_index"), schemas.SEASONAL_INDEX)
 
+    def _successful_ids(self) -> list[int]:
+        return sorted(r["run_id"] for r in self.run_snapshot() if r["status"] == "success")
+
     def detections(self) -> DataFrame:
-        """Detection rows of successful runs only."""
-        ok = self.successful_runs().select("run_id")
-        return self.all_detections().join(F.broadcast(ok), on="run_id", how="left_semi")
+        """Detection rows of successful runs only (run ids prune partitions)."""
+        return self.all_detections().filter(F.col("run_id").isin(self._successful_ids()))
 
     def seasonal_index(self) -> DataFrame:
-        ok = self.successful_runs().select("run_id")
-        return self.all_seasonal_index().join(F.broadcast(ok), on="run_id", how="left_semi")
+        return self.all_seasonal_index().filter(F.col("run_id").isin(self._successful_ids()))
