@@ -66,12 +66,18 @@ def merge_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+NULL_PERIOD = -(2 ** 31)  # stands for a NULL period inside collected period sets
+
+
 def incoming_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Inserted, updated and unchanged counts of an incoming file.
+    """Inserted, updated and unchanged counts of an incoming file, and the
+    periods a merge would rewrite.
 
     Only the incoming rows are classified (a left join against the stored keys
     and compared columns), which is cheaper than the full merge and lets a load
-    with nothing new skip rewriting the fact table.
+    with nothing new skip the fact write. ``touched`` holds the periods of
+    inserted and updated rows and the stored periods of updated rows (a
+    correction may move a row); it is bounded by the calendar.
     """
     c = current.select(*[F.col(x).alias("c_" + x) for x in FACT_KEY + COMPARED], F.lit(True).alias("_in_c"))
     i = incoming.select(*[F.col(x).alias("i_" + x) for x in FACT_KEY + COMPARED])
@@ -79,13 +85,31 @@ def incoming_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
     joined = i.join(c, on=cond, how="left")
     in_c = F.col("_in_c").isNotNull()
     differs = any_differs([F.col("i_" + x) for x in COMPARED], [F.col("c_" + x) for x in COMPARED])
+    changed = ~in_c | differs
+    new_p = F.when(changed, F.coalesce(F.col("i_period"), F.lit(NULL_PERIOD)))
+    old_p = F.when(in_c & differs, F.coalesce(F.col("c_period"), F.lit(NULL_PERIOD)))
     return joined.agg(
         F.count_if(~in_c).alias("inserted"),
         F.count_if(in_c & differs).alias("updated"),
         F.count_if(in_c & ~differs).alias("unchanged"),
+        F.array_union(F.collect_set(new_p), F.collect_set(old_p)).alias("touched"),
     )
 
 
+def merge_periods(current: DataFrame, incoming: DataFrame, touched: list) -> DataFrame:
+    """Merged fact rows of the touched periods only.
+
+    Stored rows outside those periods cannot change: a stored row that a
+    correction updates has its period in ``touched``. Incoming rows equal to
+    a stored row in an untouched period fall outside the filter.
+    """
+    real = [p for p in touched if p is not None]
+    in_touched = F.col("period").isin(real) if real else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | F.col("period").isNull()
+    return merge_outages(current.filter(in_touched), incoming).filter(in_touched)
+
+
 def merge_outages(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Fact table after upserting ``incoming`` into ``current``."""
     return classify_merge(current, incoming).select(*FACT_COLUMNS)

@@ -105,10 +105,11 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     current = wh.facts(prev.get("facts_version"))
     incoming = merge.to_facts(clean)
     counts = merge.incoming_counts(current, incoming).collect()[0].asDict()
+    touched = [None if p == merge.NULL_PERIOD else p for p in counts.pop("touched")]
     counters.update(counts)
     facts_version = prev.get("facts_version")
     if counts["inserted"] + counts["updated"] > 0:
-        wh.write_facts(merge.merge_outages(current, incoming), run_id)
+        wh.write_facts(merge.merge_periods(current, incoming, touched), run_id, facts_version, touched)
         facts_version = run_id
     facts = wh.facts(facts_version)
 

@@ -19,6 +19,8 @@ FACTS = schema(
     ("occurrence_code", S), ("duration_min", I), ("excluded", B), ("period", I),
 )
 
+FACTS_MANIFEST = schema(("period", I), ("version", L))
+
 UTILITIES = schema(("utility_id", L), ("utility_code", S), ("utility_name", S))
 UNITS = schema(("unit_id", L), ("utility_id", L), ("unit_name", S))
 MUNICIPALITIES = schema(("municipality", I), ("state", S))

@@ -4,7 +4,8 @@ Layout under one root folder (any Hadoop-compatible path)::
 
     runs/                          one small file per run state change
     staging/run=<id>/              cleaned rows of a load, lineage cut here
-    facts/v=<id>/period=<p>/       fact table, one full version per changing load
+    facts/v=<id>/period=<p>/       fact partitions a load rewrote (the periods it touched)
+    facts_manifest/v=<id>/         per period, the run folder holding its current rows
     tables/<name>/v=<id>/          dimensions, denominators, level shifts, unit_months
     detections/period=<p>/run_id=<id>/
     seasonal_index/period=<p>/run_id=<id>/
@@ -132,22 +133,48 @@ class Warehouse:
     def _current(self) -> dict:
         return self.latest_success() or {}
 
+    def manifest(self, version: int | None) -> dict:
+        """Period -> run folder of the fact table as of a manifest version."""
+        if version is None:
+            return {}
+        rows = self._read(self.path("facts_manifest", f"v={version}"), schemas.FACTS_MANIFEST).collect()
+        return {r.period: r.version for r in rows}
+
     def facts(self, version: int | None = None) -> DataFrame:
+        """The fact table: one scan over the partition folders the manifest names."""
         v = version if version is not None else self._current().get("facts_version")
-        if v is None:
+        parts = self.manifest(v)
+        if not parts:
             return self.spark.createDataFrame([], schemas.FACTS)
-        return self._read(self.path("facts", f"v={v}"), schemas.FACTS)
-
-    def write_facts(self, df: DataFrame, run_id: int) -> None:
+        paths = [
+            self.path("facts", f"v={ver}", "period=" + ("__HIVE_DEFAULT_PARTITION__" if p is None else str(p)))
+            for p, ver in sorted(parts.items(), key=lambda kv: (kv[0] is None, kv[0] or 0))
+        ]
+        df = self.spark.read.schema(schemas.FACTS).option("basePath", self.path("facts")).parquet(*paths)
+        return df.select(*[f.name for f in schemas.FACTS.fields])
+
+    def write_facts(self, df: DataFrame, run_id: int, base_version: int | None = None,
+                    touched: list | None = None) -> None:
+        """Write the rewritten periods under the run's folder and a manifest
+        that takes every other period from ``base_version``."""
         cols = [f.name for f in schemas.FACTS.fields]
+        out = self.path("facts", f"v={run_id}")
         (
             df.select(*cols)
             .repartitionByRange("period", "unit_id", "started_at")
             .sortWithinPartitions("period", "unit_id", "started_at")
             .write.mode("overwrite")
             .partitionBy("period")
-            .parquet(self.path("facts", f"v={run_id}"))
+            .parquet(out)
         )
+        written = [r.period for r in self._read(out, schemas.FACTS).select("period").distinct().collect()]
+        parts = self.manifest(base_version)
+        for p in touched if touched is not None else list(parts):
+            parts.pop(p, None)
+        parts.update({p: run_id for p in written})
+        self.spark.createDataFrame(sorted(parts.items(), key=lambda kv: (kv[0] is None, kv[0] or 0)),
+                                   schemas.FACTS_MANIFEST).coalesce(1).write.mode("overwrite").parquet(
+            self.path("facts_manifest", f"v={run_id}"))
 
     def table(self, name: str, version: int | None = None) -> DataFrame:
         v = version if version is not None else self._current().get("tables_version")
