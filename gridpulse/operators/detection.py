@@ -229,18 +229,24 @@ class DetectionResult:
 
 
 def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
-           settings: Settings = DEFAULT, index: DataFrame | None = None) -> DetectionResult:
+           settings: Settings = DEFAULT, index: DataFrame | None = None,
+           materialize=None) -> DetectionResult:
     """Classify every present or expected unit in each target month.
 
     Present units come from ``unit_months`` at ``t``; expected-but-missing
     units are added as ``absent`` rows with NULL observations. Baselines,
     gaps, level shifts and fleet saturation are attached to both.
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
+    inputs every branch shares: the history pairs and the failure months.
+    Without it each branch recomputes them inside one large plan.
     """
+    keep = materialize or (lambda df: df)
     t = _t(targets)
-    hist = history(um, targets)
+    hist = keep(history(um, targets))
     idx = index if index is not None else seasonal_index(um, targets, hist)
     base = unit_baselines(um, targets, idx, hist).withColumnRenamed("period", "t")
-    fails = submission_failures(um, settings)
+    fails = keep(submission_failures(um, settings))
     gaps = history_gaps(um, targets, fails, hist, settings).withColumnRenamed("period", "t")
     absent = absent_units(um, units, targets, fails, hist, settings).withColumnRenamed("period", "t")
     first_shift = shifts.groupBy("unit_id").agg(F.min("period").alias("_first_shift"))

@@ -22,13 +22,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gridpulse import schemas
 from gridpulse.settings import DEFAULT, Settings
 
+_NULL_PERIOD = -(2 ** 31)  # stands for a NULL period inside an observed period set
+
 TABLE_SCHEMAS = {
     "utilities": schemas.UTILITIES,
     "units": schemas.UNITS,
@@ -44,9 +46,17 @@ def workspace_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
+    workspace_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Warehouse:
     """Handle on one warehouse root."""
 
@@ -159,15 +169,17 @@ class Warehouse:
         that takes every other period from ``base_version``."""
         cols = [f.name for f in schemas.FACTS.fields]
         out = self.path("facts", f"v={run_id}")
+        seen = Observation("written_periods")
         (
             df.select(*cols)
+            .observe(seen, F.collect_set(F.coalesce(F.col("period"), F.lit(_NULL_PERIOD))).alias("p"))
             .repartitionByRange("period", "unit_id", "started_at")
             .sortWithinPartitions("period", "unit_id", "started_at")
             .write.mode("overwrite")
             .partitionBy("period")
             .parquet(out)
         )
-        written = [r.period for r in self._read(out, schemas.FACTS).select("period").distinct().collect()]
+        written = [None if p == _NULL_PERIOD else p for p in seen.get["p"]]
         parts = self.manifest(base_version)
         for p in touched if touched is not None else list(parts):
             parts.pop(p, None)
@@ -218,7 +230,7 @@ class Warehouse:
         stored = self.all_seasonal_index().filter(
             (F.col("run_id") == run_id) & F.col("period").isin(periods)
         ).select("period", "month", "factor")
-        res = detection.detect(um, units, shifts, targets, settings, index=stored)
+        res = detection.detect(um, units, shifts, targets, settings, index=stored, materialize=checkpointed)
         dcols = [f.name for f in schemas.DETECTIONS.fields if f.name != "run_id"]
         self._write_partitioned(res.detections.select(*dcols), run_id, "detections")
 
