@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import join_null_safe, period_month, period_year, round_half_up
+from gridpulse.functions.quantiles import exact_quantiles
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, Settings
 
 DETECTION_COLUMNS = [
@@ -100,11 +101,13 @@ def seasonal_index(um: DataFrame, targets: DataFrame, hist: DataFrame | None = N
     """Per target month and calendar month: pooled median DEC over the overall median.
 
     History is strictly before ``t``, covered and with an indicator. The factor
-    is NULL when the overall median is 0.
+    is NULL when the overall median is 0. A pooled group holds one calendar
+    month of every unit, so its median is found by narrowing passes
+    (``exact_quantiles``) rather than in one aggregation buffer.
     """
     h = _usable_history(hist if hist is not None else history(um, targets)).withColumn("month", period_month("period"))
-    overall = h.groupBy("t").agg(F.percentile(F.col("dec_approx"), F.lit(0.5)).alias("_overall"))
-    monthly = h.groupBy("t", "month").agg(F.percentile(F.col("dec_approx"), F.lit(0.5)).alias("_m"))
+    overall = exact_quantiles(h, ["t"], "dec_approx", {"_overall": 0.5}).drop("n")
+    monthly = exact_quantiles(h, ["t", "month"], "dec_approx", {"_m": 0.5}).drop("n")
     out = monthly.join(overall, on="t", how="inner")
     return out.select(
         F.col("t").alias("period"), F.col("month").cast("int"),

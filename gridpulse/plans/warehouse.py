@@ -8,6 +8,7 @@ is reused while the source folder and the library code are unchanged.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -28,6 +29,7 @@ def source_paths(source_dir: str, names=SOURCE_TABLES) -> list[str]:
     return [source_path(source_dir, n) for n in names]
 
 
+@functools.lru_cache(maxsize=1)
 def _code_digest() -> str:
     h = hashlib.sha1()
     base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
