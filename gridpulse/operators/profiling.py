@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gridpulse.functions.columns import minute_boundaries, mode_larger, period_of, round_half_up
+from gridpulse.functions.quantiles import exact_quantiles
 from gridpulse.functions.sketch import sketch_quantiles
 from gridpulse.settings import NOT_EXCLUDED_REASON
 from gridpulse.sources.raw import RawFile
@@ -43,6 +44,15 @@ def _role(f: RawFile, role: str):
     return F.col(RAW_ROLES[f.layout][role])
 
 
+def _quantiles(df: DataFrame, value, probs: dict[str, float]) -> DataFrame:
+    """One row of exact interpolated quantiles over all of ``df``, computed by
+    narrowing passes so no task holds the whole column."""
+    v = F.col(value) if isinstance(value, str) else value
+    q = exact_quantiles(df.select(F.lit(1).alias("_all"), v.alias("_v")), ["_all"], "_v", probs)
+    anchor = df.sparkSession.range(1).select(F.lit(1).alias("_all"))  # one row even with no values
+    return anchor.join(q, on="_all", how="left").drop("_all", "n")
+
+
 def _start_month(c):
     return F.make_date(F.year(c), F.month(c), F.lit(1))
 
@@ -226,10 +236,9 @@ def denominator_spread(files: list[RawFile], top: int = 20) -> DataFrame:
         per = per.withColumn("ratio", F.col("max_active") / F.col("min_active"))
         q = per.agg(
             F.count(F.lit(1)).alias("units"),
-            F.percentile("ratio", F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99))).alias("_q"),
             round_half_up(F.max("ratio"), 2).alias("max_ratio"),
             F.count_if(F.col("ratio") > 3).alias("above_3x"),
-        )
+        ).crossJoin(_quantiles(per, "ratio", {"_p50": 0.5, "_p95": 0.95, "_p99": 0.99}))  # one-row aggregates
         w = Window.orderBy(F.col("ratio").desc(), F.col("unit_id").asc())  # per-unit rows, top-k
         widest = (
             per.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top)
@@ -239,8 +248,8 @@ def denominator_spread(files: list[RawFile], top: int = 20) -> DataFrame:
         )
         out.append(q.crossJoin(widest).select(  # two one-row aggregates
             F.lit(f.name).alias("source_file"), "units",
-            round_half_up(F.col("_q")[0], 4).alias("p50"), round_half_up(F.col("_q")[1], 4).alias("p95"),
-            round_half_up(F.col("_q")[2], 4).alias("p99"), "max_ratio", "above_3x", "widest",
+            round_half_up(F.col("_p50"), 4).alias("p50"), round_half_up(F.col("_p95"), 4).alias("p95"),
+            round_half_up(F.col("_p99"), 4).alias("p99"), "max_ratio", "above_3x", "widest",
         ))
     return _union(out)
 
@@ -296,23 +305,22 @@ def era_comparability(old: RawFile, new: RawFile, old_year: int = 2025, max_mont
     o = o.select("unit_id", F.month("start_month").alias("m"), F.col("events").alias("oe"), F.col("customer_hours").alias("oh"))
     n = n.select("unit_id", F.month("start_month").alias("m"), F.col("events").alias("ne"), F.col("customer_hours").alias("nh"))
     j = o.join(n, on=["unit_id", "m"], how="inner").filter(F.col("m").between(1, max_month))
-    return j.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        round_half_up(F.percentile(F.when(F.col("oe") != 0, F.col("ne") / F.col("oe")), F.lit(0.5)), 3).alias("events_ratio"),
-        round_half_up(F.percentile(F.when(F.col("oh") != 0, F.col("nh") / F.col("oh")), F.lit(0.5)), 3).alias("hours_ratio"),
-    )
+    ev = _quantiles(j, F.when(F.col("oe") != 0, F.col("ne") / F.col("oe")), {"_e": 0.5})
+    hr = _quantiles(j, F.when(F.col("oh") != 0, F.col("nh") / F.col("oh")), {"_h": 0.5})
+    pairs = j.agg(F.count(F.lit(1)).alias("pairs"))
+    return pairs.crossJoin(ev).crossJoin(hr).select(  # one-row aggregates
+        "pairs", round_half_up("_e", 3).alias("events_ratio"), round_half_up("_h", 3).alias("hours_ratio"))
 
 
 def indicator_quantiles(new: RawFile) -> DataFrame:
     """Median, 90th and 99th percentiles and maximum of new-era monthly approximate DEC."""
     um = era_unit_months(new, "new").filter(F.col("active") > 0)
     dec = F.col("customer_hours") / F.col("active")
-    return um.agg(
-        F.percentile(dec, F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))).alias("_q"),
-        round_half_up(F.max(dec), 2).alias("max_dec"), F.count(F.lit(1)).alias("unit_months"),
-    ).select(
-        round_half_up(F.col("_q")[0], 3).alias("p50"), round_half_up(F.col("_q")[1], 3).alias("p90"),
-        round_half_up(F.col("_q")[2], 3).alias("p99"), "max_dec", "unit_months",
+    q = _quantiles(um, dec, {"_p50": 0.5, "_p90": 0.9, "_p99": 0.99})
+    stats = um.agg(round_half_up(F.max(dec), 2).alias("max_dec"), F.count(F.lit(1)).alias("unit_months"))
+    return stats.crossJoin(q).select(  # one-row aggregates
+        round_half_up("_p50", 3).alias("p50"), round_half_up("_p90", 3).alias("p90"),
+        round_half_up("_p99", 3).alias("p99"), "max_dec", "unit_months",
     )
 
 
@@ -351,12 +359,12 @@ def exclusion_rates(files: list[RawFile]) -> DataFrame:
             F.count_if(reason.isNull()).alias("null_reason"),
         )
         per = f.raw.groupBy(_role(f, "unit")).agg((F.count_if(excl) / F.count(F.lit(1))).alias("rate"))
-        q = per.agg(F.percentile("rate", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99))).alias("_q"))
+        q = _quantiles(per, "rate", {"_p50": 0.5, "_p90": 0.9, "_p99": 0.99})
         out.append(whole.crossJoin(q).select(  # two one-row aggregates
             F.lit(f.name).alias("source_file"), "excluded", "rows",
             round_half_up(100 * F.col("excluded") / F.col("rows"), 2).alias("pct"), "null_reason",
-            round_half_up(F.col("_q")[0], 3).alias("unit_p50"), round_half_up(F.col("_q")[1], 3).alias("unit_p90"),
-            round_half_up(F.col("_q")[2], 3).alias("unit_p99"),
+            round_half_up("_p50", 3).alias("unit_p50"), round_half_up("_p90", 3).alias("unit_p90"),
+            round_half_up("_p99", 3).alias("unit_p99"),
         ))
     return _union(out)
 
@@ -403,14 +411,15 @@ def duration_profile(files: list[RawFile]) -> DataFrame:
         end = F.col(END)
         mins = F.when(end.isNotNull(), minute_boundaries(F.col(START), end))
         m = f.raw.select(mins.alias("m"), end.isNotNull().alias("_e"))
-        out.append(m.agg(
+        counts = m.agg(
             F.count_if(F.col("m") < 0).alias("negative"), F.count_if(F.col("m") == 0).alias("zero"),
             F.count_if(F.col("m") > 1440).alias("over_day"), F.count_if(F.col("m") > 10080).alias("over_week"),
-            F.percentile("m", F.array(F.lit(0.5), F.lit(0.95))).alias("_q"), F.max("m").alias("max_min"),
-            F.count_if("_e").alias("with_end"), F.count_if(~F.col("_e")).alias("no_end"),
-        ).select(
+            F.max("m").alias("max_min"), F.count_if("_e").alias("with_end"), F.count_if(~F.col("_e")).alias("no_end"),
+        )
+        q = _quantiles(m, "m", {"_p50": 0.5, "_p95": 0.95})
+        out.append(counts.crossJoin(q).select(  # one-row aggregates
             F.lit(f.name).alias("source_file"), "negative", "zero", "over_day", "over_week",
-            round_half_up(F.col("_q")[0], 1).alias("median_min"), round_half_up(F.col("_q")[1], 1).alias("p95_min"),
+            round_half_up("_p50", 1).alias("median_min"), round_half_up("_p95", 1).alias("p95_min"),
             "max_min", "with_end", "no_end",
         ))
     return _union(out)

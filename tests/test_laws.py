@@ -71,3 +71,16 @@ def test_churn_law(spark, sf001):
 @pytest.mark.parametrize("name", ["investigation_queue", "monthly_bulletin", "unit_detail", "utility_ranking"])
 def test_reports_run(spark, sf001, name):
     assert getattr(jobs, name)(spark, sf001).count() >= 1
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    from gridpulse.functions.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    vals = list(rng.lognormal(0, 2, 2000)) + [0.0] * 200 + [3.25] * 300 + [-1.5, -7.0, -0.001] + [None] * 5
+    df = spark.createDataFrame([(i % 3, None if v is None else float(v)) for i, v in enumerate(vals)], "g int, x double")
+    probs = {"p0": 0.0, "q1": 0.25, "p50": 0.5, "p99": 0.99, "p100": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", probs).collect()}
+    ref = df.groupBy("g").agg(F.count("x").alias("n"), *[F.percentile("x", F.lit(p)).alias(k) for k, p in probs.items()])
+    for r in ref.collect():
+        assert all(got[r.g][k] == r[k] for k in ["n", *probs]), r.g
