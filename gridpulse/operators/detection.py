@@ -97,17 +97,25 @@ def _usable_history(hist: DataFrame) -> DataFrame:
     return hist.filter(F.col("period_covered") & F.col("utility_covered") & F.col("dec_approx").isNotNull())
 
 
-def seasonal_index(um: DataFrame, targets: DataFrame, hist: DataFrame | None = None) -> DataFrame:
+def seasonal_index(um: DataFrame, targets: DataFrame, hist: DataFrame | None = None,
+                   um_rows: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
     """Per target month and calendar month: pooled median DEC over the overall median.
 
     History is strictly before ``t``, covered and with an indicator. The factor
-    is NULL when the overall median is 0. A pooled group holds one calendar
-    month of every unit, so its median is found by narrowing passes
-    (``exact_quantiles``) rather than in one aggregation buffer.
+    is NULL when the overall median is 0. A pooled group holds up to every
+    row of ``unit_months``: when ``um_rows`` proves that fits one aggregation
+    buffer (``settings.single_buffer_rows``) the median is one ``percentile``;
+    otherwise, or when the size is unknown, it is found by narrowing passes
+    (``exact_quantiles``) that never gather a group. Both give the same value.
     """
     h = _usable_history(hist if hist is not None else history(um, targets)).withColumn("month", period_month("period"))
-    overall = exact_quantiles(h, ["t"], "dec_approx", {"_overall": 0.5}).drop("n")
-    monthly = exact_quantiles(h, ["t", "month"], "dec_approx", {"_m": 0.5}).drop("n")
+    if um_rows is not None and um_rows <= settings.single_buffer_rows:
+        med = F.percentile(F.col("dec_approx"), F.lit(0.5))
+        overall = h.groupBy("t").agg(med.alias("_overall"))
+        monthly = h.groupBy("t", "month").agg(med.alias("_m"))
+    else:
+        overall = exact_quantiles(h, ["t"], "dec_approx", {"_overall": 0.5}).drop("n")
+        monthly = exact_quantiles(h, ["t", "month"], "dec_approx", {"_m": 0.5}).drop("n")
     out = monthly.join(overall, on="t", how="inner")
     return out.select(
         F.col("t").alias("period"), F.col("month").cast("int"),
@@ -233,7 +241,7 @@ class DetectionResult:
 
 def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
            settings: Settings = DEFAULT, index: DataFrame | None = None,
-           materialize=None) -> DetectionResult:
+           materialize=None, um_rows: int | None = None) -> DetectionResult:
     """Classify every present or expected unit in each target month.
 
     Present units come from ``unit_months`` at ``t``; expected-but-missing
@@ -247,7 +255,7 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
     keep = materialize or (lambda df: df)
     t = _t(targets)
     hist = keep(history(um, targets))
-    idx = index if index is not None else seasonal_index(um, targets, hist)
+    idx = index if index is not None else seasonal_index(um, targets, hist, um_rows, settings)
     base = unit_baselines(um, targets, idx, hist).withColumnRenamed("period", "t")
     fails = keep(submission_failures(um, settings))
     gaps = history_gaps(um, targets, fails, hist, settings).withColumnRenamed("period", "t")

@@ -139,7 +139,7 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
         periods = [r.period for r in detection.targets_of_years(um, years, settings).collect()]
         if periods:
             targets = spark.createDataFrame([(p,) for p in periods], "period int")
-            wh.detect_into(um, units, shifts, targets, run_id, settings)
+            wh.detect_into(um, units, shifts, targets, run_id, settings, um_rows=wh.rows_written.get("unit_months"))
             det = wh.all_detections().filter((F.col("run_id") == run_id) & (F.col("period") == max(periods)))
             absent_utilities = (
                 det.filter(F.col("absence_reason") == "utility_absent").select("utility_id").distinct().count()

@@ -183,7 +183,7 @@ def submission_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seasonal_index(spark: SparkSession, source_dir: str) -> DataFrame:
     _, um, targets = _detection_inputs(spark, source_dir)
-    return detection.seasonal_index(um, targets)
+    return detection.seasonal_index(um, targets, um_rows=um.count())
 
 
 def unit_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,7 +204,7 @@ def absent_units(spark: SparkSession, source_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detection of every target month of the detection year on the loaded data."""
     wh, um, targets = _detection_inputs(spark, source_dir)
-    return detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets).detections
+    return detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets, um_rows=um.count()).detections
 
 
 def fleet_saturation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -65,6 +65,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.settings = settings
         self._snapshot: list[dict] | None = None
+        self.rows_written: dict[str, int] = {}
 
     # ----- paths
     def path(self, *parts: str) -> str:
@@ -195,9 +196,12 @@ class Warehouse:
         return self._read(self.path("tables", name, f"v={v}"), TABLE_SCHEMAS[name])
 
     def write_table(self, df: DataFrame, name: str, run_id: int) -> DataFrame:
+        """Write one table version; its row count is observed during the write."""
         cols = [f.name for f in TABLE_SCHEMAS[name].fields]
         path = self.path("tables", name, f"v={run_id}")
-        df.select(*cols).write.mode("overwrite").parquet(path)
+        seen = Observation(f"rows_{name}")
+        df.select(*cols).observe(seen, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        self.rows_written[name] = seen.get["n"]
         return self._read(path, TABLE_SCHEMAS[name])
 
     # ----- detections
@@ -217,14 +221,14 @@ class Warehouse:
         )
 
     def detect_into(self, um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
-                    run_id: int, settings: Settings | None = None) -> None:
+                    run_id: int, settings: Settings | None = None, um_rows: int | None = None) -> None:
         """Detect the target months and store the rows and the seasonal index
         under ``run_id``. The index is written first and read back, so the
         detection plan does not recompute it."""
         from gridpulse.operators import detection
 
         settings = settings or self.settings
-        index = detection.seasonal_index(um, targets)
+        index = detection.seasonal_index(um, targets, um_rows=um_rows, settings=settings)
         self._write_partitioned(index.select("month", "factor", "period"), run_id, "seasonal_index")
         periods = [r.period for r in targets.collect()]
         stored = self.all_seasonal_index().filter(

@@ -84,3 +84,14 @@ def test_exact_quantiles_equal_percentile(spark):
     ref = df.groupBy("g").agg(F.count("x").alias("n"), *[F.percentile("x", F.lit(p)).alias(k) for k, p in probs.items()])
     for r in ref.collect():
         assert all(got[r.g][k] == r[k] for k in ["n", *probs]), r.g
+
+
+def test_seasonal_index_paths_agree(spark, sf001):
+    from gridpulse.operators import detection
+
+    um = jobs.unit_months(spark, sf001)
+    targets = detection.target_periods(um, 2026).select("period")
+    one_buffer = detection.seasonal_index(um, targets, um_rows=1).collect()
+    narrowing = detection.seasonal_index(um, targets, um_rows=None).collect()
+    key = lambda r: (r.period, r.month)
+    assert sorted(one_buffer, key=key) == sorted(narrowing, key=key)
