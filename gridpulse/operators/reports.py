@@ -415,7 +415,8 @@ def _nested(df: DataFrame, name: str, order: list[str], fields: list[str]) -> Da
 
 def unit_detail(det_t: DataFrame, queue: DataFrame, units: DataFrame, utility_dim: DataFrame,
                 series: DataFrame, same_month: DataFrame, causes: DataFrame, feeders: DataFrame) -> DataFrame:
-    """One nested drill-down record per detected unit."""
+    """One nested drill-down record per detected unit; ``queue`` holds the
+    unit's row of the display queue (values rounded as displayed)."""
     parts = [
         _nested(series.withColumnRenamed("period", "_p").withColumn("period", F.col("_p")), "series", ["_p"],
                 ["period", "dec_approx", "expected", "limit", "above_limit"]),
@@ -424,7 +425,9 @@ def unit_detail(det_t: DataFrame, queue: DataFrame, units: DataFrame, utility_di
         _nested(causes, "causes", ["position"], ["cause", "customer_hours"]),
         _nested(feeders, "feeders", ["position"], ["feeder", "customer_hours"]),
     ]
-    q = queue.select("unit_id", F.struct("position", "status", "severity", "affected", "dec_norm").alias("queue"))
+    q = queue.select("unit_id", F.struct(
+        "position", "status", "severity", "affected", round_half_up("dec_norm", 2).alias("dec_norm"),
+    ).alias("queue"))
     j = (
         det_t.select("unit_id", "utility_id")
         .join(units.select("unit_id", "unit_name"), on="unit_id", how="left")
