@@ -6,7 +6,7 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -80,12 +80,6 @@ def mode_larger(df: DataFrame, keys: list[str], value: str, out: str) -> DataFra
     )
 
 
-def positions(order: list[Column], partition: list[str] | None = None) -> Column:
-    """1-based positions by a total order; call only on bounded inputs."""
-    w = Window.orderBy(*order) if not partition else Window.partitionBy(*partition).orderBy(*order)
-    return F.row_number().over(w).cast("int")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, keeping the left key columns."""
     r = right.select(*[F.col(k).alias("_r_" + k) for k in keys], *[c for c in right.columns if c not in keys])

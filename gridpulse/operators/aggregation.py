@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 from gridpulse.functions.columns import join_null_safe
 from gridpulse.settings import DEFAULT, Settings
 
-UNIT_MONTH_COLUMNS = [
-    "unit_id", "period", "utility_id", "events", "affected", "customer_hours",
-    "active", "denominator_outlier", "dec_approx", "fec_approx",
-    "period_covered", "utility_covered", "top5_share",
-]
-
-
 def _impact_minutes():
     return F.col("affected").cast("long") * F.col("duration_min").cast("long")
 

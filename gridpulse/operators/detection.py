@@ -21,16 +21,6 @@ from gridpulse.functions.columns import join_null_safe, period_month, period_yea
 from gridpulse.functions.quantiles import exact_quantiles
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, Settings
 
-DETECTION_COLUMNS = [
-    "period", "unit_id", "utility_id", "status", "severity", "absence_reason",
-    "last_seen", "dec_approx", "dec_norm", "affected", "active", "events",
-    "baseline_points", "baseline_median", "baseline_q1", "baseline_q3",
-    "baseline_iqr", "alert_limit", "deviation_iqr", "submission_gaps",
-    "unit_gaps", "fleet_saturation", "reconfigured", "gappy_baseline",
-    "concentrated",
-]
-
-
 def known_periods(um: DataFrame) -> DataFrame:
     """Distinct reporting months with the count of known months before each.
 

@@ -55,17 +55,6 @@ def classify_merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return joined.select(change.alias("change"), *merged)
 
 
-def merge_counts(classified: DataFrame) -> DataFrame:
-    """One row: inserted, updated, unchanged and kept keys."""
-    ch = F.col("change")
-    return classified.agg(
-        F.count_if(ch == "inserted").alias("inserted"),
-        F.count_if(ch == "updated").alias("updated"),
-        F.count_if(ch == "unchanged").alias("unchanged"),
-        F.count_if(ch == "kept").alias("kept_stored"),
-    )
-
-
 NULL_PERIOD = -(2 ** 31)  # stands for a NULL period inside collected period sets
 
 

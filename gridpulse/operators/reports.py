@@ -16,13 +16,6 @@ from gridpulse.functions.columns import period_label, period_month, round_half_u
 from gridpulse.operators.detection import fleet_saturation
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, SEVERITIES, STATUSES, Settings
 
-QUEUE_COLUMNS = [
-    "position", "unit_id", "utility_tax_id", "status", "severity", "affected",
-    "dec_norm", "alert_limit", "deviation_iqr", "fleet_evaluated",
-    "regional_event", "absence_note",
-]
-
-
 class NoDetectionsError(ValueError):
     """The requested month has no detections."""
 
