@@ -8,7 +8,6 @@ aggregations over the whole file; lists inside a result are top-k by design.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import reduce
 
 import pandas as pd
@@ -369,21 +368,27 @@ def exclusion_rates(files: list[RawFile]) -> DataFrame:
     return _union(out)
 
 
-def fold_text_py(s: str | None) -> str | None:
-    """Remove accents (decomposed marks), upper-case, and turn ';' or '-' with
-    surrounding white space into '|'."""
-    if s is None:
-        return None
-    import re
+def fold_text_udf():
+    """Pandas UDF that removes accents (decomposed marks), upper-cases, and
+    turns ';' or '-' with surrounding white space into '|'.
 
-    d = unicodedata.normalize("NFD", s)
-    d = "".join(ch for ch in d if not unicodedata.combining(ch))
-    return re.sub(r"\s*[;-]\s*", "|", d.upper())
+    Built as a nested function so it is shipped to Python workers by value and
+    needs nothing from this package there.
+    """
+    def fold(texts: pd.Series) -> pd.Series:
+        import re
+        import unicodedata
 
+        def one(text):
+            if text is None:
+                return None
+            d = unicodedata.normalize("NFD", text)
+            d = "".join(ch for ch in d if not unicodedata.combining(ch))
+            return re.sub(r"\s*[;-]\s*", "|", d.upper())
 
-@F.pandas_udf(StringType())
-def fold_text(s: pd.Series) -> pd.Series:
-    return s.map(fold_text_py)
+        return texts.map(one)
+
+    return F.pandas_udf(fold, StringType())
 
 
 def cause_cardinality(old: RawFile, new: RawFile) -> DataFrame:
@@ -394,7 +399,7 @@ def cause_cardinality(old: RawFile, new: RawFile) -> DataFrame:
               "cause": "dscfatogeradorcausa", "detail": "dscfatogeradordetalhe"}
     n = new.raw.agg(*[F.count_distinct(c).alias(k) for k, c in levels.items()])
     raw_texts = old.raw.select(F.col("dscfatogeradorinterrupcao").alias("t")).filter("t is not null").distinct()
-    folded = raw_texts.select(fold_text("t").alias("f")).agg(F.count_distinct("f").alias("legacy_folded"))
+    folded = raw_texts.select(fold_text_udf()("t").alias("f")).agg(F.count_distinct("f").alias("legacy_folded"))
     raw_n = raw_texts.agg(F.count(F.lit(1)).alias("legacy_raw"))
     one = n.crossJoin(raw_n).crossJoin(folded)  # one-row aggregates
     names = list(levels) + ["legacy_raw", "legacy_folded"]
