@@ -5,6 +5,8 @@ Two sets of a and b shingles with a similarity of 0.75 or more differ in at most
 similar documents have some segments exactly alike. The number of segments depends on
 the size of the larger set, in bands of sizes.
 
+Copies of a text stand back for the first of them, and take over its group in the end.
+
 1. Every document sends a key for each segment that it fills. Keys that occur once in
    the corpus cannot match. A document with more such keys than the allowed difference
    has no partner at all. Nearly every document without near copies ends here, also one
@@ -21,10 +23,12 @@ variants of each segment, which double the keys, the bands use more segments.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +38,8 @@ from gridpulse.llm.session import written
 from gridpulse.llm.words import SPACED_FOLDED, mix, rolling, slices, split, window_starts
 
 SINGLE, BAND = 64, 1.5  # largest set whose shingles are segments of their own; growth of the bands
-SHINGLED = """doc_id long, n_shingles long, set_key long, set_check long, shingles array<long>,
+COPIES = -1  # in place of a key range: the ids of a group's known copies
+SHINGLED = """doc_id long, n_shingles long, shingles array<long>,
     need int, keys array<long>, need_next int, keys_next array<long>"""
 
 
@@ -120,46 +125,64 @@ def _ragged(values: np.ndarray, bounds: np.ndarray, keep: np.ndarray) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values), mask=pa.array(~keep))
 
 
-def _shingled(documents: DataFrame, width: int) -> DataFrame:
+def _known_copies(texts: DataFrame) -> DataFrame:
+    """``(part, doc_id, first)`` of every document whose text is that of a lesser ``doc_id``."""
+    digests = written(texts.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).select("part", "doc_id", F.md5("text").alias("digest")), "digests")
+    return written(digests.join(digests.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest").where("doc_id <> first").drop("digest"), "copies")
+
+
+def _shingled(texts: DataFrame, groups: int, copies: DataFrame, width: int) -> DataFrame:
     """Every document with the size of its set, and with set and keys if it can have a partner."""
-    texts, groups = repeats.text_groups(documents.select("doc_id", "text"))
 
-    def segments(table: pa.Table) -> pa.Table:
-        keys = []
+    def sets_of(table: pa.Table, left_out: np.ndarray) -> Iterator[tuple]:
         for some in slices(table["text"]):
+            ids = table["doc_id"].slice(some.first, len(some)).combine_chunks()
             sets, bounds = shingle_sets(some, width)
-            keys += [segment_keys(sets, bounds, band)[0] for band in _two_bands(np.diff(bounds))]
-        return repeats.pack(table["part"][0].as_py(), keys, groups, wide=False)
+            yield ids, sets, bounds, np.where(np.isin(ids.to_numpy(), left_out), -1, _two_bands(np.diff(bounds)))
+
+    def segments(table: pa.Table, reply: pa.Table) -> pa.Table:
+        left_out, keys = _copy_ids(reply), []
+        for _, sets, bounds, bands_of in sets_of(table, left_out):
+            keys += [segment_keys(sets, bounds, band)[0] for band in bands_of]
+        return repeats.pack(table["part"][0].as_py() if len(table) else 0, keys, groups, wide=False)
 
     def candidates(table: pa.Table, reply: pa.Table) -> pa.Table:
-        known, parts = repeats.read_reply(reply, wide=False), []
-        for some in slices(table["text"]):
-            sets, bounds = shingle_sets(some, width)
+        left_out, parts = _copy_ids(reply), []
+        known = repeats.read_reply(reply.filter(pc.field("bucket") != COPIES), wide=False)
+        for ids, sets, bounds, bands_of in sets_of(table, left_out):
             sizes = np.diff(bounds)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(sets)])
-            checks = np.concatenate([[np.uint64(0)], np.cumsum(mix(sets))])
-            out, open_ = {}, np.zeros(len(sizes), bool)
-            for name, band in zip(("", "_next"), _two_bands(sizes)):
+            out, able = {}, np.zeros(len(sizes), bool)
+            for name, band in zip(("", "_next"), bands_of):
                 keys, ends = segment_keys(sets, bounds, band)
                 shared = known.has(repeats.code(keys, groups, wide=False))
                 some_shared = np.concatenate([[0], np.cumsum(shared)])[ends]
                 alone = np.diff(ends) - np.diff(some_shared)
                 need = allowed(sizes, bands()[0][band]) + 1 - alone
                 live = (band >= 0) & (need > 0) & (np.diff(some_shared) > 0)
-                open_ |= live
+                able |= live
                 out[f"need{name}"] = pa.array(np.where(live, need, 0).astype(np.int32))
                 out[f"keys{name}"] = _ragged(keys[shared], some_shared, live)
-            parts.append(pa.table({
-                "doc_id": table["doc_id"].slice(some.first, len(some)).combine_chunks(), "n_shingles": pa.array(sizes),
-                "set_key": pa.array(np.diff(sums[bounds]).astype(np.int64)), "set_check": pa.array(np.diff(checks[bounds]).astype(np.int64)),
-                "shingles": _ragged(sets, bounds, open_), **out,
-            }))
+            parts.append(pa.table({"doc_id": ids, "n_shingles": pa.array(sizes), "shingles": _ragged(sets, bounds, able), **out}))
         return pa.concat_tables(parts) if parts else pa.table({"doc_id": pa.array([], pa.int64())})
 
-    found = repeats.repeated(texts.groupBy("part").applyInArrow(segments, repeats.KEYS), wide=False)
+    ids = copies.groupBy("part").agg(F.collect_list("doc_id").alias("ids"))
+    packed = ids.select("part", F.lit(COPIES).alias("bucket"), "ids").mapInArrow(_pack_ids, repeats.REPLY)
+    sent = texts.groupBy("part").cogroup(packed.groupBy("part")).applyInArrow(segments, repeats.KEYS)
+    found = repeats.repeated(sent, wide=False).unionByName(packed)
     return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(candidates, SHINGLED)
 
 
+def _pack_ids(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in rows:
+        ids = pa.array([np.array(x, np.int64).tobytes() for x in batch["ids"].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["part"], batch["bucket"], ids], names=["part", "bucket", "keys"])
+
+
+def _copy_ids(reply: pa.Table) -> np.ndarray:
+    packed = reply.filter(pc.field("bucket") == COPIES)["keys"].to_pylist()
+    return np.frombuffer(b"".join(packed), np.int64)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have a similarity of 0.75 or more, compared exactly."""
     for side in ("a", "b"):
@@ -177,12 +200,10 @@ def near_copies(documents: DataFrame, width: int = 5) -> DataFrame:
     Returns one row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the least
     ``doc_id`` that can be reached by links. Other columns are ignored.
     """
-    shingled = written(_shingled(documents, width), "shingled")
-    able = shingled.where("shingles is not null")
-    same = ["n_shingles", "set_key", "set_check"]
-    groups = able.groupBy(same).agg(F.min("doc_id").alias("first"))
-    copies = written(able.select("doc_id", *same).join(groups, same).select("doc_id", "first"), "copies")
-    single = written(able.join(copies.where("doc_id = first").select("doc_id"), "doc_id"), "sets")
+    texts, groups = repeats.text_groups(documents.select("doc_id", "text"))
+    copies = _known_copies(texts)
+    shingled = written(_shingled(texts, groups, copies, width), "shingled")
+    single = shingled.where("shingles is not null")
 
     keys = single.select("doc_id", "need", F.explode("keys").alias("key")).unionByName(
         single.select("doc_id", F.col("need_next").alias("need"), F.explode("keys_next").alias("key"))
@@ -205,7 +226,8 @@ def near_copies(documents: DataFrame, width: int = 5) -> DataFrame:
     more = _similar(across, single)
     groups = connected_components(links.unionByName(more))
 
-    joined = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select("doc_id", F.coalesce("component", "first").alias("component"))
-    return shingled.select("doc_id", "n_shingles").join(joined, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    groups = groups.withColumnRenamed("id", "first")
+    same_text = shingled.select("doc_id", "n_shingles").join(copies.select("doc_id", "first"), "doc_id", "left")
+    return same_text.withColumn("first", F.coalesce("first", "doc_id")).join(groups, "first", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
