@@ -11,12 +11,15 @@ Copies of a text stand back for the first of them, and take over its group in th
    the corpus cannot match. A document with more such keys than the allowed difference
    has no partner at all. Nearly every document without near copies ends here, also one
    that shares lines or passages with thousands of others.
-2. Each document left over probes only its cheapest segments, by the number of documents
-   behind each key, as many as the difference bound needs.
-3. Candidates are verified by exact intersection: first against one document for each
-   key, which joins up groups of copies, then across the groups that still share a key.
-
-Small sets use single shingles as segments. For larger ones the number of segments leaves
+2. Each document left over keeps only its cheapest segments, by the number of documents
+   behind each key, as many as the difference bound needs. Similar documents still meet,
+   as both sort their segments in the same order.
+3. Candidates are verified by exact intersection. Comparing each document with one document
+   of each key joins up groups of copies without forming all their pairs. What remains are
+   pairs across groups that still share a key; these are all compared, unless the parities
+   of their shingle counts in 512 classes already show too many differences.
+
+Small sets use single shingles as segments, as one passage can be a large part of them. For larger ones the number of segments leaves
 enough of them filled with a margin of eight standard deviations. Instead of one-deletion
 variants of each segment, which double the keys, the bands use more segments.
 """
@@ -24,12 +27,12 @@ variants of each segment, which double the keys, the bands use more segments.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm import repeats
@@ -37,10 +40,11 @@ from gridpulse.llm.components import connected_components
 from gridpulse.llm.session import written
 from gridpulse.llm.words import SPACED_FOLDED, mix, rolling, slices, split, window_starts
 
-SINGLE, BAND = 64, 1.5  # largest set whose shingles are segments of their own; growth of the bands
+SINGLE, BAND = 256, 1.5  # largest set whose shingles are segments of their own; growth of the bands
+PARITIES = 512
 COPIES = -1  # in place of a key range: the ids of a group's known copies
 SHINGLED = """doc_id long, n_shingles long, shingles array<long>,
-    need int, keys array<long>, need_next int, keys_next array<long>"""
+    parity array<long>, need int, keys array<long>, need_next int, keys_next array<long>"""
 
 
 def allowed(sizes: np.ndarray, largest: np.ndarray) -> np.ndarray:
@@ -110,6 +114,16 @@ def shingle_sets(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])
 
 
+def parities(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, whether it has an odd number of shingles in each of ``PARITIES`` classes, as bits.
+
+    Every class in which two sets differ holds a shingle that only one of them has.
+    """
+    slot = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * PARITIES + (mix(sets) % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(slot, minlength=(len(bounds) - 1) * PARITIES) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64), np.arange(len(bounds)) * (PARITIES // 64)
+
+
 def _two_bands(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The band of each set, and the next one where that may hold a similar set, else -1."""
     tops = bands()[0]
@@ -162,7 +176,7 @@ def _shingled(texts: DataFrame, groups: int, copies: DataFrame, width: int) -> D
                 able |= live
                 out[f"need{name}"] = pa.array(np.where(live, need, 0).astype(np.int32))
                 out[f"keys{name}"] = _ragged(keys[shared], some_shared, live)
-            parts.append(pa.table({"doc_id": ids, "n_shingles": pa.array(sizes), "shingles": _ragged(sets, bounds, able), **out}))
+            parts.append(pa.table({"doc_id": ids, "n_shingles": pa.array(sizes), "shingles": _ragged(sets, bounds, able), "parity": _ragged(*parities(sets, bounds), able), **out}))
         return pa.concat_tables(parts) if parts else pa.table({"doc_id": pa.array([], pa.int64())})
 
     ids = copies.groupBy("part").agg(F.collect_list("doc_id").alias("ids"))
@@ -191,6 +205,29 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(100 * common >= 75 * (both - common)).select("a", "b")
 
 
+def _against_one(keys: DataFrame) -> DataFrame:
+    """Pair every document with the first document of each of its keys."""
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
+    return keys.join(first, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+
+
+def _across_groups(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """The keys whose documents are still in different groups, with each document's group and parities."""
+    now = keys.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    parity = sets.select("doc_id", "n_shingles", *(F.col("parity")[i].alias(f"p{i}") for i in range(PARITIES // 64)))
+    return now.join(apart.select("key"), "key").join(parity, "doc_id")
+
+
+def _all_across(apart: DataFrame) -> DataFrame:
+    """Pair the documents of different groups that still share a key, unless too many parities differ."""
+    a, b = apart.alias("a"), apart.alias("b")
+    differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITIES // 64)])
+    close = 7 * differ <= F.col("a.n_shingles") + F.col("b.n_shingles")
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & close)
+    return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+
+
 def near_copies(documents: DataFrame, width: int = 5) -> DataFrame:
     """Group documents that are linked by a shingle similarity of 0.75 or more.
 
@@ -205,26 +242,20 @@ def near_copies(documents: DataFrame, width: int = 5) -> DataFrame:
     shingled = written(_shingled(texts, groups, copies, width), "shingled")
     single = shingled.where("shingles is not null")
 
-    keys = single.select("doc_id", "need", F.explode("keys").alias("key")).unionByName(
-        single.select("doc_id", F.col("need_next").alias("need"), F.explode("keys_next").alias("key"))
-    )
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("cost"), F.min("doc_id").alias("first")).where("cost > 1")
-    cheap = Window.partitionBy("doc_id", "need").orderBy("cost", "key")
-    keys = written(keys.join(shared, "key").withColumn("probe", F.row_number().over(cheap) <= F.col("need")), "segments")
-
-    stars = keys.where("probe and doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct()
-    links = written(_similar(stars, single), "similar")
-    groups = connected_components(links)
-
-    in_group = keys.select("key", "doc_id", "probe").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    in_group = written(in_group, "grouped")
-    mixed = in_group.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    rest = in_group.join(mixed, "key")
-    ask = rest.where("probe").select("key", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    others = rest.select("key", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    across = ask.join(others, "key").where("of_a <> of_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _similar(across, single)
-    groups = connected_components(links.unionByName(more))
+    banded = [
+        single.select("doc_id", F.lit(i).alias("band"), F.col(f"need{x}").alias("need"), F.explode(f"keys{x}").alias("key"))
+        for i, x in enumerate(("", "_next"))
+    ]
+    keys = banded[0].unionByName(banded[1])
+    # similar sets share the first of their common segments among so many of the cheapest of either
+    cost = keys.groupBy("key").agg(F.count(F.lit(1)).alias("cost"))
+    cheap = Window.partitionBy("doc_id", "band").orderBy("cost", "key")
+    keys = keys.join(cost, "key").withColumn("place", F.row_number().over(cheap)).where("place <= need and cost > 1")
+    keys = written(keys.select("key", "doc_id"), "segments")
+
+    links = written(_similar(_against_one(keys), single), "similar")
+    apart = written(_across_groups(keys, connected_components(links), single), "segments")
+    groups = connected_components(links.unionByName(_similar(_all_across(apart), single)))
 
     groups = groups.withColumnRenamed("id", "first")
     same_text = shingled.select("doc_id", "n_shingles").join(copies.select("doc_id", "first"), "doc_id", "left")
