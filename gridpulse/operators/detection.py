@@ -27,7 +27,7 @@ def known_periods(um: DataFrame) -> DataFrame:
     One row per month present anywhere in the data, so the table is bounded
     by the calendar and safe to broadcast.
     """
-    kp = um.select("period").distinct()
+    kp = um.where("period is not null").select("period").distinct()
     w = Window.orderBy("period")  # bounded: one row per reporting month
     return kp.select(F.col("period").cast("int"), (F.row_number().over(w) - 1).cast("int").alias("known_before"))
 
@@ -88,24 +88,17 @@ def _usable_history(hist: DataFrame) -> DataFrame:
 
 
 def seasonal_index(um: DataFrame, targets: DataFrame, hist: DataFrame | None = None,
-                   um_rows: int | None = None, settings: Settings = DEFAULT) -> DataFrame:
+                   settings: Settings = DEFAULT) -> DataFrame:
     """Per target month and calendar month: pooled median DEC over the overall median.
 
     History is strictly before ``t``, covered and with an indicator. The factor
     is NULL when the overall median is 0. A pooled group holds up to every
-    row of ``unit_months``: when ``um_rows`` proves that fits one aggregation
-    buffer (``settings.single_buffer_rows``) the median is one ``percentile``;
-    otherwise, or when the size is unknown, it is found by narrowing passes
-    (``exact_quantiles``) that never gather a group. Both give the same value.
+    row of ``unit_months``, so medians are found by narrowing passes
+    (``exact_quantiles``) that never gather a group.
     """
     h = _usable_history(hist if hist is not None else history(um, targets)).withColumn("month", period_month("period"))
-    if um_rows is not None and um_rows <= settings.single_buffer_rows:
-        med = F.percentile(F.col("dec_approx"), F.lit(0.5))
-        overall = h.groupBy("t").agg(med.alias("_overall"))
-        monthly = h.groupBy("t", "month").agg(med.alias("_m"))
-    else:
-        overall = exact_quantiles(h, ["t"], "dec_approx", {"_overall": 0.5}).drop("n")
-        monthly = exact_quantiles(h, ["t", "month"], "dec_approx", {"_m": 0.5}).drop("n")
+    overall = exact_quantiles(h, ["t"], "dec_approx", {"_overall": 0.5}).drop("n")
+    monthly = exact_quantiles(h, ["t", "month"], "dec_approx", {"_m": 0.5}).drop("n")
     out = monthly.join(overall, on="t", how="inner")
     return out.select(
         F.col("t").alias("period"), F.col("month").cast("int"),
@@ -207,8 +200,10 @@ def absent_units(um: DataFrame, units: DataFrame, targets: DataFrame, failures:
         .agg(F.count(F.lit(1)).alias("_n"), F.max("period").alias("last_seen"))
         .filter(F.col("_n") >= settings.expected_min_present)
     )
-    present = um.select("unit_id", F.col("period").alias("t"))
-    missing = expected.join(present, on=["t", "unit_id"], how="left_anti")
+    present = um.select(F.col("unit_id").alias("_unit"), F.col("period").alias("_t"))
+    # a missing unit id counts as one unit, which may be present
+    here = (F.col("t") == F.col("_t")) & F.col("unit_id").eqNullSafe(F.col("_unit"))
+    missing = expected.join(present, here, "left_anti")
     owned = missing.join(units.select("unit_id", "utility_id"), on="unit_id", how="left")
     failed_at_t = fails.select("utility_id", F.col("period").alias("t"), F.lit(True).alias("_failed"))
     j = owned.join(failed_at_t, on=["utility_id", "t"], how="left")
@@ -231,7 +226,7 @@ class DetectionResult:
 
 def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
            settings: Settings = DEFAULT, index: DataFrame | None = None,
-           materialize=None, um_rows: int | None = None) -> DetectionResult:
+           materialize=None) -> DetectionResult:
     """Classify every present or expected unit in each target month.
 
     Present units come from ``unit_months`` at ``t``; expected-but-missing
@@ -245,7 +240,7 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
     keep = materialize or (lambda df: df)
     t = _t(targets)
     hist = keep(history(um, targets))
-    idx = index if index is not None else seasonal_index(um, targets, hist, um_rows, settings)
+    idx = index if index is not None else seasonal_index(um, targets, hist, settings)
     base = unit_baselines(um, targets, idx, hist).withColumnRenamed("period", "t")
     fails = keep(submission_failures(um, settings))
     gaps = history_gaps(um, targets, fails, hist, settings).withColumnRenamed("period", "t")

@@ -21,6 +21,9 @@ from gridpulse.sources.raw import RawFile, UnknownLayoutError, source_name
 from gridpulse.sources.store import Warehouse
 
 
+REJECTED = "rejected: "  # starts the error text of a file that breaks a rule
+
+
 class LoadRejected(RuntimeError):
     """A file breaks a rule that must hold before anything is written."""
 
@@ -32,14 +35,13 @@ def file_checks(clean: DataFrame, settings: Settings = DEFAULT) -> list[str]:
         dimensions.municipalities(clean, settings).filter(F.col("state").isNull())
         .select(F.lit("state").alias("rule"), F.col("municipality").cast("bigint").alias("id"))
     )
-    found = shared.unionByName(unknown).limit(10).collect()
+    found = shared.unionByName(unknown).groupBy("rule").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).collect()
+    rules = {r.rule: f"{r.n}, the least is {r.first}" for r in found}
     problems = []
-    ids = [str(r.id) for r in found if r.rule == "shared"]
-    if ids:
-        problems.append("units under more than one utility: " + ", ".join(ids))
-    ids = [str(r.id) for r in found if r.rule == "state"]
-    if ids:
-        problems.append("municipality codes with an unknown state prefix: " + ", ".join(ids))
+    if "shared" in rules:
+        problems.append(f"units under more than one utility: {rules['shared']}")
+    if "state" in rules:
+        problems.append(f"municipality codes with an unknown state prefix: {rules['state']}")
     return problems
 
 
@@ -52,12 +54,12 @@ def ingest_file(spark: SparkSession, wh: Warehouse, path: str, cutoff: int | Non
         layout = raw.layout
     except UnknownLayoutError as e:
         rec = wh.open_run(fname, None, cutoff)
-        return wh.close_run(rec, "failure", error=str(e))
+        return wh.close_run(rec, "failure", error=REJECTED + str(e))
     rec = wh.open_run(fname, layout, cutoff)
     try:
         return _load(spark, wh, raw, rec, cutoff, detect, settings)
     except LoadRejected as e:
-        return wh.close_run(rec, "failure", error=str(e))
+        return wh.close_run(rec, "failure", error=REJECTED + str(e))
     except Exception as e:  # recorded, then raised: the caller sees real faults
         wh.close_run(rec, "failure", error=f"{type(e).__name__}: {e}")
         raise
@@ -91,11 +93,11 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     clean = spark.read.parquet(staged_path)
     tail = dict(tail_obs.get)
     counters = {**head_obs.get, **tail}
-    first, last = tail.pop("first_period"), tail.pop("last_period")
     counters.pop("first_period", None)
     counters.pop("last_period", None)
     counters["duplicates"] = counters["read"] - counters["undated"] - counters["past_cutoff"] - counters["kept"]
-    years = [] if first is None else list(range(first // 12, last // 12 + 1))
+    in_years = clean.where("period is not null").select(F.floor(F.col("period") / 12).alias("year")).distinct()
+    years = sorted(r.year for r in in_years.collect())
     rec["year"] = years[0] if years else None
 
     problems = file_checks(clean, settings)
@@ -139,7 +141,7 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
         periods = [r.period for r in detection.targets_of_years(um, years, settings).collect()]
         if periods:
             targets = spark.createDataFrame([(p,) for p in periods], "period int")
-            wh.detect_into(um, units, shifts, targets, run_id, settings, um_rows=wh.rows_written.get("unit_months"))
+            wh.detect_into(um, units, shifts, targets, run_id, settings)
             det = wh.all_detections().filter((F.col("run_id") == run_id) & (F.col("period") == max(periods)))
             absent_utilities = (
                 det.filter(F.col("absence_reason") == "utility_absent").select("utility_id").distinct().count()

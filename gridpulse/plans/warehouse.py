@@ -3,7 +3,7 @@
 The standard load order is the legacy file, the first publication of the
 current year and its republication. Reports and drill-downs read the tables
 this build writes, the way the product serves precomputed results; the build
-is reused while the source folder and the library code are unchanged.
+is reused while the source files and the library code are unchanged.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from gridpulse.plans.ingest import load_files
+from gridpulse.plans.ingest import REJECTED, load_files
 from gridpulse.settings import DEFAULT, Settings
 from gridpulse.sources.store import Warehouse, workspace_dir
 
@@ -41,25 +41,31 @@ def _code_digest() -> str:
     return h.hexdigest()[:10]
 
 
+def _file_state(spark: SparkSession, source_dir: str) -> str:
+    """Path, size and modification time of every source file, without reading any."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_paths(source_dir))
+    return repr(sorted(map(tuple, files.select("path", "length", "modificationTime").collect())))
+
+
 def warehouse_root(spark: SparkSession, source_dir: str, label: str = "warehouse") -> str:
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    """A folder for these files as they are now: a replaced file gets a new store."""
+    key = hashlib.sha1(_file_state(spark, source_dir).encode()).hexdigest()[:10]
     return f"{workspace_dir(spark)}/gridpulse/{label}-{key}-{_code_digest()}"
 
 
-def _complete(wh: Warehouse, names) -> bool:
-    done = {r["source_file"] for r in wh.run_snapshot() if r["status"] == "success"}
-    return all(n in done for n in names)
+def _settled(wh: Warehouse) -> set[str]:
+    """Files that were loaded, or rejected for breaking a rule, which they would break again."""
+    return {r["source_file"] for r in wh.run_snapshot() if r["status"] == "success" or (r["error"] or "").startswith(REJECTED)}
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, settings: Settings = DEFAULT,
                     label: str = "warehouse") -> Warehouse:
-    """Load the three standard files in order into a warehouse, once."""
+    """Load the three standard files in order into a warehouse, once; a stopped build goes on."""
     wh = Warehouse(spark, warehouse_root(spark, source_dir, label), settings)
-    if not _complete(wh, SOURCE_TABLES):
-        if wh.run_snapshot():
-            # An earlier build stopped midway: start clean in a fresh folder.
-            wh = Warehouse(spark, wh.root + "-" + os.urandom(4).hex(), settings)
-        load_files(spark, wh, source_paths(source_dir), settings=settings)
+    settled = _settled(wh)
+    left = [source_path(source_dir, name) for name in SOURCE_TABLES if name not in settled]
+    if left:
+        load_files(spark, wh, left, settings=settings)
     return wh
 
 

@@ -66,10 +66,6 @@ class Settings:
     expected_min_present: int = 6
     retired_after: int = 3
 
-    # Largest group (rows) whose exact median may use one aggregation buffer;
-    # above it, medians are found by narrowing passes over buckets.
-    single_buffer_rows: int = 2_000_000
-
     # Reports
     regional_saturation: float = 0.5
     regional_min_fleet: int = 10

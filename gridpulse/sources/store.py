@@ -71,15 +71,18 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _read(self, path: str, schema) -> DataFrame:
+    def _read(self, path: str, schema, may_be_new: bool = False) -> DataFrame:
+        """A stored table; only one that ``may_be_new`` is empty while its folder is missing."""
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        except AnalysisException as e:
+            if may_be_new and e.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], schema)
+            raise
 
     # ----- run audit
     def run_states(self) -> DataFrame:
-        return self._read(self.path("runs"), schemas.RUNS)
+        return self._read(self.path("runs"), schemas.RUNS, may_be_new=True)
 
     def runs(self) -> DataFrame:
         """Latest state of every run."""
@@ -205,30 +208,15 @@ class Warehouse:
         return self._read(path, TABLE_SCHEMAS[name])
 
     # ----- detections
-    def write_detections(self, det: DataFrame, index: DataFrame, run_id: int) -> None:
-        dcols = [f.name for f in schemas.DETECTIONS.fields if f.name != "run_id"]
-        (
-            det.select(*dcols).withColumn("run_id", F.lit(run_id).cast("long"))
-            .repartition("period")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", "run_id").parquet(self.path("detections"))
-        )
-        (
-            index.select("month", "factor", "period").withColumn("run_id", F.lit(run_id).cast("long"))
-            .repartition("period")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", "run_id").parquet(self.path("seasonal_index"))
-        )
-
     def detect_into(self, um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
-                    run_id: int, settings: Settings | None = None, um_rows: int | None = None) -> None:
+                    run_id: int, settings: Settings | None = None) -> None:
         """Detect the target months and store the rows and the seasonal index
         under ``run_id``. The index is written first and read back, so the
         detection plan does not recompute it."""
         from gridpulse.operators import detection
 
         settings = settings or self.settings
-        index = detection.seasonal_index(um, targets, um_rows=um_rows, settings=settings)
+        index = detection.seasonal_index(um, targets, settings=settings)
         self._write_partitioned(index.select("month", "factor", "period"), run_id, "seasonal_index")
         periods = [r.period for r in targets.collect()]
         stored = self.all_seasonal_index().filter(
@@ -241,16 +229,16 @@ class Warehouse:
     def _write_partitioned(self, df: DataFrame, run_id: int, name: str) -> None:
         (
             df.withColumn("run_id", F.lit(run_id).cast("long"))
-            .repartition("period")
+            .hint("rebalance", "period")  # splits a month that is too large for one task
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "run_id").parquet(self.path(name))
         )
 
     def all_detections(self) -> DataFrame:
-        return self._read(self.path("detections"), schemas.DETECTIONS)
+        return self._read(self.path("detections"), schemas.DETECTIONS, may_be_new=True)
 
     def all_seasonal_index(self) -> DataFrame:
-        return self._read(self.path("seasonal_index"), schemas.SEASONAL_INDEX)
+        return self._read(self.path("seasonal_index"), schemas.SEASONAL_INDEX, may_be_new=True)
 
     def _successful_ids(self) -> list[int]:
         return sorted(r["run_id"] for r in self.run_snapshot() if r["status"] == "success")

@@ -86,12 +86,46 @@ def test_exact_quantiles_equal_percentile(spark):
         assert all(got[r.g][k] == r[k] for k in ["n", *probs]), r.g
 
 
-def test_seasonal_index_paths_agree(spark, sf001):
+def test_seasonal_index_equals_medians_in_one_buffer(spark, sf001):
     from gridpulse.operators import detection
 
     um = jobs.unit_months(spark, sf001)
     targets = detection.target_periods(um, 2026).select("period")
-    one_buffer = detection.seasonal_index(um, targets, um_rows=1).collect()
-    narrowing = detection.seasonal_index(um, targets, um_rows=None).collect()
-    key = lambda r: (r.period, r.month)
-    assert sorted(one_buffer, key=key) == sorted(narrowing, key=key)
+    got = {(r.period, r.month): r.factor for r in detection.seasonal_index(um, targets).collect()}
+    past = um.where("period_covered and utility_covered and dec_approx is not null").join(targets.withColumnRenamed("period", "t"), F.expr("period < t"))
+    median = F.percentile("dec_approx", F.lit(0.5))
+    overall = {r.t: r.m for r in past.groupBy("t").agg(median.alias("m")).collect()}
+    months = past.groupBy("t", F.expr("period % 12 + 1").alias("month")).agg(median.alias("m")).collect()
+    assert got == {(r.t, r.month): r.m / overall[r.t] if overall[r.t] else None for r in months}
+
+
+def test_present_unit_without_id_is_not_absent(spark):
+    from gridpulse.operators import detection
+
+    months = [(unit, 24300 + i, 1, True, True, 1.0) for unit in (None, 7) for i in range(13) if unit is None or i < 12]
+    um = spark.createDataFrame(months, "unit_id long, period int, utility_id long, period_covered boolean, utility_covered boolean, dec_approx double")
+    units = spark.createDataFrame([(7, 1)], "unit_id long, utility_id long")
+    targets = spark.createDataFrame([(24312,)], "period int")
+    fails = spark.createDataFrame([], "utility_id long, period int")
+    assert [r.unit_id for r in detection.absent_units(um, units, targets, fails).collect()] == [7]
+
+
+def test_rejected_file_reports_every_rule(spark):
+    from gridpulse.plans.ingest import file_checks
+
+    rows = [("f", unit, utility, 9900001 if unit == 1 else None) for unit in range(1, 13) for utility in (1, 2)]
+    clean = spark.createDataFrame(rows, "source_file string, unit_id long, utility_id long, municipality long")
+    shared, state = file_checks(clean)
+    assert "12, the least is 1" in shared and "1, the least is 9900001" in state
+
+
+def test_replaced_file_gets_a_store_of_its_own(spark, sf001, scratch):
+    from gridpulse.plans import warehouse
+
+    names = warehouse.SOURCE_TABLES
+    for name in names:
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = warehouse.warehouse_root(spark, scratch)
+    assert before == warehouse.warehouse_root(spark, scratch)
+    spark.read.parquet(f"{sf001}/{names[0]}.parquet").limit(5).write.mode("append").parquet(f"{scratch}/{names[0]}.parquet")
+    assert before != warehouse.warehouse_root(spark, scratch)
