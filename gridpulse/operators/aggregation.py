@@ -10,7 +10,7 @@ divided by 60 once, so results do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import join_null_safe
@@ -20,38 +20,40 @@ def _impact_minutes():
     return F.col("affected").cast("long") * F.col("duration_min").cast("long")
 
 
-def monthly_volumes(facts: DataFrame) -> DataFrame:
-    """Per unit-month: events, affected, customer-hours. Excluded outages count."""
-    return facts.groupBy("unit_id", "period").agg(
-        F.count(F.lit(1)).cast("int").alias("events"),
-        F.sum(F.col("affected").cast("long")).alias("affected"),
-        (F.sum(_impact_minutes()) / F.lit(60.0)).alias("customer_hours"),
-    )
-
-
-def top_concentration(facts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Share of each unit-month's customer-hours from its largest outages.
+def month_sums(facts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per unit-month: events, affected, customer-minutes, and those of its largest outages.
 
-    The rank filter is planned as a window group limit, so every map task
+    Excluded outages count. A month's sums depend on its own facts only, so a load
+    renews those of the periods that it touches. The rank filter is planned as a window group limit, so every map task
     ships at most ``k`` rows per unit-month before the shuffle; the total is a
     separate map-side combined sum.
     """
     k = settings.concentration_top_k
-    imp = facts.select("unit_id", "period", _impact_minutes().alias("_imp"))
+    imp = facts.select("unit_id", "period", F.col("affected").cast("long").alias("affected"), _impact_minutes().alias("_imp"))
     w = Window.partitionBy("unit_id", "period").orderBy(F.col("_imp").desc_nulls_last())
     top = (
         imp.withColumn("_rn", F.row_number().over(w))
         .filter(F.col("_rn") <= k)
         .groupBy("unit_id", "period")
-        .agg(F.sum("_imp").alias("_top"))
+        .agg(F.sum("_imp").alias("top_minutes"))
     )
-    total = imp.groupBy("unit_id", "period").agg(F.sum("_imp").alias("_total"))
-    out = join_null_safe(total, top, ["unit_id", "period"], "left")
-    share = F.when(F.col("_total") != 0, F.coalesce(F.col("_top"), F.lit(0)) / F.col("_total"))
-    return out.select(
+    sums = imp.groupBy("unit_id", "period").agg(
+        F.count(F.lit(1)).cast("int").alias("events"), F.sum("affected").alias("affected"), F.sum("_imp").alias("minutes")
+    )
+    return join_null_safe(sums, top, ["unit_id", "period"], "left")
+
+
+def _top_share() -> Column:
+    return F.when(F.col("minutes") != 0, F.coalesce(F.col("top_minutes"), F.lit(0)) / F.col("minutes"))
+
+
+def top_concentration(facts: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Share of each unit-month's customer-hours from its largest outages."""
+    share = _top_share()
+    return month_sums(facts, settings).select(
         "unit_id", "period",
-        (F.col("_total") / F.lit(60.0)).alias("total"),
-        (F.coalesce(F.col("_top"), F.lit(0)) / F.lit(60.0)).alias("top5"),
+        (F.col("minutes") / F.lit(60.0)).alias("total"),
+        (F.coalesce(F.col("top_minutes"), F.lit(0)) / F.lit(60.0)).alias("top5"),
         share.alias("share"),
         (share >= F.lit(settings.concentration_threshold)).alias("concentrated"),
     )
@@ -80,17 +82,19 @@ def utility_coverage(owned: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
 
 
-def unit_months(facts: DataFrame, units: DataFrame, denominators: DataFrame,
+def unit_months(sums: DataFrame, units: DataFrame, denominators: DataFrame,
                 settings: Settings = DEFAULT) -> DataFrame:
-    """The unit-month table: volumes, denominator, indicators, coverage, concentration."""
-    vol = monthly_volumes(facts)
-    conc = top_concentration(facts, settings).select("unit_id", "period", F.col("share").alias("top5_share"))
+    """The unit-month table from ``month_sums``: volumes, denominator, indicators, coverage, concentration."""
+    vol = sums.select(
+        "unit_id", "period", "events", "affected",
+        (F.col("minutes") / F.lit(60.0)).alias("customer_hours"), _top_share().alias("top5_share"),
+    )
     owned = vol.join(units.select("unit_id", "utility_id"), on="unit_id", how="left")
     pc = period_coverage(vol, settings).select("period", F.col("covered").alias("period_covered"))
     uc = utility_coverage(owned, settings).select("utility_id", "period", F.col("covered").alias("utility_covered"))
     den = denominators.select("unit_id", "period", "active", "denominator_outlier")
     j = (
-        join_null_safe(owned.join(den, on=["unit_id", "period"], how="left"), conc, ["unit_id", "period"], "left")
+        owned.join(den, on=["unit_id", "period"], how="left")
         .join(pc, on="period", how="left")
         .join(uc, on=["utility_id", "period"], how="left")
     )

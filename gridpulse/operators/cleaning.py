@@ -26,9 +26,6 @@ CLEAN_COLUMNS = [
     "duration_min", "excluded",
 ]
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def drop_undated(stage: DataFrame) -> DataFrame:
     """Rows with both a start and an end."""
@@ -46,24 +43,16 @@ def dedupe_by_precision(stage: DataFrame, extra_keys: tuple[str, ...] = ()) -> D
     """New layout: one row per (utility, code, start), with ``seq = 1``.
 
     Preference: an end with non-zero seconds, then the latest end, then the
-    remaining columns ascending. Expressed as ``min(struct(...))`` per key, a
-    hash aggregate with map-side combine, so repeated copies collapse before
-    the shuffle however many there are. ``extra_keys`` (such as the source
-    file) split the groups further.
+    remaining columns ascending, NULLs last. The rank filter is planned as a
+    window group limit, so each task sends one row per key however many copies
+    there are. ``extra_keys`` (such as the source file) split the groups further.
     """
     keys = [*extra_keys, *NEW_DEDUPE_KEY]
     others = [c for c in stage.columns if c not in keys and c != "ended_at"]
-    pref = F.struct(
-        (F.second("ended_at") == 0).alias("_whole_minute"),
-        F.timestamp_diff("MICROSECOND", F.col("ended_at"), _epoch()).alias("_neg_end"),
-        F.col("ended_at"),
-        *[F.col(c) for c in others],
-    )
-    best = stage.groupBy(*keys).agg(F.min(pref).alias("_best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col("_best").getField(c).alias(c) for c in stage.columns],
-        F.lit(1).alias("seq"),
+    best_first = Window.partitionBy(*keys).orderBy(
+        F.second("ended_at") == 0, F.col("ended_at").desc(), *[F.col(c).asc_nulls_last() for c in others]
     )
+    return stage.withColumn("seq", F.row_number().over(best_first)).where("seq = 1")
 
 
 def sequence_split_rows(stage: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import any_differs
@@ -85,6 +85,12 @@ def incoming_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def in_periods(periods: list) -> Column:
+    """Whether a row's period is one of these, where None stands for NULL."""
+    listed = F.col("period").isin([p for p in periods if p is not None])
+    return F.when(F.col("period").isNull(), F.lit(None in periods)).otherwise(listed)
+
+
 def merge_periods(current: DataFrame, incoming: DataFrame, touched: list) -> DataFrame:
     """Merged fact rows of the touched periods only.
 
@@ -92,10 +98,7 @@ def merge_periods(current: DataFrame, incoming: DataFrame, touched: list) -> Dat
     correction updates has its period in ``touched``. Incoming rows equal to
     a stored row in an untouched period fall outside the filter.
     """
-    real = [p for p in touched if p is not None]
-    in_touched = F.col("period").isin(real) if real else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | F.col("period").isNull()
+    in_touched = in_periods(touched)
     return merge_outages(current.filter(in_touched), incoming).filter(in_touched)
 
 

@@ -17,34 +17,31 @@ from gridpulse.settings import DEFAULT, Settings
 RULES = ("null_key", "bad_month", "bad_layout", "duplicate_key", "shared_unit", "unknown_state")
 
 
-def constraint_violations(stage: DataFrame, clean: DataFrame, source_file: str,
-                          raw: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """One row per rule with its violation count and the file's failed flag."""
+def constraint_violations(clean: DataFrame, source_file: str, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per rule with its violation count and the file's failed flag.
+
+    ``clean`` may carry the file's own ``month``; otherwise the month is that of the start.
+    """
+    month = F.col("month") if "month" in clean.columns else F.month("started_at")
     null_cols = FACT_KEY + ["ended_at", "period", "affected"]
     any_null = F.lit(False)
     for c in null_cols:
         any_null = any_null | F.col(c).isNull()
     row_rules = clean.agg(
         F.count_if(any_null).alias("null_key"),
+        F.count_if(~month.between(1, 12)).alias("bad_month"),
         F.count_if(~F.col("layout").isin("legacy", "new")).alias("bad_layout"),
     )
     dup = (
         clean.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("_n"))
         .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_key"))
     )
-    if raw is not None and "mescompetencia" in raw.columns:
-        month = F.col("mescompetencia")
-        dated = raw.filter(F.col("datiniciointerrupcao").isNotNull() & F.col("datfiminterrupcao").isNotNull())
-    else:
-        month = F.month("started_at")
-        dated = stage.filter(F.col("started_at").isNotNull() & F.col("ended_at").isNotNull())
-    bad_month = dated.agg(F.count_if(month.isNotNull() & ~month.between(1, 12)).alias("bad_month"))
     shared = dimensions.ownership_conflicts(clean).agg(F.count(F.lit(1)).alias("shared_unit"))
     unknown = (
         dimensions.municipalities(clean, settings).filter(F.col("state").isNull())
         .agg(F.count(F.lit(1)).alias("unknown_state"))
     )
-    one = row_rules.crossJoin(dup).crossJoin(bad_month).crossJoin(shared).crossJoin(unknown)  # one-row aggregates
+    one = row_rules.crossJoin(dup).crossJoin(shared).crossJoin(unknown)  # one-row aggregates
     pairs = ", ".join(f"'{r}', {r}" for r in RULES)
     long = one.select(F.expr(f"stack({len(RULES)}, {pairs}) as (rule, violations)"))
     failed = F.max(F.col("violations") > 0).over(Window.partitionBy())  # six rows

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.functions.columns import period_of
 from gridpulse.operators import aggregation, cleaning, detection, dimensions, merge
 from gridpulse.settings import DEFAULT, Settings
 from gridpulse.sources.raw import RawFile, UnknownLayoutError, source_name
@@ -71,49 +72,47 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     stage = raw.stage()
 
     # Cleaned rows are written once; checks, dimensions and the merge all read
-    # this copy. The load counters are observed while it is written, so they
-    # cost no extra pass over the file.
+    # this copy. What is kept is counted while it is written; what is read is
+    # counted apart, as a task repeated before a shuffle would count twice.
     staged_path = wh.path("staging", f"run={run_id}")
     dated = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     past = dated & F.coalesce(F.col("period") > F.lit(cutoff), F.lit(False)) if cutoff is not None else F.lit(False)
-    head_obs, tail_obs = Observation("read"), Observation("kept")
-    observed = stage.observe(
-        head_obs,
+    head = stage.agg(
         F.count(F.lit(1)).alias("read"), F.count_if(~dated).alias("undated"), F.count_if(past).alias("past_cutoff"),
-    )
-    kept = cleaning.flag_raw_values(cleaning.kept_rows(observed, raw.layout, cutoff), settings)
+    ).first().asDict()
+    tail_obs = Observation("kept")
+    kept = cleaning.flag_raw_values(cleaning.kept_rows(stage, raw.layout, cutoff), settings)
     canon = cleaning.canonical_outages(kept, settings, carry=cleaning.RAW_FLAGS).observe(
         tail_obs,
         F.count(F.lit(1)).alias("kept"), F.count_if("_null_feeder").alias("null_feeder"),
         F.count_if("_bad_municipality").alias("bad_municipality"),
         F.count_if("_long_duration").alias("long_duration"),
-        F.min("period").alias("first_period"), F.max("period").alias("last_period"),
     )
     canon.write.mode("overwrite").parquet(staged_path)
     clean = spark.read.parquet(staged_path)
-    tail = dict(tail_obs.get)
-    counters = {**head_obs.get, **tail}
-    counters.pop("first_period", None)
-    counters.pop("last_period", None)
+    counters = {**head, **tail_obs.get}
     counters["duplicates"] = counters["read"] - counters["undated"] - counters["past_cutoff"] - counters["kept"]
-    in_years = clean.where("period is not null").select(F.floor(F.col("period") / 12).alias("year")).distinct()
-    years = sorted(r.year for r in in_years.collect())
+    calendar = clean.select(
+        F.floor(F.col("period") / 12).alias("year"), period_of(F.year("started_at"), F.month("started_at")).alias("start_month")
+    ).distinct().collect()
+    years = sorted({r.year for r in calendar} - {None})
     rec["year"] = years[0] if years else None
 
     problems = file_checks(clean, settings)
     if problems:
         raise LoadRejected("; ".join(problems))
 
-    current = wh.facts(prev.get("facts_version"))
+    # The start is part of the fact key, so stored periods without a start in the file's months cannot match.
+    facts_version = prev.get("facts_version")
+    current = wh.facts(facts_version, start_months={r.start_month for r in calendar})
     incoming = merge.to_facts(clean)
     counts = merge.incoming_counts(current, incoming).collect()[0].asDict()
     touched = [None if p == merge.NULL_PERIOD else p for p in counts.pop("touched")]
     counters.update(counts)
-    facts_version = prev.get("facts_version")
-    if counts["inserted"] + counts["updated"] > 0:
-        wh.write_facts(merge.merge_periods(current, incoming, touched), run_id, facts_version, touched)
+    if touched:
+        stored = wh.facts(facts_version, periods=touched)
+        wh.write_facts(merge.merge_periods(stored, incoming, touched), run_id, facts_version, touched)
         facts_version = run_id
-    facts = wh.facts(facts_version)
 
     tv = prev.get("tables_version")
     wh.write_table(
@@ -134,7 +133,11 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
         merge.merge_keep_first(wh.table("level_shifts", tv), dimensions.level_shifts(denoms, settings), ["unit_id", "period"]),
         "level_shifts", run_id,
     )
-    um = wh.write_table(aggregation.unit_months(facts, units, denoms, settings), "unit_months", run_id)
+    renewed = aggregation.month_sums(wh.facts(facts_version, periods=touched), settings)
+    sums = wh.write_table(
+        wh.table("month_sums", tv).where(~merge.in_periods(touched)).unionByName(renewed), "month_sums", run_id
+    )
+    um = wh.write_table(aggregation.unit_months(sums, units, denoms, settings), "unit_months", run_id)
 
     absent_utilities = 0
     if detect and years:

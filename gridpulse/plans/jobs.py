@@ -56,10 +56,12 @@ def dry_run_counters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row-rule violations of each cleaned file."""
-    return _union([
-        validation.constraint_violations(f.stage(), cleaning.clean_outages(f.stage(), f.layout), f.name, raw=f.raw)
-        for f in _files(spark, source_dir)
-    ])
+    found = []
+    for f in _files(spark, source_dir):
+        kept = cleaning.kept_rows(f.stage(with_month=True), f.layout)
+        clean = cleaning.canonical_outages(kept, carry=("month",) if f.layout == "new" else ())
+        found.append(validation.constraint_violations(clean, f.name))
+    return _union(found)
 
 
 def ownership_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

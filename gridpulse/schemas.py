@@ -19,7 +19,10 @@ FACTS = schema(
     ("occurrence_code", S), ("duration_min", I), ("excluded", B), ("period", I),
 )
 
-FACTS_MANIFEST = schema(("period", I), ("version", L))
+FACTS_MANIFEST = schema(("period", I), ("version", L), ("start_months", T.ArrayType(I)))
+MONTH_SUMS = schema(
+    ("unit_id", L), ("period", I), ("events", I), ("affected", L), ("minutes", L), ("top_minutes", L),
+)
 
 UTILITIES = schema(("utility_id", L), ("utility_code", S), ("utility_name", S))
 UNITS = schema(("unit_id", L), ("utility_id", L), ("unit_name", S))

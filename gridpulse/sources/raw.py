@@ -128,9 +128,12 @@ class RawFile:
         self.raw = read_raw(spark, path)
         self.layout = detect_layout(self.raw.columns)
 
-    def stage(self) -> DataFrame:
-        adapt = adapt_new if self.layout == "new" else adapt_legacy
-        return adapt(self.raw, self.name)
+    def stage(self, with_month: bool = False) -> DataFrame:
+        """Stage rows; ``with_month`` adds the raw ``month`` that the new layout states."""
+        if self.layout == "legacy":
+            return adapt_legacy(self.raw, self.name)
+        month = F.col("mescompetencia").cast("int").alias("month")
+        return adapt_new(self.raw, self.name, extra=(month,) if with_month else ())
 
 
 def read_outage_layouts(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ Layout under one root folder (any Hadoop-compatible path)::
     runs/                          one small file per run state change
     staging/run=<id>/              cleaned rows of a load, lineage cut here
     facts/v=<id>/period=<p>/       fact partitions a load rewrote (the periods it touched)
-    facts_manifest/v=<id>/         per period, the run folder holding its current rows
+    facts_manifest/v=<id>/         per period, the run folder holding its current rows and
+                                   the months in which its outages started
     tables/<name>/v=<id>/          dimensions, denominators, level shifts, unit_months
     detections/period=<p>/run_id=<id>/
     seasonal_index/period=<p>/run_id=<id>/
@@ -27,16 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from gridpulse import schemas
+from gridpulse.functions.columns import period_of
 from gridpulse.settings import DEFAULT, Settings
 
-_NULL_PERIOD = -(2 ** 31)  # stands for a NULL period inside an observed period set
-
 TABLE_SCHEMAS = {
     "utilities": schemas.UTILITIES,
     "units": schemas.UNITS,
     "municipalities": schemas.MUNICIPALITIES,
     "denominators": schemas.DENOMINATORS,
     "level_shifts": schemas.LEVEL_SHIFTS,
+    "month_sums": schemas.MONTH_SUMS,
     "unit_months": schemas.UNIT_MONTHS,
 }
 
@@ -148,16 +149,24 @@ class Warehouse:
         return self.latest_success() or {}
 
     def manifest(self, version: int | None) -> dict:
-        """Period -> run folder of the fact table as of a manifest version."""
+        """Period -> its manifest row: run folder and start months, as of a manifest version."""
         if version is None:
             return {}
         rows = self._read(self.path("facts_manifest", f"v={version}"), schemas.FACTS_MANIFEST).collect()
-        return {r.period: r.version for r in rows}
+        return {r.period: r for r in rows}
+
+    def facts(self, version: int | None = None, periods: list | None = None,
+              start_months: set | None = None) -> DataFrame:
+        """The fact table: one scan over the partition folders the manifest names.
 
-    def facts(self, version: int | None = None) -> DataFrame:
-        """The fact table: one scan over the partition folders the manifest names."""
+        ``periods`` opens only these periods, and ``start_months`` only periods with an
+        outage that started in one of these months; the rest is not even listed.
+        """
         v = version if version is not None else self._current().get("facts_version")
-        parts = self.manifest(v)
+        parts = {
+            p: r.version for p, r in self.manifest(v).items()
+            if (periods is None or p in periods) and (start_months is None or start_months & set(r.start_months))
+        }
         if not parts:
             return self.spark.createDataFrame([], schemas.FACTS)
         paths = [
@@ -173,23 +182,21 @@ class Warehouse:
         that takes every other period from ``base_version``."""
         cols = [f.name for f in schemas.FACTS.fields]
         out = self.path("facts", f"v={run_id}")
-        seen = Observation("written_periods")
         (
             df.select(*cols)
-            .observe(seen, F.collect_set(F.coalesce(F.col("period"), F.lit(_NULL_PERIOD))).alias("p"))
-            .repartitionByRange("period", "unit_id", "started_at")
+            .hint("rebalance", "period")  # splits a period that is too large for one task
             .sortWithinPartitions("period", "unit_id", "started_at")
             .write.mode("overwrite")
             .partitionBy("period")
             .parquet(out)
         )
-        written = [None if p == _NULL_PERIOD else p for p in seen.get["p"]]
+        month = period_of(F.year("started_at"), F.month("started_at"))
+        written = self._read(out, schemas.FACTS).groupBy("period").agg(F.collect_set(month).alias("months")).collect()
         parts = self.manifest(base_version)
         for p in touched if touched is not None else list(parts):
             parts.pop(p, None)
-        parts.update({p: run_id for p in written})
-        self.spark.createDataFrame(sorted(parts.items(), key=lambda kv: (kv[0] is None, kv[0] or 0)),
-                                   schemas.FACTS_MANIFEST).coalesce(1).write.mode("overwrite").parquet(
+        rows = [*parts.values(), *((r.period, run_id, r.months) for r in written)]
+        self.spark.createDataFrame(rows, schemas.FACTS_MANIFEST).coalesce(1).write.mode("overwrite").parquet(
             self.path("facts_manifest", f"v={run_id}"))
 
     def table(self, name: str, version: int | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from gridpulse.operators import cleaning
 from gridpulse.operators.merge import COMPARED, FACT_COLUMNS, FACT_KEY
 from gridpulse.sources.raw import adapt_new
 
-FILE_ORDER = "_file_order"
+PUBLISHED = "_published"  # the generation date stated in a raw row
 VOLUME_COLUMNS = ["unit_id", "period", "events", "affected", "customer_minutes"]
 
 
@@ -48,8 +48,10 @@ class StreamingStore:
     def committed(self) -> list[int]:
         try:
             rows = self.spark.read.parquet(self.path("commits")).select("batch_id").collect()
-        except AnalysisException:
-            return []
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
         return sorted(r.batch_id for r in rows)
 
     def _latest_before(self, batch_id: int) -> int | None:
@@ -65,7 +67,7 @@ class StreamingStore:
         from pyspark.sql import types as T
 
         stage = adapt_new(self.spark.createDataFrame([], raw_new_schema()), "x").schema
-        return T.StructType(stage.fields + [T.StructField(FILE_ORDER, T.StringType(), True)])
+        return T.StructType(stage.fields + [T.StructField(PUBLISHED, T.DateType(), True)])
 
     def candidates(self, version: int | None = None) -> DataFrame:
         v = version if version is not None else (self.committed() or [None])[-1]
@@ -134,17 +136,21 @@ def raw_new_schema():
 
 def batch_stage(batch: DataFrame) -> DataFrame:
     """Stage rows of a micro-batch, with the source name taken from the landing
-    folder and the publication order (file generation date, then name)."""
+    folder and the file's generation date."""
     src = F.element_at(F.split(F.col("_path"), "/"), -2)
-    order = F.concat_ws("|", F.col("datgeracaoconjuntodados").cast("string"), src)
-    return adapt_new(batch, src, extra=(order.alias(FILE_ORDER),))
+    return adapt_new(batch, src, extra=(F.col("datgeracaoconjuntodados").alias(PUBLISHED),))
 
 
 def latest_publication(cands: DataFrame) -> DataFrame:
-    """Per fact key the canonical row of the latest publication holding it."""
-    clean = cleaning.canonical_outages(cands.withColumn("seq", F.lit(1)), carry=(FILE_ORDER,))
+    """Per fact key the canonical row of the latest publication holding it.
+
+    Files are ordered by generation date, then name. The date is one per file, as
+    single rows may lack it; there is one row per file to broadcast.
+    """
+    files = cands.groupBy("source_file").agg(F.max(PUBLISHED).alias("_date"))
+    clean = cleaning.canonical_outages(cands.withColumn("seq", F.lit(1))).join(F.broadcast(files), "source_file")
     best = clean.groupBy(*FACT_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS if c not in FACT_KEY]), F.col(FILE_ORDER)).alias("_r")
+        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS if c not in FACT_KEY]), F.struct("_date", "source_file")).alias("_r")
     )
     return best.select(*FACT_KEY, *[F.col("_r").getField(c).alias(c) for c in FACT_COLUMNS if c not in FACT_KEY])
 

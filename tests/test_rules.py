@@ -139,7 +139,7 @@ def test_concentration_and_indicators(spark):
     facts2 = spark.createDataFrame([(2, 5, 100, 120), (2, 5, 50, 60)], FACT_ROWS_DDL)
     units = spark.createDataFrame([(2, 9)], "unit_id bigint, utility_id bigint")
     den = spark.createDataFrame([(2, 5, 1000, False)], "unit_id bigint, period int, active int, denominator_outlier boolean")
-    um = aggregation.unit_months(facts2, units, den).collect()[0]
+    um = aggregation.unit_months(aggregation.month_sums(facts2), units, den).collect()[0]
     assert (um.customer_hours, um.dec_approx, um.fec_approx) == (250.0, 0.25, 0.15)
 
 
