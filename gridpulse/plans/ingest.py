@@ -12,6 +12,8 @@ last, so a load that stops midway publishes nothing.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,14 @@ def ingest_file(spark: SparkSession, wh: Warehouse, path: str, cutoff: int | Non
 
 def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, settings) -> dict:
     run_id = rec["run_id"]
+    rec["stages"], since = [], time.monotonic()
+
+    def finished(stage: str, rows: int) -> None:
+        nonlocal since
+        now = time.monotonic()
+        rec["stages"].append((stage, rows, now - since))
+        since = now
+
     prev = wh.latest_success() or {}
     stage = raw.stage()
 
@@ -101,6 +111,7 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     problems = file_checks(clean, settings)
     if problems:
         raise LoadRejected("; ".join(problems))
+    finished("clean", counters["kept"])
 
     # The start is part of the fact key, so stored periods without a start in the file's months cannot match.
     facts_version = prev.get("facts_version")
@@ -113,6 +124,7 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
         stored = wh.facts(facts_version, periods=touched)
         wh.write_facts(merge.merge_periods(stored, incoming, touched), run_id, facts_version, touched)
         facts_version = run_id
+    finished("merge", counters["inserted"] + counters["updated"])
 
     tv = prev.get("tables_version")
     wh.write_table(
@@ -138,18 +150,22 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
         wh.table("month_sums", tv).where(~merge.in_periods(touched)).unionByName(renewed), "month_sums", run_id
     )
     um = wh.write_table(aggregation.unit_months(sums, units, denoms, settings), "unit_months", run_id)
+    finished("tables", wh.rows_written["unit_months"])
 
-    absent_utilities = 0
+    absent_utilities = detected = 0
     if detect and years:
         periods = [r.period for r in detection.targets_of_years(um, years, settings).collect()]
         if periods:
             targets = spark.createDataFrame([(p,) for p in periods], "period int")
             wh.detect_into(um, units, shifts, targets, run_id, settings)
+            detected = wh.rows_written["detections"]
             det = wh.all_detections().filter((F.col("run_id") == run_id) & (F.col("period") == max(periods)))
             absent_utilities = (
                 det.filter(F.col("absence_reason") == "utility_absent").select("utility_id").distinct().count()
             )
     counters["absent_utilities"] = absent_utilities
+    if detect:
+        finished("detection", detected)
     return wh.close_run(rec, "success", facts_version=facts_version, tables_version=run_id, **counters)
 
 
@@ -180,6 +196,21 @@ def rerun_detection(spark: SparkSession, wh: Warehouse, period: int | None = Non
     return run_id
 
 
+def rebuild_unit_months(wh: Warehouse, settings: Settings = DEFAULT) -> DataFrame:
+    """Compute the stored unit-month table again from the stored facts, units and denominators.
+
+    For use after a rule change or damage; no raw file is read. The table is replaced in place,
+    so run it while no report reads the store. ``unit_month_summary`` tells its state afterwards.
+    """
+    last = wh.latest_success()
+    if last is None:
+        raise RuntimeError("no successful load to rebuild from")
+    version = last["tables_version"]
+    sums = wh.write_table(aggregation.month_sums(wh.facts(), settings), "month_sums", version)
+    um = aggregation.unit_months(sums, wh.table("units"), wh.table("denominators"), settings)
+    return wh.write_table(um, "unit_months", version)
+
+
 def dry_run_counters(spark: SparkSession, path: str, cutoff: int | None = None, name: str | None = None,
                      settings: Settings = DEFAULT) -> DataFrame:
     """Cleaning counters of one file; writes nothing."""

@@ -14,12 +14,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import aggregation, cleaning, detection, dimensions, merge, reports
+from gridpulse.operators import aggregation, alerts, causes, cleaning, detection, dimensions, merge, reports
 from gridpulse.operators import profiling, validation
+from gridpulse.plans import changes
 from gridpulse.plans.ingest import dry_run_counters as _dry_run, rerun_detection as _rerun
 from gridpulse.plans.warehouse import SOURCE_TABLES, build_warehouse, source_path
 from gridpulse.settings import ALERT_SEVERITIES
 from gridpulse.sources.raw import RawFile
+from gridpulse.sources.store import checkpointed
 
 DETECTION_YEAR = 2026
 REPORT_PERIOD = 2026 * 12 + 8 - 1  # 2026-08
@@ -94,6 +96,24 @@ def ingest_outage_file(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ingest_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long every finished stage of each load took, and how much it produced."""
+    runs = build_warehouse(spark, source_dir).runs().where("finished_at is not null")
+    load = F.col("finished_at").cast("double") - F.col("started_at").cast("double")
+    rows = runs.select("source_file", load.alias("load_seconds"), F.posexplode("stages").alias("position", "done"))
+    return rows.select("source_file", (F.col("position") + 1).alias("position"), "done.stage", "done.rows", "done.seconds", "load_seconds")
+
+
+def announce_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts that each load made new, worse, milder or withdrew."""
+    return changes.announce_alerts(build_warehouse(spark, source_dir)).drop("run_id")
+
+
+def detection_backfill_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every month detected from the store as each load left it, and what changed since the load before."""
+    return changes.backfill_changes(build_warehouse(spark, source_dir))
+
+
 def rerun_detection_for_period(spark: SparkSession, source_dir: str, period: int | None = None) -> DataFrame:
     """Detect the latest covered month again within the latest run; its stored rows."""
     wh = build_warehouse(spark, source_dir)
@@ -209,6 +229,12 @@ def detect_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets).detections
 
 
+def alert_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each alert is made of unusually many outages or of unusually long ones."""
+    found = detect_anomalies(spark, source_dir).where(F.col("severity").isin(*ALERT_SEVERITIES))
+    return alerts.event_profile(found, _wh(spark, source_dir).facts())
+
+
 def fleet_saturation(spark: SparkSession, source_dir: str) -> DataFrame:
     return detection.fleet_saturation(detect_anomalies(spark, source_dir))
 
@@ -421,6 +447,26 @@ def cause_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.cause_cardinality(*_eras(spark, source_dir))
 
 
+def _mapped_causes(spark, source_dir) -> tuple[DataFrame, DataFrame]:
+    """Volumes per month and cause text, and the pair of each text, which is also stored."""
+    wh = _wh(spark, source_dir)
+    volumes = checkpointed(causes.cause_volumes(wh.facts()))
+    mapping = checkpointed(causes.map_causes(volumes, causes.cause_pairs(_files(spark, source_dir, NEW_FILES))))
+    if wh.latest_success():
+        wh.write_table(mapping, "cause_pairs", wh.latest_success()["tables_version"])
+    return volumes, mapping
+
+
+def cause_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outages of both layouts per month, cause and detail of the new taxonomy."""
+    return causes.cause_totals(*_mapped_causes(spark, source_dir))
+
+
+def unmapped_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cause texts that fit no pair of the taxonomy, most customer-hours first."""
+    return causes.unmapped_causes(_mapped_causes(spark, source_dir)[1])
+
+
 def duration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.duration_profile(_files(spark, source_dir))
 

@@ -43,6 +43,15 @@ DETECTIONS = schema(
     ("submission_gaps", I), ("unit_gaps", I), ("fleet_saturation", D), ("reconfigured", B),
     ("gappy_baseline", B), ("concentrated", B), ("period", I), ("run_id", L),
 )
+ANNOUNCEMENTS = schema(
+    ("source_file", S), ("period", I), ("unit_id", L), ("change", S), ("severity", S), ("severity_before", S), ("run_id", L),
+)
+ANNOUNCED = schema(("run_id", L))
+BACKFILL_CHANGES = schema(
+    ("source_file", S), ("period", I), ("units", L), ("detected_before", B), ("added", L), ("removed", L),
+    ("reclassified", L), ("revised", L), ("changed", B),
+)
+CAUSE_PAIRS = schema(("text", S), ("cause", S), ("detail", S), ("customer_hours", D))
 SEASONAL_INDEX = schema(("month", I), ("factor", D), ("period", I), ("run_id", L))
 
 COUNTERS = [
@@ -55,4 +64,5 @@ RUNS = schema(
     ("source_file", S), ("year", I), ("layout", S), ("cutoff", I), ("error", S),
     *[(c, L) for c in COUNTERS],
     ("facts_version", L), ("tables_version", L),
+    ("stages", T.ArrayType(schema(("stage", S), ("rows", L), ("seconds", D)))),
 )

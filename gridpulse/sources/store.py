@@ -10,6 +10,8 @@ Layout under one root folder (any Hadoop-compatible path)::
     tables/<name>/v=<id>/          dimensions, denominators, level shifts, unit_months
     detections/period=<p>/run_id=<id>/
     seasonal_index/period=<p>/run_id=<id>/
+    announcements/run_id=<id>/     alert changes for subscribers
+    announced/                     loads whose announcements are complete
 
 A load writes everything it produces into folders named by its own run id
 and only then appends its ``success`` state. Readers follow the pointers of
@@ -39,6 +41,7 @@ TABLE_SCHEMAS = {
     "level_shifts": schemas.LEVEL_SHIFTS,
     "month_sums": schemas.MONTH_SUMS,
     "unit_months": schemas.UNIT_MONTHS,
+    "cause_pairs": schemas.CAUSE_PAIRS,
 }
 
 
@@ -234,12 +237,15 @@ class Warehouse:
         self._write_partitioned(res.detections.select(*dcols), run_id, "detections")
 
     def _write_partitioned(self, df: DataFrame, run_id: int, name: str) -> None:
+        seen = Observation(f"rows_{name}")
         (
             df.withColumn("run_id", F.lit(run_id).cast("long"))
             .hint("rebalance", "period")  # splits a month that is too large for one task
+            .observe(seen, F.count(F.lit(1)).alias("n"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "run_id").parquet(self.path(name))
         )
+        self.rows_written[name] = seen.get["n"]
 
     def all_detections(self) -> DataFrame:
         return self._read(self.path("detections"), schemas.DETECTIONS, may_be_new=True)
@@ -256,3 +262,18 @@ class Warehouse:
 
     def seasonal_index(self) -> DataFrame:
         return self.all_seasonal_index().filter(F.col("run_id").isin(self._successful_ids()))
+
+    # ----- announcements
+    def announced_ids(self) -> set[int]:
+        return {r.run_id for r in self._read(self.path("announced"), schemas.ANNOUNCED, may_be_new=True).collect()}
+
+    def write_announcements(self, df: DataFrame, run_id: int) -> None:
+        """Store a load's announcements, then note that they are complete."""
+        rows = df.withColumn("run_id", F.lit(run_id).cast("long")).select(*schemas.ANNOUNCEMENTS.names)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path("announcements"))
+        self.spark.createDataFrame([(run_id,)], schemas.ANNOUNCED).coalesce(1).write.mode("append").parquet(self.path("announced"))
+
+    def announcements(self) -> DataFrame:
+        """Complete announcements of all loads."""
+        stored = self._read(self.path("announcements"), schemas.ANNOUNCEMENTS, may_be_new=True)
+        return stored.where(F.col("run_id").isin(sorted(self.announced_ids())))
