@@ -4,7 +4,8 @@ Every paragraph gives points for its length and commas to its ancestors, full po
 nearest and fewer further up, discounted by the share of its text inside links. The best
 container holds the article, together with those of its siblings that score or read like
 it. Menus, headers, footers, adverts, forms, notices and comments are known by their tags,
-roles and class names and never count.
+roles and class names and never count. Inside an article most names count only where the
+content agrees: mostly links, or no running text.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dt", "
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head", "fieldset"}
 # words in a class, id or role that mark what is not part of an article
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies
-    consent notice notices notification alert popup modal dialog newsletter subscribe subscription sidebar widget menu
+    consent notice notices notification alert popup modal dialog newsletter subscribe subscription sidebar menu
     nav navbar navigation breadcrumb breadcrumbs masthead footer comment comments disqus replies respond share sharing
     social related recommended toolbar pagination pager login signup search contentinfo complementary""".split())
+# whole classes or roles that say the same inside an article too, where other names may speak of its subject
+SURE_NAMES = set("""ad ads advert advertisement sidebar comments comments-area comment-list commentlist comment-respond
+    navigation contentinfo complementary""".split())
 HEADER_NAMES = {"header", "site-header", "page-header"}  # an article may have one of its own
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
@@ -35,8 +39,9 @@ _PART = re.compile(
     rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})>|<[!?][^>]*+>?|</?[a-z][^<>]*+(?:>|$)",
     re.I | re.S,
 )
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_MARKED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_SENTENCE_ENDS, _CLOSERS = tuple(".!?…。！？।؟"), "\"'”’»)]"
 
 
 @dataclass
@@ -45,15 +50,27 @@ class _Node:
     parent: _Node | None
     aside: bool  # never part of an article, by its tag or an ancestor's
     named: bool  # probably not part of an article, by its names
+    doubted: bool = False  # its names alone do not tell, as it lies inside an article
     points: float = 0.0
     titled: bool = False  # holds a heading
     size: int = 0
+    linked: int = 0  # how much of the size lies inside links
+    running: bool = False  # holds running text
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
-def _named_aside(attributes: str, in_article: bool) -> bool:
-    names = " ".join("".join(found).lower() for found in _MARKED.findall(attributes))
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or not in_article and not HEADER_NAMES.isdisjoint(names.split())
+def _named_aside(attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether names mark what is not part of an article, and whether the content has to confirm it."""
+    marks = [(found[0].lower(), "".join(found[1:]).lower()) for found in _MARKED.findall(attributes)]
+    names = " ".join(value for _, value in marks)
+    named = not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or not in_article and not HEADER_NAMES.isdisjoint(names.split())
+    sure = any(kind != "id" and not SURE_NAMES.isdisjoint(value.split()) for kind, value in marks)
+    return named or sure, in_article and not sure
+
+
+def _runs(text: str, linked: int) -> bool:
+    """Whether a block reads like running text: long or a sentence, and mostly outside links."""
+    return 2 * linked < len(text) and (len(text) >= 80 or text.rstrip(_CLOSERS).endswith(_SENTENCE_ENDS))
 
 
 def _blocks(html: str) -> tuple[_Node, list[_Node]]:
@@ -94,9 +111,9 @@ def _blocks(html: str) -> tuple[_Node, list[_Node]]:
                 while inside and inside.tag not in ("article", "main"):
                     inside = inside.parent
                 aside = tag in ASIDE and not (tag == "header" and inside)
-                named = tag not in ("html", "body") and bool(part[3]) and _named_aside(part[3], bool(inside))
+                named, doubted = _named_aside(part[3], bool(inside)) if part[3] and tag not in ("html", "body") else (False, False)
                 aside = aside or bool(part[3] and tag not in ("html", "body") and _HIDDEN.search(part[3]))
-                node = _Node(tag, node, node.aside or aside, named)
+                node = _Node(tag, node, node.aside or aside, named, doubted)
                 nodes.append(node)
             else:
                 opened = node
@@ -113,13 +130,19 @@ def main_text(html: str) -> str:
     """The blocks of the article in page order, joined by an empty line; empty if there is none."""
     root, nodes = _blocks(html)
     for node in reversed(nodes):
-        node.size += sum(len(text) for _, text, _ in node.blocks) if not node.aside else 0
+        if not node.aside:
+            node.size += sum(len(text) for _, text, _ in node.blocks)
+            node.linked += sum(linked for _, _, linked in node.blocks)
+            node.running = node.running or any(_runs(text, linked) for _, text, linked in node.blocks)
         if node.parent:
             node.parent.size += node.size
+            node.parent.linked += node.linked
+            node.parent.running = node.parent.running or node.running
     kept = []
     for node in nodes:
-        # a name never rules out what holds most of the page
-        if node.parent and (node.parent.aside or node.named and 2 * node.size <= root.size):
+        # a name never rules out what holds most of the page, nor running text of an article
+        named = node.named and 2 * node.size <= root.size and not (node.doubted and node.running and 2 * node.linked <= node.size)
+        if node.parent and (node.parent.aside or named):
             node.aside = True
         if not node.aside:
             kept.append(node)

@@ -188,6 +188,14 @@ def test_main_text():
     assert [main_text.main_text(x) for x in ("", "<p", "<script>a<b</script>", "<!-- x")] == [""] * 4
 
 
+def test_main_text_keeps_article_parts_whose_names_sound_like_asides():
+    parts = ["It began small, with one shop.", "Many were helped by it.", "Then it grew."]
+    page = """<main><div class="elementor-widget"><p>{}</p></div><section id="social-impact"><h2>Impact</h2><p>{}</p></section>
+        <div class="elementor-widget"><p>{}</p></div><div class="social"><a>Share</a> <a>Send</a></div><div class="promo">Offers</div>
+        <div class="comments-area"><p>Nice, very nice.</p></div></main>"""
+    assert main_text.main_text(page.format(*parts)).split("\n\n") == [parts[0], "Impact", *parts[1:]]
+
+
 def test_pipeline_keeps_columns_and_runs_to_the_end(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
