@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 UNREAD = "script|style|title|noscript|template|textarea|iframe|object|svg|math|select|xmp"
 CONTAINERS = {"html", "body", "div", "article", "main", "section", "table", "tbody", "thead", "tr", "ul", "ol", "dl", "figure", "details", "center", "blockquote"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dt", "dd", "pre", "figcaption", "caption", "summary", "address", "hr"}
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head", "fieldset"}
+ASIDE = {"nav", "header", "footer", "aside", "button", "dialog", "menu", "head", "fieldset"}
+IN_HEAD = {"html", "head", "meta", "link", "base", "basefont", "bgsound"}  # any other element ends an open head
 # words in a class, id or role that mark what is not part of an article
 ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies
     consent notice notices notification alert popup modal dialog newsletter subscribe subscription sidebar menu
@@ -49,7 +50,7 @@ class _Node:
     tag: str
     parent: _Node | None
     aside: bool  # never part of an article, by its tag or an ancestor's
-    named: bool  # probably not part of an article, by its names
+    named: bool  # probably not part of an article, by its names or as a form
     doubted: bool = False  # its names alone do not tell, as it lies inside an article
     points: float = 0.0
     titled: bool = False  # holds a heading
@@ -97,6 +98,9 @@ def _blocks(html: str) -> tuple[_Node, list[_Node]]:
             pieces.append(text)
             link_size += len(text) if in_link else 0
         tag = (part[2] or "").lower()
+        if node.tag == "head" and tag and not part[1] and tag not in IN_HEAD:
+            close()
+            node = node.parent
         if tag in ("br", "wbr"):
             pieces.append(" " if tag == "br" else "")
         elif tag == "a":
@@ -104,7 +108,7 @@ def _blocks(html: str) -> tuple[_Node, list[_Node]]:
         elif tag in PARAGRAPHS:
             close()
             node.titled = node.titled or tag in ("h1", "h2")
-        elif tag in CONTAINERS or tag in ASIDE:
+        elif tag in CONTAINERS or tag in ASIDE or tag == "form":
             close()
             if not part[1]:
                 inside = node
@@ -112,6 +116,8 @@ def _blocks(html: str) -> tuple[_Node, list[_Node]]:
                     inside = inside.parent
                 aside = tag in ASIDE and not (tag == "header" and inside)
                 named, doubted = _named_aside(part[3], bool(inside)) if part[3] and tag not in ("html", "body") else (False, False)
+                if tag == "form":
+                    named, doubted = True, False
                 aside = aside or bool(part[3] and tag not in ("html", "body") and _HIDDEN.search(part[3]))
                 node = _Node(tag, node, node.aside or aside, named, doubted)
                 nodes.append(node)
@@ -140,7 +146,7 @@ def main_text(html: str) -> str:
             node.parent.running = node.parent.running or node.running
     kept = []
     for node in nodes:
-        # a name never rules out what holds most of the page, nor running text of an article
+        # neither a name nor a form rules out what holds most of the page, nor a name the running text of an article
         named = node.named and 2 * node.size <= root.size and not (node.doubted and node.running and 2 * node.linked <= node.size)
         if node.parent and (node.parent.aside or named):
             node.aside = True

@@ -196,6 +196,13 @@ def test_main_text_keeps_article_parts_whose_names_sound_like_asides():
     assert main_text.main_text(page.format(*parts)).split("\n\n") == [parts[0], "Impact", *parts[1:]]
 
 
+def test_main_text_of_open_heads_and_page_wide_forms():
+    body = "<nav>Menu</nav><div><p>It began small, with one shop.</p><p>Then it grew.</p></div><form class=search><p>Your name</p></form>"
+    expected = "It began small, with one shop.\n\nThen it grew."
+    for page in ("<html><head><title>T</title><meta charset=utf-8><body>{}", "<head><link rel=icon href=i>{}", "<head></head><body><form id=aspnetForm>{}</form></body>"):
+        assert main_text.main_text(page.format(body)) == expected, page
+
+
 def test_pipeline_keeps_columns_and_runs_to_the_end(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
