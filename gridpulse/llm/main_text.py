@@ -2,8 +2,8 @@
 
 Every paragraph gives points for its length and commas to its ancestors, full points to the
 nearest and fewer further up, discounted by the share of its text inside links. The best
-container holds the article, together with those of its siblings that score or read like
-it. Menus, headers, footers, adverts, forms, notices and comments are known by their tags,
+container lies in the article, which reaches up to the lowest container that also holds
+whatever else reads like one. Menus, headers, footers, adverts, forms, notices and comments are known by their tags,
 roles and class names and never count. Inside an article most names count only where the
 content agrees: mostly links, or no running text.
 """
@@ -42,6 +42,7 @@ _PART = re.compile(
 )
 _MARKED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_IMPRINT = re.compile(r"(?:©|\(c\)|copyright)\s*(?:©|\(c\)|\d{4}|$)|©", re.I)
 _SENTENCE_ENDS, _CLOSERS = tuple(".!?…。！？।؟"), "\"'”’»)]"
 
 
@@ -57,6 +58,8 @@ class _Node:
     size: int = 0
     linked: int = 0  # how much of the size lies inside links
     running: bool = False  # holds running text
+    parts: int = 0  # how many containers in it, itself included, have article text of their own
+    own: bool = False  # has article text of its own
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
@@ -152,29 +155,51 @@ def main_text(html: str) -> str:
             node.aside = True
         if not node.aside:
             kept.append(node)
+            total = 0.0
             for _, text, linked in node.blocks:
                 points = (1 + text.count(",") + min(len(text) / 100, 10)) * (1 - linked / len(text))
+                if not _IMPRINT.match(text):
+                    total += points
+                    node.own = node.own or _runs(text, linked)
                 above, share = node, 1.0
                 while above and share > 0.1:
                     above.points += points * share
                     above, share = above.parent, share / 2
+            node.own = node.own or node.titled or total >= 3
     best = max(kept, key=lambda x: x.points, default=None)
     if best is None or not best.points:
         return ""
-    chosen, node = [best], best
+    top, node = None, best
     while node:
         if node.tag in ("article", "main"):
-            chosen = [node]
+            top = node
         node = node.parent
-    if chosen[0] is best and best.parent and best.tag not in ("article", "main"):
-        chosen += [x for x in kept if x.parent is best.parent and x is not best and (x.titled or x.points >= max(3, best.points / 5))]
-        chosen += [_Node("", None, False, False, blocks=[b for b in best.parent.blocks if 2 * b[2] < len(b[1])])]
-    inside, found = {id(x) for x in chosen}, [b for x in chosen if not x.parent and x is not root for b in x.blocks]
+    marked = top is not None
+    if not marked:
+        best.own = True
+        if best.parent and any(2 * linked < len(text) for _, text, linked in best.parent.blocks):
+            best.parent.own = True
+        for node in reversed(kept):
+            node.parts += node.own
+            if node.parent:
+                node.parent.parts += node.parts
+        top = best
+        while top.parts < root.parts:
+            top = top.parent
+    def belongs(node: _Node) -> bool:
+        if marked or node.parts:
+            return True
+        if node.blocks and node.tag != "figure" and _IMPRINT.match(node.blocks[0][1]):
+            return False
+        # links beside the article are a menu, links within its text are not
+        return node.parent.own or 2 * node.linked <= node.size
+
+    inside, found = {id(top)}, list(top.blocks)
     for node in kept:
-        if id(node) in inside or node.parent and id(node.parent) in inside:
+        if node.parent and id(node.parent) in inside and belongs(node):
             inside.add(id(node))
             found += node.blocks
-    return "\n\n".join(text for _, text, _ in sorted(set(found)))
+    return "\n\n".join(text for _, text, _ in sorted(found))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -203,6 +203,14 @@ def test_main_text_of_open_heads_and_page_wide_forms():
         assert main_text.main_text(page.format(body)) == expected, page
 
 
+def test_main_text_keeps_all_sections_of_an_unmarked_article():
+    parts = ["It began small, with one shop, " * 9 + "and grew.", "Then came others, from near and far, " * 5 + "and stayed.", "It closed.", "By a guest"]
+    rows = "".join(f"<div><div><p>{x}</p></div></div>" for x in parts)
+    menu = "<div><a>Home</a> <a>News</a></div>"
+    page = f"<body>{menu}<div>{rows}</div><div>{menu}</div><div>© 2020 A shop. All rights reserved.</div></body>"
+    assert main_text.main_text(page) == "\n\n".join(parts)
+
+
 def test_pipeline_keeps_columns_and_runs_to_the_end(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
