@@ -3,7 +3,8 @@
 Normalising a text costs the ``tokenizers`` library about a microsecond a character. Where
 a tokenizer drops white space and treats each word by itself, encoding the distinct words
 and putting their ids together gives the same ids for a fraction of the work. Whether it
-does is tried on the tokenizer itself; one that does not encodes whole texts instead.
+does is tried on the tokenizer itself; one that does not encodes whole texts instead. So
+are texts that hold one of the tokenizer's added tokens, such as an end mark written out.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ AT_ONCE = 4096
 
 
 class TextEncoder:
-    """Encodes slices of texts with a tokenizer file; special tokens in a text are plain text."""
+    """Encodes slices of texts with a tokenizer file, to the ids that the tokenizer gives for each whole text."""
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [x.content.encode() for x in added]
         self.mark = self._ids([f" {MARK} "])[0]
         sample = ["Don't", "x1,2.", "ÉTÉ", "(a)", "naïve's", MARK]
         apart = [i for word in sample for i in self._ids([word])[0]]
-        self.by_word = len(self.mark) == 1 and self._ids([" " + " \n\t".join(sample) + "\r\n"])[0] == apart
+        # an added token that is sought in normalised text can't be found in the text as it stands
+        self.by_word = not any(x.normalized for x in added) and len(self.mark) == 1 and self._ids([" " + " \n\t".join(sample) + "\r\n"])[0] == apart
         self.letters = SPACED_FOLDED if self._ids(["ABC don'T"]) == self._ids(["abc don't"]) else SPACED
         self._forget()
 
@@ -65,13 +68,42 @@ class TextEncoder:
         self.keys, self.first = np.insert(self.keys, at, keys), np.insert(self.first, at, first)
         self.size, self.ids = np.insert(self.size, at, size), np.concatenate([self.ids, ids])
 
+    def _holding_added(self, texts: Texts) -> list[int]:
+        """Which texts hold an added token."""
+        data, found = texts.data.tobytes(), set()
+        for token in self.added:
+            at = data.find(token)
+            while at >= 0:
+                text = int(np.searchsorted(texts.offsets, at, "right")) - 1
+                end = int(texts.offsets[text + 1])
+                if at + len(token) <= end:
+                    found.add(text)
+                at = data.find(token, max(at + 1, end - len(token) + 1))
+        return sorted(found)
+
+    def _encode_whole(self, texts: Texts, which: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts, one after another, and how many each has."""
+        each = self._ids([texts.data[texts.offsets[i] : texts.offsets[i + 1]].tobytes().decode() for i in which])
+        return np.concatenate([np.empty(0, np.uint32), *(np.array(x, np.uint32) for x in each)]), np.array([len(x) for x in each], np.int64)
+
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, one text after another, and their bounds by text."""
         if not self.by_word:
-            data = texts.data.tobytes()
-            each = self._ids([data[a:b].decode() for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())])
-            ids = [np.array(x, np.uint32) for x in each] or [np.empty(0, np.uint32)]
-            return np.concatenate(ids), np.concatenate([[0], np.cumsum([len(x) for x in each], dtype=np.int64)])
+            ids, sizes = self._encode_whole(texts, list(range(len(texts))))
+            return ids, np.concatenate([[0], np.cumsum(sizes)])
+        whole = self._holding_added(texts)
+        if not whole:
+            return self._encode_by_word(texts)
+        data = texts.data.copy()
+        for i in whole:
+            data[texts.offsets[i] : texts.offsets[i + 1]] = ord(" ")
+        ids, bounds = self._encode_by_word(Texts(data, texts.offsets, texts.first))
+        more, sizes = self._encode_whole(texts, whole)
+        longer = np.zeros(len(bounds), np.int64)
+        longer[np.array(whole) + 1] = sizes
+        return np.insert(ids, np.repeat(bounds[whole], sizes), more), bounds + np.cumsum(longer)
+
+    def _encode_by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         words = split(texts, self.letters)
         if not len(words.hashes):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from gridpulse.llm import decontamination, jaccard_join, jobs, lattice_dedup, main_text, packing, quality, repeats, substring_dedup, token_files, toxicity, url_rules
 from gridpulse.llm.session import shared_folder, ship_package
+from gridpulse.llm.tokens import TextEncoder
+from gridpulse.llm.words import slices
 
 DOCS = "doc_id long, text string, part string, rest int"  # the last two clash with names used inside
 
@@ -111,7 +114,6 @@ def test_benchmark_search_equals_brute_force(spark, documents, texts):
 
 def test_tokens_survive_packing_and_files(spark, documents, texts):
     tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
     path = f"{shared_folder(spark)}/tokens-test-{os.urandom(4).hex()}"
     token_files.write_token_files(documents, path, jobs.tokenizer_file(), end_id=1)
@@ -131,6 +133,14 @@ def test_tokens_survive_packing_and_files(spark, documents, texts):
         assert sum(p.length for p in own).bit_count() == 1
 
 
+def test_written_out_end_marks_are_encoded_as_the_tokenizer_does():
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_file())
+    texts = ["one <|ENDOFTEXT|> two", "one <|endoftext|> two", "<|endof", "text|>", "", "a<|startoftext|>B <|endoftext|>", "<|endoftext|>", "three"]
+    some = next(slices(pa.array(texts)))
+    ids, bounds = TextEncoder(jobs.tokenizer_file()).encode(some)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_hilbert_neighbours_are_adjacent():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     order = np.argsort(packing.hilbert_key(cells, 3))
