@@ -137,7 +137,7 @@ def fit_rules(values: np.ndarray, labels: np.ndarray, settings: Ensemble = Ensem
         tried = rng.choice(len(STATISTICS), 6, replace=False)
         target = labels[rows] - labels[rows].mean()
         for rule in _grow(values[rows], target, settings.depth, settings.smallest, tried, ()):
-            rules.setdefault(rule.holds(values[:2000]).tobytes(), rule)
+            rules.setdefault(np.packbits(rule.holds(values)).tobytes(), rule)
     found = list(rules.values())
     mean = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     weights, bias = np.zeros(len(found)), float(np.log(mean / (1 - mean)))

@@ -156,6 +156,17 @@ def test_classifiers_on_held_out_documents(spark, data_root):
         assert right > 0.97, label
 
 
+def test_rules_tell_kinds_apart_that_come_late_in_the_sample():
+    kind = np.repeat([0, 1, 2, 3, 4], [2400, 400, 400, 400, 400])
+    values = np.zeros((len(kind), len(quality.STATISTICS)))
+    for k in range(1, 5):
+        values[kind == k, k] = 1
+    labels = np.where(kind == 0, np.arange(len(kind)) % 2, kind % 2).astype(float)
+    rules, bias = quality.fit_rules(values, labels)
+    total = bias + sum(rule.weight * rule.holds(values) for rule in rules)
+    assert ((total > 0) == (labels == 1))[kind > 0].all()
+
+
 def test_scores_of_odd_texts(documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     scored = quality.with_quality(documents, quality.fit(documents, labels))
