@@ -1,17 +1,13 @@
 """Remove word sequences that occur more than once in a corpus.
 
-The repeats are the deep internal nodes of the corpus's word suffix tree: two suffixes
-that share ``window`` words hang below one node of that depth. The tree is built in
-parts that fit in memory, and only as deep as the question needs:
-
-1. Every window has an anchor, the 8 consecutive words in it with the least hash. The
-   suffix is known by a prefix of variable length, from its first word to the end of the
-   anchor. Equal windows have equal anchors at equal places, so a suffix whose anchor
-   occurs once in the corpus is a leaf, and is dropped at once. Anchors are few, about
-   one in 14 words.
-2. The suffixes left over are extended to ``window`` words and split by that prefix into
-   groups. In a group, a node with two leaves or more is a repeat.
-3. Consecutive repeated suffixes of a document form its maximal repeats, which are cut.
+Hashes of all runs of ``window`` words are counted; no suffix tree is built, since a cut
+depends only on which windows occur twice:
+
+1. Every window has an anchor, the 8 consecutive words in it with the least hash. Equal
+   windows have equal anchors, so a window whose anchor occurs once in the corpus is
+   unique, and is dropped at once. Anchors are few, about one in 14 words.
+2. The 64-bit hashes of the windows left over are dealt by hash range and counted.
+3. All words inside windows that occur twice or more are cut.
 
 Work and memory follow the text. A passage in a third of all documents reaches each key
 range once for every text group, not once for every copy.
