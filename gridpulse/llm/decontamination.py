@@ -136,14 +136,29 @@ def _search(some, ids: pa.Array, names: np.ndarray, suffixes: list[Suffixes]) ->
     )
 
 
+def _merged(column: pa.Array) -> pa.Array:
+    """Sorted spans of each text, with those that overlap or touch made one."""
+    sizes = column.value_lengths().to_numpy()
+    spans, text = column.flatten(), np.repeat(np.arange(len(sizes), dtype=np.int64), sizes)
+    start, end = (spans.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+    upto = np.maximum.accumulate(end + (text << 32)) if len(text) else end
+    new = np.ones(len(text), bool)
+    new[1:] = (start[1:] + (text[1:] << 32) > upto[:-1]) | (text[1:] != text[:-1])
+    last = np.roll(new, -1)
+    values = [pa.array(x.astype(np.int32)) for x in (start[new], upto[last] - (text[last] << 32))]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(text[new], minlength=len(sizes)))])
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.StructArray.from_arrays(values, names=["start", "end"]))
+
+
 def find_benchmark(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Where documents repeat ``width`` consecutive words of a benchmark item, verbatim.
 
     Words are runs of ASCII letters, digits and any non-ASCII characters, with A-Z read as
     a-z. An item of fewer words is searched as a whole; one without words is not. Returns
-    one row per ``doc_id``: ``n_words``, ``n_hit`` (words inside any match), ``items`` (ids of
-    the items found, as sorted strings) and ``longest`` (words of the longest match). A null
-    text has no words. Rows that share a ``doc_id`` count as one document. An empty
+    one row per ``doc_id``: ``n_words``, ``n_hit`` (words inside any match), ``spans`` (where
+    these words stand: from word ``start``, counted from 0, up to but without word ``end``),
+    ``items`` (ids of the items found, as sorted strings) and ``longest`` (words of the longest
+    match). A null text has no words. Rows that share a ``doc_id`` count as one document. An empty
     benchmark finds nothing.
     """
     spark = documents.sparkSession
@@ -161,7 +176,8 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame, width: int = 10)
     )
     n_hit = """aggregate(spans, named_struct('n', 0L, 'upto', 0),
         (a, x) -> named_struct('n', a.n + greatest(0, x.end - greatest(x.start, a.upto)), 'upto', greatest(a.upto, x.end)), a -> a.n)"""
-    return together.select("doc_id", "n_words", F.expr(n_hit).alias("n_hit"), "items", "longest")
+    spans = F.arrow_udf(_merged, "array<struct<start:int,end:int>>")("spans").alias("spans")
+    return together.select("doc_id", "n_words", F.expr(n_hit).alias("n_hit"), spans, "items", "longest")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:

@@ -91,7 +91,9 @@ def test_segments_leave_room_for_every_allowed_difference():
                 assert len(keys) > jaccard_join.allowed(np.array([size]), jaccard_join.bands()[0][band])[0]
 
 
-def test_benchmark_search_equals_brute_force(spark, documents, texts):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 100])
+def test_benchmark_search_equals_brute_force(spark, documents, texts, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower())
     passage = " ".join(words(texts[0])[70:100])
     items = [(1, passage.upper()), (2, "one"), (3, None), (4, "!!"), (5, "b, c"), (5, "b, c"), (6, " ".join(words(texts[1])[:10]))]
@@ -108,6 +110,8 @@ def test_benchmark_search_equals_brute_force(spark, documents, texts):
                         hit |= set(range(j, j + size))
                         found.add(str(item))
         assert (got[k].n_words, got[k].n_hit, got[k]["items"]) == (len(w), len(hit), sorted(found)), k
+        edges = [x for span in got[k].spans for x in span]
+        assert edges == sorted(set(edges)) and {j for a, b in got[k].spans for j in range(a, b)} == hit, k
     assert got[0].longest == 30
     assert decontamination.find_benchmark(documents, benchmark.where("item_id = 3")).where("n_hit > 0").count() == 0
 
