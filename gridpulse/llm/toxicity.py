@@ -7,6 +7,7 @@ executor can hold; its size is bounded by the feature space, not by the corpus.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,28 +79,43 @@ def learn(examples: list[tuple[np.ndarray, int]], settings: Ftrl) -> tuple[np.nd
     return out, float(weights(np.array([SPACE]))[0])
 
 
+def examples(sample: DataFrame) -> DataFrame:
+    """``(doc_id, label, features)`` of labelled texts, each with its distinct features in ascending order."""
+    def found(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for some in slices(batch["text"]):
+                values, owner = features(some)
+                order = np.argsort(owner, kind="stable")
+                values, bounds = values[order].astype(np.int32), np.searchsorted(owner[order], np.arange(len(some) + 1))
+                each = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                ends = np.cumsum([0, *map(len, each)]).astype(np.int32)
+                part = batch.slice(some.first, len(some))
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each)))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], lists], names=["doc_id", "label", "features"])
+
+    return sample.select("doc_id", "label", "text").mapInArrow(found, "doc_id long, label int, features array<int>")
+
+
 def fit(documents: DataFrame, labels: DataFrame, settings: Ftrl = Ftrl()) -> Model:
     """Learn ``toxic`` from a bounded sample of labelled documents that are not held out.
 
-    The learner takes one example after another, so the sample is learned in one task; its
-    bound is ``sample_rows``. Without any labelled document every text scores one half.
+    The learner takes one example after another, so the sample is learned in one task. That
+    task gets no texts, only the distinct features of at most ``sample_rows`` of them. Without any labelled document every text scores one half.
     """
     sample = training_sample(documents, labels, "toxic", settings.sample_rows)
 
     def learned(table: pa.Table) -> pa.Table:
-        table, examples = table.sort_by("doc_id"), []
-        marks = table["label"].to_pylist()
-        for some in slices(table["text"]):
-            found, owner = features(some)
-            order = np.argsort(owner, kind="stable")
-            found, bounds = found[order].astype(np.int32), np.searchsorted(owner[order], np.arange(len(some) + 1))
-            examples += [(np.unique(found[a:b]), marks[some.first + i]) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))]
-        order = np.random.default_rng(0).permutation(len(examples))
-        weights, bias = learn([examples[i] for i in order], settings)
+        rows = []
+        for part in table["features"].chunks:
+            values, bounds = part.values.to_numpy(), part.offsets.to_numpy()
+            rows += [values[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        marks, by_id = table["label"].to_pylist(), np.argsort(table["doc_id"].to_numpy(), kind="stable")
+        order = by_id[np.random.default_rng(0).permutation(len(rows))]
+        weights, bias = learn([(rows[i], marks[i]) for i in order], settings)
         used = np.flatnonzero(weights)
         return pa.table({"feature": np.append(used, -1), "weight": np.append(weights[used], bias)})
 
-    table = sample.groupBy(F.lit("all").alias("one")).applyInArrow(learned, "feature long, weight double").toPandas().sort_values("feature")
+    table = examples(sample).groupBy(F.lit("all").alias("one")).applyInArrow(learned, "feature long, weight double").toPandas().sort_values("feature")
     if not len(table):
         return Model(np.empty(0, np.int64), np.empty(0), 0.0)
     return Model(table["feature"].to_numpy()[1:], table["weight"].to_numpy()[1:], float(table["weight"].iloc[0]))

@@ -171,6 +171,14 @@ def test_rules_tell_kinds_apart_that_come_late_in_the_sample():
     assert ((total > 0) == (labels == 1))[kind > 0].all()
 
 
+def test_toxicity_learns_from_distinct_features_without_texts(documents, texts):
+    found = toxicity.examples(documents.withColumn("label", F.lit(1)))
+    assert found.columns == ["doc_id", "label", "features"]
+    got = {r.doc_id: r.features for r in found.collect()}
+    for k, text in enumerate(texts):
+        assert got[k] == np.unique(toxicity.features(next(slices(pa.array([text or ""]))))[0]).tolist(), k
+
+
 def test_scores_of_odd_texts(documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     scored = quality.with_quality(documents, quality.fit(documents, labels))
