@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm import (
-    decontamination, jaccard_join, lattice_dedup, main_text, packing, quality, substring_dedup, token_files, toxicity,
+    decontamination, jaccard_join, lattice_dedup, main_text, mixing, packing, quality, substring_dedup, token_files, toxicity,
     url_rules,
 )
 from gridpulse.llm.labels import held_out
@@ -94,3 +94,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
     pages = main_text.extract_main_text(_table(spark, source_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mixed_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each document is taken where sources are mixed to target weights."""
+    return mixing.mix_sources(spark.read.parquet(f"{source_dir}/documents.parquet")).drop("source")
