@@ -58,15 +58,17 @@ def dedupe_by_precision(stage: DataFrame, extra_keys: tuple[str, ...] = ()) -> D
 def sequence_split_rows(stage: DataFrame) -> DataFrame:
     """Legacy layout: keep every row and number it within its split key.
 
-    Identical rows are interchangeable, so they are first collapsed into one
+    A missing feeder and an empty one count as the same, since both are stored as ''; else two
+    rows could get the same key. Identical rows are interchangeable, so they are first collapsed into one
     row with a count (map-side combined); the window then orders only distinct
     rows and each is expanded back into its run of sequence numbers.
     """
     distinct = stage.groupBy(*STAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    rest = [c for c in STAGE_COLUMNS if c not in LEGACY_SPLIT_KEY and c not in LEGACY_SPLIT_ORDER]
+    key = [F.coalesce("feeder", F.lit("")) if c == "feeder" else F.col(c) for c in LEGACY_SPLIT_KEY]
+    rest = [c for c in STAGE_COLUMNS if c == "feeder" or c not in LEGACY_SPLIT_KEY and c not in LEGACY_SPLIT_ORDER]
     order: list[Column] = [F.col(c).asc_nulls_last() for c in LEGACY_SPLIT_ORDER + rest]
     w = (
-        Window.partitionBy(*LEGACY_SPLIT_KEY)
+        Window.partitionBy(*key)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -82,3 +82,28 @@ def test_periods_match_with_nulls(spark):
     for periods, kept in (([], set()), ([1], {1}), ([None], {None}), ([2, None], {2, None})):
         assert {r.period for r in rows.where(merge.in_periods(periods)).collect()} == kept
         assert rows.where(~merge.in_periods(periods)).count() == 3 - len(kept)
+
+
+def legacy_rows(spark, rows):
+    """Legacy-layout rows made up for the test."""
+    base = {
+        "numcpfcnpj": 1, "ideconjuntounidadeconsumidora": 10, "numordeminterrupcao": "A", "numunidadeconsumidora": 5, "numconsumidorconjunto": 100,
+        "datiniciointerrupcao": dt(2025, 1, 5, 7), "datfiminterrupcao": dt(2025, 1, 5, 8), "dscalimentadorsubestacao": "F",
+    }
+    kinds = {int: "long", str: "string", dt: "timestamp_ntz"}
+    text = ["sigagente", "nomagenteregulado", "dscconjuntounidadeconsumidora", "dsctipointerrupcao", "dscfatogeradorinterrupcao"]
+    ddl = [f"{c} {kinds[type(v)]}" for c, v in base.items()] + [f"{c} string" for c in text]
+    return spark.createDataFrame([(*(base | r).values(), *[None] * len(text)) for r in rows], ", ".join(ddl))
+
+
+def test_repeated_loads_change_no_row(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/store")
+    rows = [{"dscalimentadorsubestacao": None}, {"dscalimentadorsubestacao": ""}, {"dscalimentadorsubestacao": ""}, {}]
+    legacy_rows(spark, rows).write.parquet(f"{scratch}/old.parquet")
+    found = []
+    for _ in range(3):
+        record = ingest_file(spark, wh, f"{scratch}/old.parquet", detect=False)
+        assert record["inserted"] + record["updated"] + record["unchanged"] == record["kept"] == 4
+        found.append(sorted(tuple(r) for r in wh.facts().select("feeder", "seq", "affected").collect()))
+    assert found[0] == [("", 1, 5), ("", 2, 5), ("", 3, 5), ("F", 1, 5)] and found[1:] == found[:1] * 2
+    assert record["unchanged"] == 4
