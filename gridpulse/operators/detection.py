@@ -1,24 +1,22 @@
 """Anomaly detection: each unit against its own deseasonalised history.
 
-For every evaluated month ``t`` the pooled seasonal index rescales all earlier
-history, so the baseline is not a rolling window: history rows are joined to
-the (few) target months and grouped by ``(t, unit)``. ``t`` is a grouping key,
-so one plan evaluates any number of months.
-
-Tables that are broadcast here are bounded by the calendar: the distinct
-reporting months and the target months (at most a few hundred rows), and the
-seasonal index (at most twelve rows per target).
+For every evaluated month the pooled seasonal index rescales all earlier history, so a
+baseline is not a rolling window. A unit's months are gathered once, in an array with at most
+one entry per month on record, from which every target month takes what it needs. One plan
+so evaluates any number of months, and moves each unit-month once.
+
+Tables that are broadcast here are bounded by the calendar: the target months with their
+seasonal factors, and the value ranges that hold their medians.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import join_null_safe, period_month, period_year, round_half_up
-from gridpulse.functions.quantiles import exact_quantiles
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, Settings
 
 def known_periods(um: DataFrame) -> DataFrame:
@@ -32,7 +30,13 @@ def known_periods(um: DataFrame) -> DataFrame:
     return kp.select(F.col("period").cast("int"), (F.row_number().over(w) - 1).cast("int").alias("known_before"))
 
 
-def target_periods(um: DataFrame, year: int | None = 2026, settings: Settings = DEFAULT) -> DataFrame:
+def latest_year(um: DataFrame) -> int | None:
+    """The year of the latest reporting month."""
+    last = um.agg(F.max("period")).first()[0]
+    return None if last is None else last // 12
+
+
+def target_periods(um: DataFrame, year: int | None, settings: Settings = DEFAULT) -> DataFrame:
     """Months to evaluate.
 
     With a year: its known months having at least ``min_earlier_periods``
@@ -54,10 +58,6 @@ def targets_of_years(um: DataFrame, years: list[int], settings: Settings = DEFAU
     return kp.filter(period_year("period").isin(list(years)) & (F.col("known_before") >= settings.min_earlier_periods)).select("period")
 
 
-def _t(targets: DataFrame) -> DataFrame:
-    return F.broadcast(targets.select(F.col("period").cast("int").alias("t")).distinct())
-
-
 def submission_failures(um: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Utility-months, from the utility's first month on, with far fewer units than usual.
 
@@ -77,204 +77,188 @@ def submission_failures(um: DataFrame, settings: Settings = DEFAULT) -> DataFram
     )
 
 
-def history(um: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every unit-month paired with each target month after it (``period < t``)."""
-    t = _t(targets)
-    return um.join(t, um["period"] < t["t"], "inner")
+def _usable() -> Column:
+    """Whether a unit-month may serve as history: covered, and with an indicator."""
+    return F.coalesce(F.col("period_covered") & F.col("utility_covered") & F.col("dec_approx").isNotNull(), F.lit(False))
 
 
-def _usable_history(hist: DataFrame) -> DataFrame:
-    return hist.filter(F.col("period_covered") & F.col("utility_covered") & F.col("dec_approx").isNotNull())
+VALUE_STEP = 0.01  # relative width of the value ranges in which indicators are counted
 
 
-def seasonal_index(um: DataFrame, targets: DataFrame, hist: DataFrame | None = None,
-                   settings: Settings = DEFAULT) -> DataFrame:
-    """Per target month and calendar month: pooled median DEC over the overall median.
+def value_counts(um: DataFrame) -> DataFrame:
+    """Per reporting month: how many usable indicators lie in each range of values.
 
-    History is strictly before ``t``, covered and with an indicator. The factor
-    is NULL when the overall median is 0. A pooled group holds up to every
-    row of ``unit_months``, so medians are found by narrowing passes
-    (``exact_quantiles``) that never gather a group.
+    Counts of several months can be added up, so no later step has to read their rows again
+    to find the range that holds a median.
     """
-    h = _usable_history(hist if hist is not None else history(um, targets)).withColumn("month", period_month("period"))
-    overall = exact_quantiles(h, ["t"], "dec_approx", {"_overall": 0.5}).drop("n")
-    monthly = exact_quantiles(h, ["t", "month"], "dec_approx", {"_m": 0.5}).drop("n")
-    out = monthly.join(overall, on="t", how="inner")
-    return out.select(
-        F.col("t").alias("period"), F.col("month").cast("int"),
-        F.when(F.col("_overall") != 0, F.col("_m") / F.col("_overall")).alias("factor"),
-    )
+    return um.where(_usable()).groupBy("period", _value_range("dec_approx").alias("range")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def unit_baselines(um: DataFrame, targets: DataFrame, index: DataFrame | None = None,
-                   hist: DataFrame | None = None) -> DataFrame:
-    """Per target month and unit: count and quartiles of past deseasonalised DEC.
+def _value_range(value: str) -> Column:
+    """The number of a value's range; greater values have greater numbers."""
+    size = F.floor(F.log(F.abs(value)) / math.log1p(VALUE_STEP)).cast("int") + 2**20
+    return F.when(F.col(value) > 0, size).when(F.col(value) < 0, -size).otherwise(0)
 
-    Points whose month has no usable factor (NULL or 0) are left out. Each
-    group holds at most one row per earlier month of one unit.
+
+def seasonal_index(um: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per target month and calendar month: pooled median DEC over the overall median.
+
+    History is strictly before the target, covered and with an indicator. The factor is NULL
+    when the overall median is 0. Counts by value range tell where each median lies; only
+    the rows of those ranges are then compared with each other. Medians are exact and equal
+    ``percentile``, but no task ever holds the history of all units.
     """
-    h = hist if hist is not None else history(um, targets)
-    idx = index if index is not None else seasonal_index(um, targets, h)
-    idx = F.broadcast(idx.select(F.col("period").alias("t"), "month", "factor"))
-    pts = (
-        _usable_history(h)
-        .filter(~F.col("denominator_outlier"))
-        .withColumn("month", period_month("period"))
-        .join(idx, on=["t", "month"], how="inner")
-        .filter(F.col("factor").isNotNull() & (F.col("factor") != 0))
-        .withColumn("_norm", F.col("dec_approx") / F.col("factor"))
-    )
-    q = pts.groupBy("t", "unit_id").agg(
-        F.count(F.lit(1)).cast("int").alias("points"),
-        F.percentile(F.col("_norm"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    )
-    return q.select(
-        F.col("t").alias("period"), "unit_id", "points",
-        F.col("_q")[1].alias("median"), F.col("_q")[0].alias("q1"), F.col("_q")[2].alias("q3"),
-        (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"),
+    t = F.broadcast(targets.select(F.col("period").cast("int").alias("t")).distinct())
+    scope = F.explode(F.array(F.lit(0), period_month("period"))).alias("month")  # 0 stands for all months
+    counts = value_counts(um).join(t, F.col("period") < F.col("t")).select("t", scope, "range", "rows")
+    counts = counts.groupBy("t", "month", "range").agg(F.sum("rows").alias("rows"))
+    group = Window.partitionBy("t", "month")
+    lower = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumns({"n": F.sum("rows").over(group), "before": F.coalesce(F.sum("rows").over(lower), F.lit(0))})
+    # the median lies between the rows of these two ranks, which may be one
+    first, second = F.expr("(n - 1) div 2"), F.expr("n div 2")
+    held = counts.where((F.col("before") <= second) & (first < F.col("before") + F.col("rows"))).drop("rows")
+
+    values = um.where(_usable()).select("period", _value_range("dec_approx").alias("range"), F.col("dec_approx").alias("value"))
+    near = (F.col("period") < F.col("t")) & ((F.col("month") == 0) | (F.col("month") == period_month("period")))
+    values = values.join(F.broadcast(held), "range").where(near)  # two ranges at most for each of 13 medians of a target
+    values = values.groupBy("t", "month", "n", "before", "value").agg(F.count(F.lit(1)).alias("rows"))
+    last = F.col("before") + F.sum("rows").over(Window.partitionBy("t", "month", "before").orderBy("value"))
+    medians = values.withColumn("last", last).groupBy("t", "month").agg(
+        F.min(F.when(F.col("last") > first, F.col("value"))).alias("low"), F.min(F.when(F.col("last") > second, F.col("value"))).alias("high")
     )
+    medians = medians.withColumn("median", F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(F.col("low") * 0.5 + F.col("high") * 0.5))
+    overall = F.max(F.when(F.col("month") == 0, F.col("median"))).over(Window.partitionBy("t"))
+    factor = F.when(F.col("overall") != 0, F.col("median") / F.col("overall"))
+    return medians.withColumn("overall", overall).where("month > 0").select(F.col("t").alias("period"), "month", factor.alias("factor"))
 
 
-def _failure_prefix(um: DataFrame, failures: DataFrame) -> DataFrame:
-    """Per utility and known month from its first: failed months strictly before it."""
-    first = um.groupBy("utility_id").agg(F.min("period").alias("_first"))
-    kp = F.broadcast(known_periods(um).select("period"))
-    grid = first.join(kp, kp["period"] >= first["_first"], "inner").drop("_first")
-    flagged = grid.join(failures.select("utility_id", "period", F.lit(1).alias("_f")), on=["utility_id", "period"], how="left")
-    w = Window.partitionBy("utility_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    return flagged.select(
-        "utility_id", "period", F.coalesce(F.sum(F.coalesce("_f", F.lit(0))).over(w), F.lit(0)).alias("fails_before")
-    )
+OBSERVED = ["utility_id", "dec_approx", "affected", "active", "events", "period_covered", "utility_covered", "denominator_outlier", "top5_share"]
 
 
-def history_gaps(um: DataFrame, targets: DataFrame, failures: DataFrame | None = None,
-                 hist: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Per target month and unit: months missing from the unit's history.
+def _histories(um: DataFrame, targets: DataFrame, index: DataFrame | None = None, owners: DataFrame | None = None,
+               failures: DataFrame | None = None) -> DataFrame:
+    """One row per target month ``t`` and unit that reported at ``t`` or before.
 
-    The window is every known month from the unit's first up to ``t-1``.
-    ``submission_gaps`` are window months where the unit's utility failed;
-    ``unit_gaps`` are window months where it did not and the unit has no row.
-    Computed from prefix counts, so no unit x month grid is built:
-    ``unit_gaps = |window| - |failed| - |rows| + |rows in failed months|``.
+    A unit's months are brought together once, as one array of at most a row per month on
+    record, and every target looks at the part of it that lies before. ``past`` holds that part
+    and ``now`` the unit's row at ``t``. ``factors`` are the seasonal factors at ``t`` by calendar
+    month, ``known`` all months on record, and ``failed`` the months in which the unit's utility
+    (of ``owners``, else of its rows) failed to submit. A missing unit id counts as one unit.
     """
-    fails = failures if failures is not None else submission_failures(um, settings)
-    h = hist if hist is not None else history(um, targets)
-    flagged = h.join(
-        fails.select("utility_id", "period", F.lit(1).alias("_failed")), on=["utility_id", "period"], how="left"
-    )
-    per = flagged.groupBy("t", "unit_id").agg(
-        F.first("utility_id", ignorenulls=True).alias("utility_id"),
-        F.min("period").alias("_first"),
-        F.count(F.lit(1)).alias("_rows"),
-        F.count(F.col("_failed")).alias("_rows_failed"),
-    )
-    kp = F.broadcast(known_periods(um))
-    kp_t = kp.select(F.col("period").alias("t"), F.col("known_before").alias("_kb_t"))
-    kp_f = kp.select(F.col("period").alias("_first"), F.col("known_before").alias("_kb_first"))
-    fp = _failure_prefix(um, fails)
-    fp_t = fp.select("utility_id", F.col("period").alias("t"), F.col("fails_before").alias("_fb_t"))
-    fp_f = fp.select("utility_id", F.col("period").alias("_first"), F.col("fails_before").alias("_fb_first"))
-    j = (
-        per.join(kp_t, on="t", how="left")
-        .join(kp_f, on="_first", how="left")
-        .join(fp_t, on=["utility_id", "t"], how="left")
-        .join(fp_f, on=["utility_id", "_first"], how="left")
-    )
-    window = F.col("_kb_t") - F.col("_kb_first")
-    failed = F.coalesce(F.col("_fb_t"), F.lit(0)) - F.coalesce(F.col("_fb_first"), F.lit(0))
-    return j.select(
-        F.col("t").alias("period"), "unit_id",
-        failed.cast("int").alias("submission_gaps"),
-        (window - failed - F.col("_rows") + F.col("_rows_failed")).cast("int").alias("unit_gaps"),
+    month = F.struct(F.col("period").cast("int").alias("period"), _usable().alias("usable"), *OBSERVED)
+    units = um.where("period is not null").groupBy("unit_id").agg(
+        F.array_sort(F.collect_list(month)).alias("months"), F.first("utility_id", ignorenulls=True).alias("owner")
     )
+    if owners is not None:
+        units = units.drop("owner").join(owners.select("unit_id", F.col("utility_id").alias("owner")), "unit_id", "left")
+    if failures is not None:
+        failed = failures.groupBy(F.col("utility_id").alias("owner")).agg(F.collect_set("period").alias("failed"))
+        units = units.join(failed, "owner", "left").withColumn("failed", F.coalesce("failed", F.array().cast("array<int>")))
+    calendar = targets.select(F.col("period").cast("int").alias("t")).distinct()
+    if index is not None:
+        factors = index.where(F.col("factor") != 0).groupBy(F.col("period").alias("t")).agg(F.map_from_entries(F.collect_list(F.struct("month", "factor"))).alias("factors"))
+        calendar = calendar.join(factors, "t", "left")
+    if failures is not None:
+        calendar = calendar.crossJoin(um.agg(F.collect_set(F.col("period").cast("int")).alias("known")))  # one row
+    both = units.join(F.broadcast(calendar), F.col("months")[0]["period"] <= F.col("t"))
+    return both.withColumns({
+        "past": F.filter("months", lambda m: m["period"] < F.col("t")),
+        "now": F.get(F.filter("months", lambda m: m["period"] == F.col("t")), F.lit(0)),
+    }).drop("months")
+
+
+def _quantile(values: str, p: float) -> Column:
+    """The interpolated quantile of a sorted array, as ``percentile`` gives it."""
+    at = (F.size(values) - 1) * F.lit(p)
+    low, high = F.get(values, F.floor(at).cast("int")), F.get(values, F.ceil(at).cast("int"))
+    return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+
+
+def _with_baseline(histories: DataFrame) -> DataFrame:
+    """Add count and quartiles of a unit's past deseasonalised DEC; all NULL without such a month."""
+    factor = lambda m: F.col("factors")[period_month(m["period"])]
+    counts = lambda m: m["usable"] & ~m["denominator_outlier"] & factor(m).isNotNull()
+    norms = F.array_sort(F.transform(F.filter("past", counts), lambda m: m["dec_approx"] / factor(m)))
+    points = F.size("norms")
+    return histories.withColumn("norms", F.when(F.size("past") > 0, norms)).withColumns({
+        "points": F.when(points > 0, points), "q1": _quantile("norms", 0.25), "median": _quantile("norms", 0.5), "q3": _quantile("norms", 0.75),
+    }).withColumn("iqr", F.col("q3") - F.col("q1")).drop("norms")
+
+
+def unit_baselines(um: DataFrame, targets: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """Per target month and unit: count and quartiles of past deseasonalised DEC.
 
+    Months that are denominator outliers or have no usable factor (NULL or 0) are left out.
+    """
+    found = _with_baseline(_histories(um, targets, seasonal_index(um, targets) if index is None else index))
+    return found.where("points is not null").select(F.col("t").alias("period"), "unit_id", "points", "median", "q1", "q3", "iqr")
 
-def absent_units(um: DataFrame, units: DataFrame, targets: DataFrame, failures: DataFrame | None = None,
-                 hist: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
-    """Units regular over the past year but missing at ``t``, with the likely reason."""
-    fails = failures if failures is not None else submission_failures(um, settings)
-    h = hist if hist is not None else history(um, targets)
-    recent = h.filter(F.col("period") >= F.col("t") - settings.expected_window)
-    expected = (
-        recent.groupBy("t", "unit_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.max("period").alias("last_seen"))
-        .filter(F.col("_n") >= settings.expected_min_present)
-    )
-    present = um.select(F.col("unit_id").alias("_unit"), F.col("period").alias("_t"))
-    # a missing unit id counts as one unit, which may be present
-    here = (F.col("t") == F.col("_t")) & F.col("unit_id").eqNullSafe(F.col("_unit"))
-    missing = expected.join(present, here, "left_anti")
-    owned = missing.join(units.select("unit_id", "utility_id"), on="unit_id", how="left")
-    failed_at_t = fails.select("utility_id", F.col("period").alias("t"), F.lit(True).alias("_failed"))
-    j = owned.join(failed_at_t, on=["utility_id", "t"], how="left")
+
+def _with_gaps(histories: DataFrame) -> DataFrame:
+    """Add how many months are missing from a unit's history; NULL for a unit without any.
+
+    The window is every known month from the unit's first up to the one before the target.
+    ``submission_gaps`` are those where the unit's utility failed; ``unit_gaps`` are those where
+    it did not and the unit has no row.
+    """
+    window = F.filter("known", lambda p: (p >= F.col("past")[0]["period"]) & (p < F.col("t")))
+    own = F.array_except(F.array_except("window", "failed"), F.transform("past", lambda m: m["period"]))
+    return histories.withColumn("window", F.when(F.size("past") > 0, window)).withColumns({
+        "submission_gaps": F.when(F.col("window").isNotNull(), F.size(F.array_intersect("window", "failed"))),
+        "unit_gaps": F.when(F.col("window").isNotNull(), F.size(own)),
+    }).drop("window")
+
+
+def history_gaps(um: DataFrame, targets: DataFrame, failures: DataFrame | None = None, settings: Settings = DEFAULT) -> DataFrame:
+    """Per target month and unit: months missing from the unit's history, of its utility's making or its own."""
+    found = _with_gaps(_histories(um, targets, failures=submission_failures(um, settings) if failures is None else failures))
+    return found.where("submission_gaps is not null").select(F.col("t").alias("period"), "unit_id", "submission_gaps", "unit_gaps")
+
+
+def _with_absence(histories: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``absence_reason`` and ``last_seen`` to units that reported regularly but are missing; NULL for others."""
+    recent = F.filter("past", lambda m: m["period"] >= F.col("t") - settings.expected_window)
+    absent = F.col("now").isNull() & (F.size(recent) >= settings.expected_min_present)
+    last = F.element_at("past", -1)["period"]
     reason = (
-        F.when(F.col("_failed").isNotNull(), F.lit("utility_absent"))
-        .when(F.col("t") - F.col("last_seen") >= settings.retired_after, F.lit("unit_retired"))
-        .otherwise(F.lit("unit_quiet"))
-    )
-    return j.select(
-        F.col("t").alias("period"), "unit_id", "utility_id",
-        F.col("last_seen").cast("int"), reason.alias("reason"),
+        F.when(F.array_contains("failed", F.col("t")), "utility_absent")
+        .when(F.col("t") - last >= settings.retired_after, "unit_retired")
+        .otherwise("unit_quiet")
     )
+    return histories.withColumns({"absence_reason": F.when(absent, reason), "last_seen": F.when(absent, last)})
 
 
-@dataclass
-class DetectionResult:
-    detections: DataFrame
-    seasonal_index: DataFrame
+def absent_units(um: DataFrame, units: DataFrame, targets: DataFrame, failures: DataFrame | None = None,
+                 settings: Settings = DEFAULT) -> DataFrame:
+    """Units regular over the past year but missing at ``t``, with the likely reason."""
+    fails = submission_failures(um, settings) if failures is None else failures
+    found = _with_absence(_histories(um, targets, owners=units, failures=fails), settings).where("absence_reason is not null")
+    return found.select(F.col("t").alias("period"), "unit_id", F.col("owner").alias("utility_id"), "last_seen", F.col("absence_reason").alias("reason"))
 
 
-def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame,
-           settings: Settings = DEFAULT, index: DataFrame | None = None,
-           materialize=None) -> DetectionResult:
+def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame, settings: Settings = DEFAULT,
+           index: DataFrame | None = None) -> DataFrame:
     """Classify every present or expected unit in each target month.
 
-    Present units come from ``unit_months`` at ``t``; expected-but-missing
-    units are added as ``absent`` rows with NULL observations. Baselines,
-    gaps, level shifts and fleet saturation are attached to both.
-
-    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the
-    inputs every branch shares: the history pairs and the failure months.
-    Without it each branch recomputes them inside one large plan.
+    Units that reported at the target month have its observations; expected but missing ones
+    are ``absent``, with NULL observations. Both carry baselines, gaps, level shifts and the
+    saturation of their utility's fleet.
     """
-    keep = materialize or (lambda df: df)
-    t = _t(targets)
-    hist = keep(history(um, targets))
-    idx = index if index is not None else seasonal_index(um, targets, hist, settings)
-    base = unit_baselines(um, targets, idx, hist).withColumnRenamed("period", "t")
-    fails = keep(submission_failures(um, settings))
-    gaps = history_gaps(um, targets, fails, hist, settings).withColumnRenamed("period", "t")
-    absent = absent_units(um, units, targets, fails, hist, settings).withColumnRenamed("period", "t")
-    first_shift = shifts.groupBy("unit_id").agg(F.min("period").alias("_first_shift"))
-
-    obs = um.join(t, um["period"] == t["t"], "inner").drop("period")
-    idx_t = F.broadcast(idx.select(F.col("period").alias("t"), F.col("month").alias("_tm"), F.col("factor").alias("_factor")))
-    obs = obs.withColumn("_tm", period_month("t")).join(idx_t, on=["t", "_tm"], how="left")
-    obs = obs.select(
-        "t", "unit_id", "utility_id",
-        F.lit(None).cast("string").alias("absence_reason"), F.lit(None).cast("int").alias("last_seen"),
-        "dec_approx",
-        F.when(F.col("_factor") != 0, F.col("dec_approx") / F.col("_factor")).alias("dec_norm"),
-        "affected", "active", "events", "period_covered", "utility_covered", "denominator_outlier",
-        "top5_share", F.lit(False).alias("_absent"),
-    )
-    abs_rows = absent.select(
-        "t", "unit_id", "utility_id", F.col("reason").alias("absence_reason"), "last_seen",
-        F.lit(None).cast("double").alias("dec_approx"), F.lit(None).cast("double").alias("dec_norm"),
-        F.lit(None).cast("long").alias("affected"), F.lit(None).cast("int").alias("active"),
-        F.lit(None).cast("int").alias("events"), F.lit(None).cast("boolean").alias("period_covered"),
-        F.lit(None).cast("boolean").alias("utility_covered"), F.lit(None).cast("boolean").alias("denominator_outlier"),
-        F.lit(None).cast("double").alias("top5_share"), F.lit(True).alias("_absent"),
-    )
-    rows = (
-        obs.unionByName(abs_rows)
-        .join(base, on=["t", "unit_id"], how="left")
-        .join(gaps, on=["t", "unit_id"], how="left")
-        .join(first_shift, on="unit_id", how="left")
-    )
     s = settings
+    index = seasonal_index(um, targets) if index is None else index
+    rows = _histories(um, targets, index, units, submission_failures(um, settings))
+    rows = _with_absence(rows, settings).where("now is not null or absence_reason is not null")
+    rows = _with_gaps(_with_baseline(rows))
+    first_shift = shifts.groupBy("unit_id").agg(F.min("period").alias("first_shift"))
+    factor = F.col("factors")[period_month("t")]
+    rows = rows.join(first_shift, "unit_id", "left").select(
+        "t", "unit_id", F.when(F.col("now").isNull(), F.col("owner")).otherwise(F.col("now.utility_id")).alias("utility_id"),
+        "absence_reason", "last_seen", *[f"now.{c}" for c in OBSERVED[1:]], (F.col("now.dec_approx") / factor).alias("dec_norm"),
+        "points", "median", "q1", "q3", "iqr", "submission_gaps", "unit_gaps", "first_shift",
+    )
     status = (
-        F.when(F.col("_absent"), F.lit("absent"))
+        F.when(F.col("absence_reason").isNotNull(), F.lit("absent"))
         .when(F.col("unit_id") == 0, F.lit("invalid_unit"))
         .when(~F.col("period_covered") | ~F.col("utility_covered"), F.lit("low_coverage"))
         .when(F.col("denominator_outlier"), F.lit("outlier"))
@@ -298,7 +282,7 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
         F.count_if(is_alert).alias("_alerts"),
     )
     rows = rows.join(fleet, on=["t", "utility_id"], how="left")
-    out = rows.select(
+    return rows.select(
         F.col("t").cast("int").alias("period"), "unit_id", "utility_id", "status", "severity",
         "absence_reason", "last_seen", "dec_approx", "dec_norm", "affected", "active", "events",
         F.col("points").alias("baseline_points"), F.col("median").alias("baseline_median"),
@@ -307,11 +291,10 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
         F.when(iqr > 0, (norm - med) / iqr).alias("deviation_iqr"),
         "submission_gaps", "unit_gaps",
         F.when(F.col("_evaluated") > 0, F.col("_alerts") / F.col("_evaluated")).alias("fleet_saturation"),
-        F.coalesce(F.col("_first_shift") <= F.col("t"), F.lit(False)).alias("reconfigured"),
+        F.coalesce(F.col("first_shift") <= F.col("t"), F.lit(False)).alias("reconfigured"),
         (F.coalesce(F.col("submission_gaps"), F.lit(0)) >= 1).alias("gappy_baseline"),
         (F.col("top5_share") >= F.lit(s.concentration_threshold)).alias("concentrated"),
     )
-    return DetectionResult(out, idx)
 
 
 def fleet_saturation(det: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

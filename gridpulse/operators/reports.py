@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import period_label, period_month, round_half_up
+from gridpulse.functions.columns import join_null_safe, period_label, period_month, round_half_up
+from gridpulse.functions.positions import with_positions
 from gridpulse.operators.detection import fleet_saturation
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, SEVERITIES, STATUSES, Settings
 
@@ -40,6 +41,18 @@ def detected_periods(det: DataFrame) -> DataFrame:
     )
 
 
+def report_period(det: DataFrame) -> int:
+    """The month that reports show by default: the latest one in which units could be evaluated.
+
+    A month that has just begun is detected too, but all its rows lack coverage. If no month has
+    evaluated units, it is the latest detected one.
+    """
+    r = det.agg(F.max(F.when(F.col("status") == "evaluated", F.col("period"))).alias("evaluated"), F.max("period").alias("last")).first()
+    if r["last"] is None:
+        raise NoDetectionsError("no month has been detected yet")
+    return r["last"] if r["evaluated"] is None else r["evaluated"]
+
+
 def at_period(det: DataFrame, t: int, require: bool = True) -> DataFrame:
     rows = det.filter(F.col("period") == int(t))
     if require and not rows.take(1):
@@ -66,16 +79,16 @@ def absence_note(reason, last_seen):
     )
 
 
-def queue_rows(det_t: DataFrame, severities=None, statuses=None, utility=None, unit=None,
+def queue_rows(det: DataFrame, severities=None, statuses=None, utility=None, unit=None,
                settings: Settings = DEFAULT) -> DataFrame:
-    """Queue rows of one month with display annotations and extra keys.
+    """Queue rows of one month or several, with display annotations and extra keys.
 
-    The fleet size is counted over the month's rows before any filter.
-    Positions order by affected descending (NULLs last), then unit id; the
-    month's queue has one row per unit.
+    A month's fleet size is counted over its rows before any filter. Positions count
+    within the month by affected descending (NULLs last), then unit id; ``total`` is the
+    month's number of rows that pass the filters.
     """
-    fleet = det_t.groupBy("utility_id").agg(F.count_if(F.col("status") == "evaluated").alias("fleet_evaluated"))
-    rows = det_t.join(fleet, on="utility_id", how="left")
+    fleet = det.groupBy("period", "utility_id").agg(F.count_if(F.col("status") == "evaluated").alias("fleet_evaluated"))
+    rows = det.join(fleet, on=["period", "utility_id"], how="left")
     if severities:
         rows = rows.filter(F.col("severity").isin(*severities))
     if statuses:
@@ -84,14 +97,14 @@ def queue_rows(det_t: DataFrame, severities=None, statuses=None, utility=None, u
         rows = rows.filter(F.col("utility_id") == utility)
     if unit is not None:
         rows = rows.filter(F.col("unit_id") == unit)
-    w = Window.orderBy(F.col("affected").desc_nulls_last(), F.col("unit_id").asc_nulls_last())
+    rows = with_positions(rows, [F.col("affected").desc_nulls_last(), F.col("unit_id").asc_nulls_last()], ["period"], total="total")
     regional = F.coalesce(
         (round_half_up("fleet_saturation", 4) >= settings.regional_saturation)
         & (F.col("fleet_evaluated") >= settings.regional_min_fleet),
         F.lit(False),
     )
     return rows.select(
-        F.row_number().over(w).cast("int").alias("position"), "unit_id", "utility_id",
+        F.col("position").cast("int"), "total", "unit_id", "utility_id",
         _tax_id(F.col("utility_id")).alias("utility_tax_id"), "status", "severity", "affected",
         "dec_norm", "alert_limit", "deviation_iqr", "fleet_evaluated", "fleet_saturation",
         regional.alias("regional_event"), "absence_reason", "last_seen",
@@ -113,13 +126,17 @@ def page(rows: DataFrame, page_no: int | None, size: int | None, settings: Setti
 def investigation_queue(det_t: DataFrame, severities=None, statuses=None, utility=None, unit=None,
                         page_no: int | None = None, size: int | None = None,
                         settings: Settings = DEFAULT) -> DataFrame:
-    """The display queue of one month (optionally filtered and paged)."""
+    """The display queue of one month, optionally filtered and paged.
+
+    A page also tells the ``total`` of rows that pass the filters.
+    """
     rows = page(queue_rows(det_t, severities, statuses, utility, unit, settings), page_no, size, settings)
+    total = [] if page_no is None else ["total"]
     return rows.select(
         "position", "unit_id", "utility_tax_id", "status", "severity", "affected",
         round_half_up("dec_norm", 2).alias("dec_norm"), round_half_up("alert_limit", 2).alias("alert_limit"),
         round_half_up("deviation_iqr", 1).alias("deviation_iqr"), "fleet_evaluated", "regional_event",
-        "absence_note",
+        "absence_note", *total,
     )
 
 
@@ -277,30 +294,34 @@ def repeat_alerts(det: DataFrame, t: int, months: int = 3, k: int = 5) -> DataFr
 
 # ----------------------------------------------------------------- ranking
 
-def utility_indicators(um: DataFrame, det_t: DataFrame, t: int, settings: Settings = DEFAULT) -> DataFrame:
-    """Per utility at ``t``: units with an indicator, customers, median DEC/FEC, alerts, saturation."""
-    rows = um.filter((F.col("period") == t) & F.col("dec_approx").isNotNull())
-    g = rows.groupBy("utility_id").agg(
+def utility_indicators(um: DataFrame, det: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per month and utility: units with an indicator, customers, median DEC/FEC, alerts, saturation.
+
+    ``um`` holds the unit-months to report on.
+    """
+    g = um.filter(F.col("dec_approx").isNotNull()).groupBy("period", "utility_id").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum(F.col("active").cast("long")).alias("active"),
         F.percentile(F.col("dec_approx"), F.lit(0.5)).alias("median_dec"),
         F.percentile(F.col("fec_approx"), F.lit(0.5)).alias("median_fec"),
     )
-    fleet = fleet_saturation(det_t, settings).select("utility_id", F.col("alerts").alias("_alerts"), "saturation")
-    j = g.join(fleet, on="utility_id", how="left")
-    return j.select("utility_id", "units", "active", "median_dec", "median_fec",
+    fleet = fleet_saturation(det, settings).select("period", "utility_id", F.col("alerts").alias("_alerts"), "saturation")
+    j = g.join(fleet, on=["period", "utility_id"], how="left")
+    return j.select("period", "utility_id", "units", "active", "median_dec", "median_fec",
                     F.coalesce(F.col("_alerts"), F.lit(0)).cast("long").alias("alerts"), "saturation")
 
 
-def paired_yoy_change(um: DataFrame, t: int) -> DataFrame:
-    """Year-on-year change of median DEC over units with an indicator in both months."""
-    now = um.filter((F.col("period") == t) & F.col("dec_approx").isNotNull()).select(
-        "unit_id", "utility_id", F.col("dec_approx").alias("_now"))
-    old = um.filter((F.col("period") == t - 12) & F.col("dec_approx").isNotNull()).select(
-        "unit_id", F.col("dec_approx").alias("_old"))
-    j = now.join(old, on="unit_id", how="left")
+def paired_yoy_change(um: DataFrame, history: DataFrame) -> DataFrame:
+    """Year-on-year change of median DEC over units with an indicator in both months.
+
+    ``um`` holds the unit-months to report on, ``history`` also those of the year before.
+    """
+    now = um.filter(F.col("dec_approx").isNotNull()).select("period", "unit_id", "utility_id", F.col("dec_approx").alias("_now"))
+    old = history.filter(F.col("dec_approx").isNotNull()).select(
+        (F.col("period") + 12).alias("period"), "unit_id", F.col("dec_approx").alias("_old"))
+    j = now.join(old, on=["period", "unit_id"], how="left")
     paired = F.col("_old").isNotNull()
-    g = j.groupBy("utility_id").agg(
+    g = j.groupBy("period", "utility_id").agg(
         F.count(F.lit(1)).alias("current"),
         F.count_if(paired).alias("paired"),
         F.percentile(F.when(paired, F.col("_now")), F.lit(0.5)).alias("median_now"),
@@ -316,32 +337,30 @@ def paired_yoy_change(um: DataFrame, t: int) -> DataFrame:
         round_half_up((F.col("median_now") - F.col("median_before")) / F.col("median_before") * 100, 1),
     )
     return g.select(
-        "utility_id", "current", "paired", round_half_up(overlap, 3).alias("overlap"),
+        "period", "utility_id", "current", "paired", round_half_up(overlap, 3).alias("overlap"),
         "median_now", "median_before", change.alias("change_pct"), reason.alias("reason"),
         (overlap < 0.95).alias("partial"),
     )
 
 
-def utility_ranking(indicators: DataFrame, yoy: DataFrame, by: str = "dec", limit: int = 20,
+def utility_ranking(indicators: DataFrame, yoy: DataFrame, by: str = "dec", limit: int | None = 20,
                     settings: Settings = DEFAULT) -> DataFrame:
-    """Utilities worst first by rounded median DEC, median FEC or change."""
+    """Utilities of each month worst first by rounded median DEC, median FEC or change; all without a limit."""
     if by not in ("dec", "fec", "change"):
         raise ValueError("by must be 'dec', 'fec' or 'change'")
-    if not 1 <= limit <= settings.ranking_limit_max:
+    if limit is not None and not 1 <= limit <= settings.ranking_limit_max:
         raise ValueError("limit must be 1-100")
-    j = indicators.join(yoy.select("utility_id", "change_pct"), on="utility_id", how="left")
+    j = join_null_safe(indicators, yoy.select("period", "utility_id", "change_pct"), ["period", "utility_id"], "left")
     key = {
         "dec": round_half_up("median_dec", 2),
         "fec": round_half_up("median_fec", 2),
         "change": F.col("change_pct"),
     }[by]
     j = j.withColumn("value", key)
-    w = Window.orderBy(F.col("value").desc_nulls_last(), F.col("median_dec").desc_nulls_last(), F.col("utility_id").asc())
-    return (
-        j.select(F.lit(by).alias("by"), F.row_number().over(w).cast("int").alias("position"), "utility_id",
-                 "value", "median_dec", "units")
-        .filter(F.col("position") <= limit)
-    )
+    w = Window.partitionBy("period").orderBy(F.col("value").desc_nulls_last(), F.col("median_dec").desc_nulls_last(), F.col("utility_id").asc())
+    ranked = j.select("period", F.lit(by).alias("by"), F.row_number().over(w).cast("int").alias("position"), "utility_id",
+                      "value", "median_dec", "units")
+    return ranked if limit is None else ranked.filter(F.col("position") <= limit)
 
 
 # ----------------------------------------------------------------- drill-down

@@ -38,7 +38,7 @@ def backfill_changes(wh: Warehouse) -> DataFrame:
         um, units, shifts = (wh.table(name, run["tables_version"]) for name in ("unit_months", "units", "level_shifts"))
         enough = detection.known_periods(um).where(F.col("known_before") >= wh.settings.min_earlier_periods)
         targets = checkpointed(enough.select("period"))
-        now = checkpointed(detection.detect(um, units, shifts, targets, wh.settings, materialize=checkpointed).detections)
+        now = checkpointed(detection.detect(um, units, shifts, targets, wh.settings))
         changes = alerts.detection_changes(now, now.limit(0) if before is None else before)
         out.append(changes.select(F.lit(run["source_file"]).alias("source_file"), "*"))
         before = now

@@ -4,7 +4,8 @@ Each job takes ``(spark, source_dir)`` where ``source_dir`` holds
 ``outage_legacy.parquet``, ``outage_current.parquet`` and
 ``outage_republished.parquet``, and returns a DataFrame. Jobs over loaded
 data open the warehouse built from that folder (building it once, in load
-order); report jobs evaluate the month ``REPORT_PERIOD`` unless given another.
+order). Report jobs take a month ``t``; without one they show the latest month in
+which units could be evaluated. Detection jobs evaluate the latest year on record.
 """
 
 from __future__ import annotations
@@ -16,16 +17,14 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import aggregation, alerts, causes, cleaning, detection, dimensions, merge, reports
 from gridpulse.operators import profiling, validation
-from gridpulse.plans import changes
+from gridpulse.operators.bulletin import bulletins
+from gridpulse.plans import changes, publication
 from gridpulse.plans.ingest import dry_run_counters as _dry_run, rerun_detection as _rerun
 from gridpulse.plans.warehouse import SOURCE_TABLES, build_warehouse, source_path
 from gridpulse.settings import ALERT_SEVERITIES
 from gridpulse.sources.raw import RawFile
 from gridpulse.sources.store import checkpointed
 
-DETECTION_YEAR = 2026
-REPORT_PERIOD = 2026 * 12 + 8 - 1  # 2026-08
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -188,15 +187,16 @@ def top5_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- detection
 
-def _detection_inputs(spark, source_dir, year=DETECTION_YEAR):
+def _detection_inputs(spark, source_dir):
     wh = _wh(spark, source_dir)
     um = wh.table("unit_months")
-    targets = spark.createDataFrame(detection.target_periods(um, year).select("period").collect(), "period int")
+    targets = spark.createDataFrame(detection.target_periods(um, detection.latest_year(um)).select("period").collect(), "period int")
     return wh, um, targets
 
 
 def target_periods(spark: SparkSession, source_dir: str) -> DataFrame:
-    return detection.target_periods(_wh(spark, source_dir).table("unit_months"), DETECTION_YEAR)
+    um = _wh(spark, source_dir).table("unit_months")
+    return detection.target_periods(um, detection.latest_year(um))
 
 
 def submission_failures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -226,7 +226,7 @@ def absent_units(spark: SparkSession, source_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Detection of every target month of the detection year on the loaded data."""
     wh, um, targets = _detection_inputs(spark, source_dir)
-    return detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets).detections
+    return detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets)
 
 
 def alert_event_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,74 +258,94 @@ def detected_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.detected_periods(_current(spark, source_dir))
 
 
-def _det_t(spark, source_dir, t=REPORT_PERIOD):
-    return reports.at_period(_current(spark, source_dir), t)
+def _month(spark, source_dir, t: int | None) -> int:
+    return reports.report_period(_current(spark, source_dir)) if t is None else t
+
 
+def _det_t(spark, source_dir, t: int | None):
+    return reports.at_period(_current(spark, source_dir), _month(spark, source_dir, t))
 
-def investigation_queue(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    return reports.investigation_queue(_det_t(spark, source_dir, t))
 
+def investigation_queue(spark: SparkSession, source_dir: str, t: int | None = None, severities: list[str] | None = None,
+                        statuses: list[str] | None = None, utility: int | None = None, unit: int | None = None,
+                        page: int | None = None, size: int | None = None) -> DataFrame:
+    """What to look into first in one month; filtered, and as one page with the total, if asked for."""
+    return reports.investigation_queue(_det_t(spark, source_dir, t), severities, statuses, utility, unit, page, size)
 
-def _alert_rows(spark, source_dir, t=REPORT_PERIOD):
+
+def _alert_rows(spark, source_dir, t: int | None):
     return reports.queue_rows(_det_t(spark, source_dir, t), severities=ALERT_SEVERITIES)
 
 
-def queue_by_utility(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def queue_by_utility(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
     return reports.queue_by_utility(reports.page(_alert_rows(spark, source_dir, t), 1, 200))
 
 
-def queue_blocks(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def queue_blocks(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
     return reports.queue_blocks(_alert_rows(spark, source_dir, t))
 
 
-def absence_groups(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def absence_groups(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
     return reports.absence_groups(reports.queue_rows(_det_t(spark, source_dir, t), statuses=["absent"]))
 
 
-def status_counts(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def status_counts(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
     return reports.status_counts(_det_t(spark, source_dir, t))
 
 
-def most_saturated_utility(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def most_saturated_utility(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
     return reports.most_saturated(detection.fleet_saturation(_det_t(spark, source_dir, t)))
 
 
-def absent_utilities(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def absent_utilities(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
     return reports.absent_utilities(_det_t(spark, source_dir, t), utility_dimension(spark, source_dir))
 
 
-def queue_churn(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    return reports.queue_churn(_current(spark, source_dir), t)
+def queue_churn(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    return reports.queue_churn(_current(spark, source_dir), _month(spark, source_dir, t))
 
 
-def escalations(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    return reports.escalations(_current(spark, source_dir), t)
+def escalations(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    return reports.escalations(_current(spark, source_dir), _month(spark, source_dir, t))
 
 
-def repeat_alerts(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    return reports.repeat_alerts(_current(spark, source_dir), t)
+def repeat_alerts(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    return reports.repeat_alerts(_current(spark, source_dir), _month(spark, source_dir, t))
 
 
-def monthly_bulletin(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    from gridpulse.operators.bulletin import bulletin
+def monthly_bulletin(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    """The record that sums up one month."""
+    t, det = _month(spark, source_dir, t), _current(spark, source_dir)
+    reports.at_period(det, t)  # a month without detections is an error
+    months = det.where(F.col("period").between(t - 2, t))
+    return bulletins(months, _wh(spark, source_dir).runs(), utility_dimension(spark, source_dir)).where(F.col("period") == t)
 
-    wh = _wh(spark, source_dir)
-    det = _current(spark, source_dir)
-    return bulletin(det, wh.runs(), utility_dimension(spark, source_dir), t)
 
+def _indicators(spark, source_dir, t: int) -> tuple[DataFrame, DataFrame]:
+    um = _wh(spark, source_dir).table("unit_months")
+    now = um.where(F.col("period") == t)
+    return reports.utility_indicators(now, _det_t(spark, source_dir, t)), reports.paired_yoy_change(now, um)
+
+
+def utility_indicators(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    return _indicators(spark, source_dir, _month(spark, source_dir, t))[0].drop("period")
 
-def utility_indicators(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    return reports.utility_indicators(_wh(spark, source_dir).table("unit_months"), _det_t(spark, source_dir, t), t)
 
+def paired_yoy_change(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    return _indicators(spark, source_dir, _month(spark, source_dir, t))[1].drop("period")
 
-def paired_yoy_change(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
-    return reports.paired_yoy_change(_wh(spark, source_dir).table("unit_months"), t)
 
+def utility_ranking(spark: SparkSession, source_dir: str, t: int | None = None, limit: int = 20) -> DataFrame:
+    indicators, yoy = _indicators(spark, source_dir, _month(spark, source_dir, t))
+    return _union([reports.utility_ranking(indicators, yoy, by, limit) for by in ("dec", "fec", "change")]).drop("period")
 
-def utility_ranking(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD, limit: int = 20) -> DataFrame:
-    ind = utility_indicators(spark, source_dir, t)
-    yoy = paired_yoy_change(spark, source_dir, t)
-    return _union([reports.utility_ranking(ind, yoy, by, limit) for by in ("dec", "fec", "change")])
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish bulletin, queue and ranking of every detected month; the published queue."""
+    wh = _wh(spark, source_dir)
+    publication.publish_reports(wh)
+    queue = publication.published(wh, "queue").join(publication.published(wh, "periods").select("period", "default_period"), "period")
+    return queue.select("period", "default_period", "position", "total", "unit_id", "unit_name", "utility_id", "utility_code", "status", "severity", "affected")
 
 
 def _index_t(spark, source_dir, t):
@@ -334,25 +354,30 @@ def _index_t(spark, source_dir, t):
     return _wh(spark, source_dir).seasonal_index().filter(F.col("period") == t).join(run, "run_id", "left_semi")
 
 
-def unit_series(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def unit_series(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    t = _month(spark, source_dir, t)
     um = _wh(spark, source_dir).table("unit_months")
     return reports.unit_series(um, _det_t(spark, source_dir, t), _index_t(spark, source_dir, t))
 
 
-def same_month_history(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def same_month_history(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    t = _month(spark, source_dir, t)
     um = _wh(spark, source_dir).table("unit_months")
     return reports.same_month_history(um, _det_t(spark, source_dir, t), t)
 
 
-def unit_top_causes(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def unit_top_causes(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    t = _month(spark, source_dir, t)
     return reports.unit_top_causes(_wh(spark, source_dir).facts(), _det_t(spark, source_dir, t), t)
 
 
-def unit_top_feeders(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def unit_top_feeders(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    t = _month(spark, source_dir, t)
     return reports.unit_top_feeders(_wh(spark, source_dir).facts(), _det_t(spark, source_dir, t), t)
 
 
-def unit_detail(spark: SparkSession, source_dir: str, t: int = REPORT_PERIOD) -> DataFrame:
+def unit_detail(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
+    t = _month(spark, source_dir, t)
     wh = _wh(spark, source_dir)
     det_t = _det_t(spark, source_dir, t)
     queue = reports.queue_rows(det_t)

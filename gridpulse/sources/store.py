@@ -12,6 +12,8 @@ Layout under one root folder (any Hadoop-compatible path)::
     seasonal_index/period=<p>/run_id=<id>/
     announcements/run_id=<id>/     alert changes for subscribers
     announced/                     loads whose announcements are complete
+    publications/<id>/<table>/     reports of all detected months, ready for readers
+    published/                     publications that are complete
 
 A load writes everything it produces into folders named by its own run id
 and only then appends its ``success`` state. Readers follow the pointers of
@@ -226,15 +228,15 @@ class Warehouse:
         from gridpulse.operators import detection
 
         settings = settings or self.settings
-        index = detection.seasonal_index(um, targets, settings=settings)
+        index = detection.seasonal_index(um, targets)
         self._write_partitioned(index.select("month", "factor", "period"), run_id, "seasonal_index")
         periods = [r.period for r in targets.collect()]
         stored = self.all_seasonal_index().filter(
             (F.col("run_id") == run_id) & F.col("period").isin(periods)
         ).select("period", "month", "factor")
-        res = detection.detect(um, units, shifts, targets, settings, index=stored, materialize=checkpointed)
+        found = detection.detect(um, units, shifts, targets, settings, index=stored)
         dcols = [f.name for f in schemas.DETECTIONS.fields if f.name != "run_id"]
-        self._write_partitioned(res.detections.select(*dcols), run_id, "detections")
+        self._write_partitioned(found.select(*dcols), run_id, "detections")
 
     def _write_partitioned(self, df: DataFrame, run_id: int, name: str) -> None:
         seen = Observation(f"rows_{name}")
@@ -277,3 +279,8 @@ class Warehouse:
         """Complete announcements of all loads."""
         stored = self._read(self.path("announcements"), schemas.ANNOUNCEMENTS, may_be_new=True)
         return stored.where(F.col("run_id").isin(sorted(self.announced_ids())))
+
+    # ----- publications
+    def publications(self) -> DataFrame:
+        """Complete publications of reports."""
+        return self._read(self.path("published"), schemas.PUBLISHED, may_be_new=True)

@@ -175,7 +175,7 @@ def test_baseline_quartiles_and_severity(spark):
     assert (base.points, base.q1, base.median, base.q3, base.iqr) == (12, 3.75, 6.5, 9.25, 5.5)
     units = spark.createDataFrame([(u, 1, "x") for u in [1, 2, 3, 4, 5, 6, 98, 99]], "unit_id bigint, utility_id bigint, unit_name string")
     shifts = spark.createDataFrame([], "unit_id bigint, period int")
-    det = detection.detect(um, units, shifts, targets, index=index).detections
+    det = detection.detect(um, units, shifts, targets, index=index)
     got = {r.unit_id: (r.status, r.severity) for r in det.collect()}
     assert [got[u][1] for u in range(1, 7)] == ["drop", "normal", "normal", "moderate", "moderate", "high"]
     assert got[99] == ("no_baseline", None) and got[98] == ("bad_denominator", None)
@@ -189,7 +189,7 @@ def test_constant_history_has_no_deviation(spark):
     index = spark.createDataFrame([(t, m, 1.0) for m in range(1, 13)], "period int, month int, factor double")
     units = spark.createDataFrame([(1, 1, "x")], "unit_id bigint, utility_id bigint, unit_name string")
     shifts = spark.createDataFrame([], "unit_id bigint, period int")
-    r = detection.detect(um, units, shifts, targets, index=index).detections.collect()[0]
+    r = detection.detect(um, units, shifts, targets, index=index).collect()[0]
     assert (r.severity, r.deviation_iqr) == ("high", None)
 
 
