@@ -16,8 +16,9 @@ Copies of a text stand back for the first of them, and take over its group in th
    as both sort their segments in the same order.
 3. Candidates are verified by exact intersection. Comparing each document with one document
    of each key joins up groups of copies without forming all their pairs. What remains are
-   pairs across groups that still share a key; these are all compared, unless the parities
-   of their shingle counts in 512 classes already show too many differences.
+   pairs across groups that still share a key. These are all compared, unless the parities of
+   their shingle counts already show too many differences: first in 512 classes, as the pair
+   is formed, then in more classes the more shingles there are.
 
 Small sets use single shingles as segments, as one passage can be a large part of them. For larger ones the number of segments leaves
 enough of them filled with a margin of eight standard deviations. Instead of one-deletion
@@ -42,6 +43,7 @@ from gridpulse.llm.words import SPACED_FOLDED, mix, rolling, slices, split, wind
 
 SINGLE, BAND = 256, 1.5  # largest set whose shingles are segments of their own; growth of the bands
 PARITIES = 512
+HEAD = 8  # keys of a document that tell whether a pair has met before
 COPIES = -1  # in place of a key range: the ids of a group's known copies
 SHINGLED = """doc_id long, n_shingles long, shingles array<long>,
     parity array<long>, need int, keys array<long>, need_next int, keys_next array<long>"""
@@ -115,13 +117,24 @@ def shingle_sets(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parities(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each set, whether it has an odd number of shingles in each of ``PARITIES`` classes, as bits.
+    """For each set, whether it has an odd number of shingles in each of some classes, as bits.
 
-    Every class in which two sets differ holds a shingle that only one of them has.
+    Every class in which two sets differ holds a shingle that only one of them has. There are
+    at least twice as many classes as shingles, so that unrelated sets differ in many, and always
+    ``PARITIES`` times a power of two.
     """
-    slot = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * PARITIES + (mix(sets) % np.uint64(PARITIES)).astype(np.int64)
-    odd = np.bincount(slot, minlength=(len(bounds) - 1) * PARITIES) % 2
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64), np.arange(len(bounds)) * (PARITIES // 64)
+    sizes = np.diff(bounds)
+    classes = PARITIES << np.ceil(np.log2(np.maximum(2 * sizes / PARITIES, 1))).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(classes)])
+    slot = np.repeat(first[:-1], sizes) + (mix(sets) % np.repeat(classes, sizes).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(slot, minlength=first[-1]) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64), first // 64
+
+
+def folded(parity: Column, words: Column) -> Column:
+    """The parities of a set in fewer classes, ``words`` times 64, from those in more."""
+    odd = lambda i: F.aggregate(F.sequence(i, F.size(parity) - 1, words), F.lit(0).cast("long"), lambda x, j: x.bitwiseXOR(parity[j]))
+    return F.transform(F.sequence(F.lit(0), words - 1), odd)
 
 
 def _two_bands(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,6 +218,16 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(100 * common >= 75 * (both - common)).select("a", "b")
 
 
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that don't differ in too many parities; far less is read for this than for comparing the sets."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("parity").alias(f"parity_{side}"), F.col("n_shingles").alias(f"n_{side}")), side)
+    words = F.least(F.size("parity_a"), F.size("parity_b"))
+    a, b = folded(F.col("parity_a"), words), folded(F.col("parity_b"), words)
+    differ = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    return pairs.where(7 * differ <= F.col("n_a") + F.col("n_b")).select("a", "b")
+
+
 def _against_one(keys: DataFrame) -> DataFrame:
     """Pair every document with the first document of each of its keys."""
     first = keys.groupBy("key").agg(F.min("doc_id").alias("b"))
@@ -212,19 +235,31 @@ def _against_one(keys: DataFrame) -> DataFrame:
 
 
 def _across_groups(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """The keys whose documents are still in different groups, with each document's group and parities."""
+    """The keys whose documents are still in different groups, with each document's group and parities.
+
+    ``earlier`` are those of the document's first ``HEAD`` keys that come before this one.
+    """
     now = keys.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    parity = sets.select("doc_id", "n_shingles", *(F.col("parity")[i].alias(f"p{i}") for i in range(PARITIES // 64)))
-    return now.join(apart.select("key"), "key").join(parity, "doc_id")
+    few = sets.select("doc_id", "n_shingles", folded(F.col("parity"), F.lit(PARITIES // 64)).alias("parity"))
+    parity = few.select("doc_id", "n_shingles", *(F.col("parity")[i].alias(f"p{i}") for i in range(PARITIES // 64)))
+    now = written(now.join(apart.select("key"), "key"), "apart")
+    heads = now.groupBy("doc_id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, HEAD).alias("head"))
+    now = now.join(heads, "doc_id").withColumn("earlier", F.filter("head", lambda k: k < F.col("key"))).drop("head")
+    return now.join(parity, "doc_id")
 
 
 def _all_across(apart: DataFrame) -> DataFrame:
-    """Pair the documents of different groups that still share a key, unless too many parities differ."""
+    """Pair the documents of different groups that still share a key, unless too many parities differ.
+
+    Documents often share many keys. A pair is passed over where an earlier key has brought it
+    out already, so nearly every pair comes out once.
+    """
     a, b = apart.alias("a"), apart.alias("b")
     differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITIES // 64)])
     close = 7 * differ <= F.col("a.n_shingles") + F.col("b.n_shingles")
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & close)
+    first = ~F.arrays_overlap("a.earlier", "b.earlier")
+    met = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & close & first)
     return met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
@@ -255,7 +290,7 @@ def near_copies(documents: DataFrame, width: int = 5) -> DataFrame:
 
     links = written(_similar(_against_one(keys), single), "similar")
     apart = written(_across_groups(keys, connected_components(links), single), "segments")
-    groups = connected_components(links.unionByName(_similar(_all_across(apart), single)))
+    groups = connected_components(links.unionByName(_similar(written(_close(written(_all_across(apart), "pairs"), single), "pairs"), single)))
 
     groups = groups.withColumnRenamed("id", "first")
     same_text = shingled.select("doc_id", "n_shingles").join(copies.select("doc_id", "first"), "doc_id", "left")

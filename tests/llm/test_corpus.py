@@ -81,6 +81,42 @@ def test_near_copies_equal_brute_force(documents, texts, small_groups):
     assert jaccard_join.near_copies(_empty(documents)).count() == 0
 
 
+def test_long_near_copies_on_both_sides_of_the_limit(spark, small_groups):
+    """Sets of 300 to 3,000 shingles, whose pairs have a similarity of just under or over 0.75."""
+    ship_package(spark)
+    rng, texts = np.random.default_rng(6), []
+    for size in (300, 700, 1500, 3000):
+        base = [f"{size}w{k}" for k in rng.integers(0, 10**9, size + 4)]
+        for changed in np.linspace(0, size / 25, 9).astype(int):  # a changed word changes five shingles
+            other = list(base)
+            for k in rng.choice(size // 5, changed, replace=False):
+                other[5 * k + 4] = f"x{rng.integers(10**9)}"
+            texts.append(" ".join(other))
+    words = [t.split() for t in texts]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in words]
+    root = list(range(len(sets)))
+    for _ in sets:
+        for a in range(len(sets)):
+            for b in range(a):
+                both = len(sets[a] & sets[b])
+                if 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
+                    root[a] = root[b] = min(root[a], root[b])
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, jaccard_join.near_copies(documents).collect())) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
+    assert 4 < len(set(root)) < len(root)
+
+
+def test_parities_fold(spark):
+    rng = np.random.default_rng(2)
+    values = rng.integers(0, 2**63, 3000, dtype=np.uint64)
+    more, _ = jaccard_join.parities(values, np.array([0, 3000]))
+    few = np.bitwise_xor.reduce(more.reshape(-1, 8), axis=0)
+    row = spark.createDataFrame([(more.astype(np.int64).tolist(),)], "parity array<long>")
+    assert row.select(jaccard_join.folded(F.col("parity"), F.lit(8))).first()[0] == few.astype(np.int64).tolist()
+    apart = [jaccard_join.parities(x, np.array([0, 1500]))[0] for x in (values[:1500], values[1500:])]
+    assert 7 * sum(int(x).bit_count() for x in apart[0] ^ apart[1]) > 3000
+
+
 def test_segments_leave_room_for_every_allowed_difference():
     rng = np.random.default_rng(0)
     for size in (1, 2, 7, 64, 256, 257, 600, 5000):
