@@ -11,6 +11,7 @@ content agrees: mostly links, or no running text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -36,8 +37,8 @@ HEADER_NAMES = {"header", "site-header", "page-header"}  # an article may have o
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _PART = re.compile(
-    rf"<!--.*?(?:-->|$)|<(?:{UNREAD})\b{_ATTRIBUTES}(?:/>|>.*?(?:</(?:{UNREAD})\s*+>|$))"
-    rf"|<(/?)([a-z][a-z0-9:-]*+)({_ATTRIBUTES})>|<[!?][^>]*+>?|</?[a-z][^<>]*+(?:>|$)",
+    rf"<!--.*?(?:-->|$)|<(?P<unread>{UNREAD})\b{_ATTRIBUTES}(?:/>|>.*?(?:</(?P=unread)\b[^>]*+>|$))"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>{_ATTRIBUTES})>|<[!?][^>]*+>?|</?[a-z][^<>]*+(?:>|$)",
     re.I | re.S,
 )
 _MARKED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -52,6 +53,7 @@ class _Node:
     parent: _Node | None
     aside: bool  # never part of an article, by its tag or an ancestor's
     named: bool  # probably not part of an article, by its names or as a form
+    in_article: bool = False  # is marked as an article, or lies in one
     doubted: bool = False  # its names alone do not tell, as it lies inside an article
     points: float = 0.0
     titled: bool = False  # holds a heading
@@ -83,6 +85,7 @@ def _blocks(html: str) -> tuple[_Node, list[_Node]]:
     nodes, node, order = [root], root, 0
     pieces: list[str] = []
     in_link, link_size = False, 0
+    opened: Counter[str] = Counter()  # containers that are open now
 
     def close() -> None:
         nonlocal order, link_size
@@ -100,36 +103,35 @@ def _blocks(html: str) -> tuple[_Node, list[_Node]]:
         if text:
             pieces.append(text)
             link_size += len(text) if in_link else 0
-        tag = (part[2] or "").lower()
-        if node.tag == "head" and tag and not part[1] and tag not in IN_HEAD:
+        tag, ends, attributes = (part["tag"] or "").lower(), part["end"], part["attributes"]
+        if node.tag == "head" and tag and not ends and tag not in IN_HEAD:
             close()
+            opened["head"] -= 1
             node = node.parent
         if tag in ("br", "wbr"):
             pieces.append(" " if tag == "br" else "")
         elif tag == "a":
-            in_link = not part[1]
+            in_link = not ends
         elif tag in PARAGRAPHS:
             close()
             node.titled = node.titled or tag in ("h1", "h2")
         elif tag in CONTAINERS or tag in ASIDE or tag == "form":
             close()
-            if not part[1]:
-                inside = node
-                while inside and inside.tag not in ("article", "main"):
-                    inside = inside.parent
+            if not ends:
+                inside = node.in_article
                 aside = tag in ASIDE and not (tag == "header" and inside)
-                named, doubted = _named_aside(part[3], bool(inside)) if part[3] and tag not in ("html", "body") else (False, False)
+                named, doubted = _named_aside(attributes, inside) if attributes and tag not in ("html", "body") else (False, False)
                 if tag == "form":
                     named, doubted = True, False
-                aside = aside or bool(part[3] and tag not in ("html", "body") and _HIDDEN.search(part[3]))
-                node = _Node(tag, node, node.aside or aside, named, doubted)
+                aside = aside or bool(attributes and tag not in ("html", "body") and _HIDDEN.search(attributes))
+                node = _Node(tag, node, node.aside or aside, named, inside or tag in ("article", "main"), doubted)
                 nodes.append(node)
-            else:
-                opened = node
-                while opened and opened.tag != tag:
-                    opened = opened.parent
-                if opened:
-                    node = opened.parent
+                opened[tag] += 1
+            elif opened[tag]:
+                ended = ""
+                while ended != tag:
+                    ended, node = node.tag, node.parent
+                    opened[ended] -= 1
     pieces.append(html[at:])
     close()
     return root, nodes
@@ -186,6 +188,7 @@ def main_text(html: str) -> str:
         top = best
         while top.parts < root.parts:
             top = top.parent
+
     def belongs(node: _Node) -> bool:
         if marked or node.parts:
             return True
@@ -208,7 +211,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored. Character
     references are decoded, and white space inside a block becomes one space. A null or
     empty page, or one without any text outside menus and the like, gives an empty text.
-    Markup cut off at the end of a page is dropped. Returns ``page_id``, ``url`` and ``text``.
+    Markup cut off at the end of a page is dropped. Repeated rows are read like any others, and
+    an empty table gives no rows. Returns ``page_id``, ``url`` and ``text``.
     """
 
     @F.arrow_udf("string")

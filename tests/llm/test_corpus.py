@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -257,6 +258,29 @@ def test_main_text():
     assert [main_text.main_text(x) for x in ("", "<p", "<script>a<b</script>", "<!-- x")] == [""] * 4
 
 
+def test_main_text_leaves_out_what_is_not_read():
+    """Elements that hold no text of the page end only at their own end tag."""
+    page = "<article><p>One sentence that reads like a text.</p>{}<p>Another one of the kind.</p></article>"
+    for hidden in (
+        '<script>var a="<style>x</style>"; track(a);</script >', "<svg><title>icon</title><text>drawn</text></svg>",
+        "<template><style>p {}</style><p>slot</p></template>", "<noscript><iframe src=x></iframe>Switch scripts on</noscript>",
+    ):
+        assert main_text.main_text(page.format(hidden)) == "One sentence that reads like a text.\n\nAnother one of the kind.", hidden
+
+
+def test_main_text_of_very_deep_pages():
+    start = time.monotonic()
+    assert main_text.main_text("<div>" * 100_000 + "<p>A sentence at the bottom of it all.</p>" + "</section></div>" * 50_000).startswith("A sentence")
+    assert time.monotonic() - start < 5
+
+
+def test_main_text_of_odd_tables(spark):
+    ship_package(spark)
+    pages = spark.createDataFrame([(1, "u", None, 1), (1, "u", None, 1), (2, None, "<p>Some text, as it stands.", 2)], "page_id long, url string, html string, text int")
+    assert sorted(r["text"] for r in main_text.extract_main_text(pages).collect()) == ["", "", "Some text, as it stands."]
+    assert main_text.extract_main_text(pages.where("page_id < 0")).count() == 0
+
+
 def test_main_text_keeps_article_parts_whose_names_sound_like_asides():
     parts = ["It began small, with one shop.", "Many were helped by it.", "Then it grew."]
     page = """<main><div class="elementor-widget"><p>{}</p></div><section id="social-impact"><h2>Impact</h2><p>{}</p></section>
