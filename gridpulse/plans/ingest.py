@@ -13,6 +13,9 @@ last, so a load that stops midway publishes nothing.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,15 @@ from gridpulse.sources.raw import RawFile, UnknownLayoutError, source_name
 from gridpulse.sources.store import Warehouse
 
 
+def at_once(*steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that don't depend on each other at the same time; their results in order.
+
+    Most steps of a load are short, so the cluster would idle between them.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 REJECTED = "rejected: "  # starts the error text of a file that breaks a rule
 
 
@@ -87,9 +99,7 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     staged_path = wh.path("staging", f"run={run_id}")
     dated = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     past = dated & F.coalesce(F.col("period") > F.lit(cutoff), F.lit(False)) if cutoff is not None else F.lit(False)
-    head = stage.agg(
-        F.count(F.lit(1)).alias("read"), F.count_if(~dated).alias("undated"), F.count_if(past).alias("past_cutoff"),
-    ).first().asDict()
+    head = stage.agg(F.count(F.lit(1)).alias("read"), F.count_if(~dated).alias("undated"), F.count_if(past).alias("past_cutoff"))
     tail_obs = Observation("kept")
     kept = cleaning.flag_raw_values(cleaning.kept_rows(stage, raw.layout, cutoff), settings)
     canon = cleaning.canonical_outages(kept, settings, carry=cleaning.RAW_FLAGS).observe(
@@ -98,9 +108,9 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
         F.count_if("_bad_municipality").alias("bad_municipality"),
         F.count_if("_long_duration").alias("long_duration"),
     )
-    canon.write.mode("overwrite").parquet(staged_path)
-    clean = spark.read.parquet(staged_path)
-    counters = {**head, **tail_obs.get}
+    seen, _ = at_once(head.first, lambda: canon.write.mode("overwrite").parquet(staged_path))
+    clean = spark.read.schema(canon.schema).parquet(staged_path)
+    counters = {**seen.asDict(), **tail_obs.get}
     counters["duplicates"] = counters["read"] - counters["undated"] - counters["past_cutoff"] - counters["kept"]
     calendar = clean.select(
         F.floor(F.col("period") / 12).alias("year"), period_of(F.year("started_at"), F.month("started_at")).alias("start_month")
@@ -108,16 +118,16 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     years = sorted({r.year for r in calendar} - {None})
     rec["year"] = years[0] if years else None
 
-    problems = file_checks(clean, settings)
-    if problems:
-        raise LoadRejected("; ".join(problems))
-    finished("clean", counters["kept"])
-
     # The start is part of the fact key, so stored periods without a start in the file's months cannot match.
     facts_version = prev.get("facts_version")
     current = wh.facts(facts_version, start_months={r.start_month for r in calendar})
     incoming = merge.to_facts(clean)
-    counts = merge.incoming_counts(current, incoming).collect()[0].asDict()
+    problems, counts = at_once(lambda: file_checks(clean, settings), merge.incoming_counts(current, incoming).first)
+    if problems:
+        raise LoadRejected("; ".join(problems))
+    finished("clean", counters["kept"])
+
+    counts = counts.asDict()
     touched = [None if p == merge.NULL_PERIOD else p for p in counts.pop("touched")]
     counters.update(counts)
     if touched:
@@ -127,29 +137,24 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     finished("merge", counters["inserted"] + counters["updated"])
 
     tv = prev.get("tables_version")
-    wh.write_table(
-        dimensions.merge_utilities(wh.table("utilities", tv), dimensions.utilities(clean)), "utilities", run_id
-    )
-    units = wh.write_table(
-        merge.merge_replace(wh.table("units", tv), dimensions.units(clean), ["unit_id"]), "units", run_id
-    )
-    wh.write_table(
-        merge.merge_replace(wh.table("municipalities", tv), dimensions.municipalities(clean, settings), ["municipality"]),
-        "municipalities", run_id,
-    )
-    denoms = wh.write_table(
-        merge.merge_replace(wh.table("denominators", tv), dimensions.monthly_denominators(clean, settings), ["unit_id", "period"]),
-        "denominators", run_id,
-    )
-    shifts = wh.write_table(
-        merge.merge_keep_first(wh.table("level_shifts", tv), dimensions.level_shifts(denoms, settings), ["unit_id", "period"]),
-        "level_shifts", run_id,
+    def renewed(name: str, table: DataFrame) -> Callable[[], DataFrame]:
+        return lambda: wh.write_table(table, name, run_id)
+
+    def replaced(name: str, table: DataFrame, key: list[str]) -> Callable[[], DataFrame]:
+        return renewed(name, merge.merge_replace(wh.table(name, tv), table, key))
+
+    month_sums = aggregation.month_sums(wh.facts(facts_version, periods=touched), settings)
+    units, denoms, sums, *_ = at_once(
+        replaced("units", dimensions.units(clean), ["unit_id"]),
+        replaced("denominators", dimensions.monthly_denominators(clean, settings), ["unit_id", "period"]),
+        renewed("month_sums", wh.table("month_sums", tv).where(~merge.in_periods(touched)).unionByName(month_sums)),
+        replaced("municipalities", dimensions.municipalities(clean, settings), ["municipality"]),
+        renewed("utilities", dimensions.merge_utilities(wh.table("utilities", tv), dimensions.utilities(clean))),
     )
-    renewed = aggregation.month_sums(wh.facts(facts_version, periods=touched), settings)
-    sums = wh.write_table(
-        wh.table("month_sums", tv).where(~merge.in_periods(touched)).unionByName(renewed), "month_sums", run_id
+    shifts, um = at_once(
+        renewed("level_shifts", merge.merge_keep_first(wh.table("level_shifts", tv), dimensions.level_shifts(denoms, settings), ["unit_id", "period"])),
+        renewed("unit_months", aggregation.unit_months(sums, units, denoms, settings)),
     )
-    um = wh.write_table(aggregation.unit_months(sums, units, denoms, settings), "unit_months", run_id)
     finished("tables", wh.rows_written["unit_months"])
 
     absent_utilities = detected = 0
