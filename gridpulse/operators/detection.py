@@ -277,11 +277,10 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
     )
     rows = rows.withColumn("severity", severity)
     is_alert = F.col("severity").isin(*ALERT_SEVERITIES)
-    fleet = rows.groupBy("t", "utility_id").agg(
-        F.count_if(F.col("status") == "evaluated").alias("_evaluated"),
-        F.count_if(is_alert).alias("_alerts"),
-    )
-    rows = rows.join(fleet, on=["t", "utility_id"], how="left")
+    # a window, as a join with the sums would classify all units twice; a fleet has one row per unit
+    fleet = Window.partitionBy("t", "utility_id")
+    evaluated = F.count_if(F.col("status") == "evaluated").over(fleet)
+    rows = rows.withColumns({"_evaluated": F.when(F.col("utility_id").isNotNull(), evaluated), "_alerts": F.count_if(is_alert).over(fleet)})
     return rows.select(
         F.col("t").cast("int").alias("period"), "unit_id", "utility_id", "status", "severity",
         "absence_reason", "last_seen", "dec_approx", "dec_norm", "affected", "active", "events",

@@ -415,41 +415,3 @@ def unit_top_feeders(facts: DataFrame, det_t: DataFrame, t: int, k: int = 20,
     if t // 12 < settings.feeder_drilldown_from_year:
         rows = rows.filter(F.lit(False))
     return _top_groups(rows, det_t, "feeder", k)
-
-
-def _nested(df: DataFrame, name: str, order: list[str], fields: list[str]) -> DataFrame:
-    """Per unit, an array of structs sorted by ``order`` (bounded by the unit's rows)."""
-    arr = F.sort_array(F.collect_list(F.struct(*order, *fields)))
-    return df.groupBy("unit_id").agg(
-        F.transform(arr, lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name)
-    )
-
-
-def unit_detail(det_t: DataFrame, queue: DataFrame, units: DataFrame, utility_dim: DataFrame,
-                series: DataFrame, same_month: DataFrame, causes: DataFrame, feeders: DataFrame) -> DataFrame:
-    """One nested drill-down record per detected unit; ``queue`` holds the
-    unit's row of the display queue (values rounded as displayed)."""
-    parts = [
-        _nested(series.withColumnRenamed("period", "_p").withColumn("period", F.col("_p")), "series", ["_p"],
-                ["period", "dec_approx", "expected", "limit", "above_limit"]),
-        _nested(same_month.withColumnRenamed("period", "_p").withColumn("period", F.col("_p")), "same_month", ["_p"],
-                ["period", "dec_approx"]),
-        _nested(causes, "causes", ["position"], ["cause", "customer_hours"]),
-        _nested(feeders, "feeders", ["position"], ["feeder", "customer_hours"]),
-    ]
-    q = queue.select("unit_id", F.struct(
-        "position", "status", "severity", "affected", round_half_up("dec_norm", 2).alias("dec_norm"),
-    ).alias("queue"))
-    j = (
-        det_t.select("unit_id", "utility_id")
-        .join(units.select("unit_id", "unit_name"), on="unit_id", how="left")
-        .join(utility_dim.select("utility_id", "utility_code", "utility_name"), on="utility_id", how="left")
-        .join(q, on="unit_id", how="left")
-    )
-    for p in parts:
-        j = j.join(p, on="unit_id", how="left")
-    arrays = ["series", "same_month", "causes", "feeders"]
-    return j.select(
-        "unit_id", "unit_name", "utility_code", "utility_name", "queue",
-        *[F.coalesce(F.col(a), F.array().cast(j.schema[a].dataType)).alias(a) for a in arrays],
-    )

@@ -376,18 +376,23 @@ def unit_top_feeders(spark: SparkSession, source_dir: str, t: int | None = None)
     return reports.unit_top_feeders(_wh(spark, source_dir).facts(), _det_t(spark, source_dir, t), t)
 
 
-def unit_detail(spark: SparkSession, source_dir: str, t: int | None = None) -> DataFrame:
-    t = _month(spark, source_dir, t)
-    wh = _wh(spark, source_dir)
+def unit_detail(spark: SparkSession, source_dir: str, t: int | None = None, units: list[int] | None = None) -> DataFrame:
+    """All there is to know of each detected unit in one month, or of the chosen ``units`` alone."""
     det_t = _det_t(spark, source_dir, t)
-    queue = reports.queue_rows(det_t)
-    return reports.unit_detail(
-        det_t, queue, wh.table("units"), utility_dimension(spark, source_dir),
-        unit_series(spark, source_dir, t), same_month_history(spark, source_dir, t),
-        unit_top_causes(spark, source_dir, t), unit_top_feeders(spark, source_dir, t),
-    )
+    return publication.details(_wh(spark, source_dir), det_t.select("period", "unit_id"), det_t, units).drop("period")
 
 
+def publish_unit_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the record of every unit in every detected month; what each holds, in short."""
+    wh = _wh(spark, source_dir)
+    publication.publish_unit_details(wh)
+    first = lambda rows, field: F.get(rows, F.lit(0))[field]
+    return publication.published(wh, "details").select(
+        "period", "unit_id", "unit_name", "utility_code", "queue.status", "queue.severity", F.size("series").cast("long").alias("months"),
+        F.size(F.filter("series", lambda m: m["above_limit"])).cast("long").alias("months_above"),
+        first("causes", "cause").alias("top_cause"), first("causes", "customer_hours").alias("top_cause_hours"), first("feeders", "feeder").alias("top_feeder"),
+    )
+
 
 # ----------------------------------------------------------------- profiling
 

@@ -31,9 +31,12 @@ def source_paths(source_dir: str, names=SOURCE_TABLES) -> list[str]:
 
 @functools.lru_cache(maxsize=1)
 def _code_digest() -> str:
+    """Of the code that loads read: a change there makes a new store, one in corpus operators doesn't."""
     h = hashlib.sha1()
     base = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     for dirpath, _, files in sorted(os.walk(base)):
+        if os.path.basename(dirpath) == "llm":
+            continue
         for f in sorted(files):
             if f.endswith(".py"):
                 with open(os.path.join(dirpath, f), "rb") as fh:

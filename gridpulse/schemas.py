@@ -47,7 +47,7 @@ ANNOUNCEMENTS = schema(
     ("source_file", S), ("period", I), ("unit_id", L), ("change", S), ("severity", S), ("severity_before", S), ("run_id", L),
 )
 ANNOUNCED = schema(("run_id", L))
-PUBLISHED = schema(("publication", S), ("run_id", L), ("published_at", TS))
+PUBLISHED = schema(("publication", S), ("kind", S), ("run_id", L), ("published_at", TS))
 BACKFILL_CHANGES = schema(
     ("source_file", S), ("period", I), ("units", L), ("detected_before", B), ("added", L), ("removed", L),
     ("reclassified", L), ("revised", L), ("changed", B),

@@ -237,3 +237,28 @@ def test_readers_see_whole_publications(spark, sf001, monkeypatch):
         publication.publish_reports(wh)
     assert publication.published(wh, "periods").count() == det.select("period").distinct().count()
     assert sorted(map(tuple, publication.published(wh, "queue", month).select("unit_id", "position").collect())) == sorted(one.items())
+
+
+def test_records_of_chosen_units(spark, sf001):
+    """Published records, those of one month and those of chosen units are the same."""
+    wh = build_warehouse(spark, sf001)
+    short = jobs.publish_unit_details(spark, sf001).collect()
+    det = reports.current_detections(wh.detections())
+    months = det.select("period").distinct().count()
+    assert len(short) == months * wh.table("units").where("unit_id is not null").count()
+    month = jobs._month(spark, sf001, None)
+    whole = {r["unit_id"]: r for r in jobs.unit_detail(spark, sf001, month).collect()}
+    series = {(r["unit_id"], r["period"]): tuple(r[c] for c in ("dec_approx", "expected", "limit", "above_limit")) for r in jobs.unit_series(spark, sf001, month).collect()}
+    causes = {(r["unit_id"], r["position"]): (r["cause"], r["customer_hours"]) for r in jobs.unit_top_causes(spark, sf001, month).collect()}
+    feeders = {(r["unit_id"], r["position"]): (r["feeder"], r["customer_hours"]) for r in jobs.unit_top_feeders(spark, sf001, month).collect()}
+    assert {(u, m["period"]): tuple(m)[1:] for u, r in whole.items() for m in r["series"]} == series
+    assert {(u, i): tuple(c) for u, r in whole.items() for i, c in enumerate(r["causes"], 1)} == causes
+    assert {(u, i): tuple(c) for u, r in whole.items() for i, c in enumerate(r["feeders"], 1)} == feeders
+    two = sorted(u for u in whole if u)[:2]
+    published = {r["unit_id"]: r for r in publication.published_units(wh, two, month).drop("period").select(*next(iter(whole.values())).asDict()).collect()}
+    chosen = jobs.unit_detail(spark, sf001, month, two)
+    assert {r["unit_id"]: r for r in chosen.collect()} == published == {u: whole[u] for u in two}
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedFilters: [In(unit_id") >= 3 or plan.count("In(unit_id, [") >= 3, plan
+    with pytest.raises(LookupError, match="77"):
+        publication.published_units(wh, [two[0], 77])
