@@ -12,6 +12,7 @@ seasonal factors, and the value ranges that hold their medians.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,20 +134,21 @@ def seasonal_index(um: DataFrame, targets: DataFrame) -> DataFrame:
     return medians.withColumn("overall", overall).where("month > 0").select(F.col("t").alias("period"), "month", factor.alias("factor"))
 
 
+BASELINE = ["dec_approx", "denominator_outlier"]
 OBSERVED = ["utility_id", "dec_approx", "affected", "active", "events", "period_covered", "utility_covered", "denominator_outlier", "top5_share"]
 
 
 def _histories(um: DataFrame, targets: DataFrame, index: DataFrame | None = None, owners: DataFrame | None = None,
-               failures: DataFrame | None = None) -> DataFrame:
+               failures: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per target month ``t`` and unit that reported at ``t`` or before.
 
     A unit's months are brought together once, as one array of at most a row per month on
     record, and every target looks at the part of it that lies before. ``past`` holds that part
     and ``now`` the unit's row at ``t``. ``factors`` are the seasonal factors at ``t`` by calendar
     month, ``known`` all months on record, and ``failed`` the months in which the unit's utility
-    (of ``owners``, else of its rows) failed to submit. A missing unit id counts as one unit.
+    (of ``owners``, else of its rows) failed to submit. Months hold the columns in ``carry``. A missing unit id counts as one unit.
     """
-    month = F.struct(F.col("period").cast("int").alias("period"), _usable().alias("usable"), *OBSERVED)
+    month = F.struct(F.col("period").cast("int").alias("period"), _usable().alias("usable"), *carry)
     units = um.where("period is not null").groupBy("unit_id").agg(
         F.array_sort(F.collect_list(month)).alias("months"), F.first("utility_id", ignorenulls=True).alias("owner")
     )
@@ -191,7 +193,7 @@ def unit_baselines(um: DataFrame, targets: DataFrame, index: DataFrame | None =
 
     Months that are denominator outliers or have no usable factor (NULL or 0) are left out.
     """
-    found = _with_baseline(_histories(um, targets, seasonal_index(um, targets) if index is None else index))
+    found = _with_baseline(_histories(um, targets, seasonal_index(um, targets) if index is None else index, carry=BASELINE))
     return found.where("points is not null").select(F.col("t").alias("period"), "unit_id", "points", "median", "q1", "q3", "iqr")
 
 
@@ -247,7 +249,7 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
     """
     s = settings
     index = seasonal_index(um, targets) if index is None else index
-    rows = _histories(um, targets, index, units, submission_failures(um, settings))
+    rows = _histories(um, targets, index, units, submission_failures(um, settings), carry=OBSERVED)
     rows = _with_absence(rows, settings).where("now is not null or absence_reason is not null")
     rows = _with_gaps(_with_baseline(rows))
     first_shift = shifts.groupBy("unit_id").agg(F.min("period").alias("first_shift"))
