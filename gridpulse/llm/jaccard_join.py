@@ -43,7 +43,7 @@ from gridpulse.llm.words import SPACED_FOLDED, mix, rolling, slices, split, wind
 
 SINGLE, BAND = 256, 1.5  # largest set whose shingles are segments of their own; growth of the bands
 PARITIES = 512
-HEAD = 8  # keys of a document that tell whether a pair has met before
+HEAD = 8  # first keys of a document, which tell of most pairs whether they have met before
 COPIES = -1  # in place of a key range: the ids of a group's known copies
 SHINGLED = """doc_id long, n_shingles long, shingles array<long>,
     parity array<long>, need int, keys array<long>, need_next int, keys_next array<long>"""
@@ -252,8 +252,8 @@ def _across_groups(keys: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
 def _all_across(apart: DataFrame) -> DataFrame:
     """Pair the documents of different groups that still share a key, unless too many parities differ.
 
-    Documents often share many keys. A pair is passed over where an earlier key has brought it
-    out already, so nearly every pair comes out once.
+    Documents often share many keys. A pair is passed over where an earlier key among the first
+    of both has brought it out already. That leaves out most repeats; the rest go afterwards.
     """
     a, b = apart.alias("a"), apart.alias("b")
     differ = reduce(Column.__add__, [F.bit_count(F.col(f"a.p{i}").bitwiseXOR(F.col(f"b.p{i}"))) for i in range(PARITIES // 64)])
