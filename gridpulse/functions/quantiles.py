@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _GAMMA = 1.01
@@ -80,3 +80,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         (hi_i - F.col("_h")) * F.col("_lo") + (F.col("_h") - lo_i) * F.col("_hi"))
     wide = per_q.groupBy(*keys).pivot("_q", list(probs)).agg(F.first(val))
     return totals.join(wide, on=keys, how="left").select(*keys, "n", *list(probs))
+
+
+def array_quantile(values: str, p: float) -> Column:
+    """The interpolated quantile of a sorted array, as ``percentile`` gives it."""
+    at = (F.size(values) - 1) * F.lit(p)
+    low, high = F.get(values, F.floor(at).cast("int")), F.get(values, F.ceil(at).cast("int"))
+    return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import join_null_safe, period_month, period_year, round_half_up
+from gridpulse.functions.quantiles import array_quantile
 from gridpulse.settings import ALERT_SEVERITIES, DEFAULT, Settings
 
 def known_periods(um: DataFrame) -> DataFrame:
@@ -170,24 +171,28 @@ def _histories(um: DataFrame, targets: DataFrame, index: DataFrame | None = None
     }).drop("months")
 
 
-def _quantile(values: str, p: float) -> Column:
-    """The interpolated quantile of a sorted array, as ``percentile`` gives it."""
-    at = (F.size(values) - 1) * F.lit(p)
-    low, high = F.get(values, F.floor(at).cast("int")), F.get(values, F.ceil(at).cast("int"))
-    return F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high)
+def _with_norms(histories: DataFrame) -> DataFrame:
+    """Add ``norms``, a unit's past deseasonalised DEC in ascending order; NULL without a past month."""
+    factor = lambda m: F.col("factors")[period_month(m["period"])]
+    counts = lambda m: m["usable"] & ~m["denominator_outlier"] & factor(m).isNotNull()
+    norms = F.array_sort(F.transform(F.filter("past", counts), lambda m: m["dec_approx"] / factor(m)))
+    return histories.withColumn("norms", F.when(F.size("past") > 0, norms))
 
 
 def _with_baseline(histories: DataFrame) -> DataFrame:
     """Add count and quartiles of a unit's past deseasonalised DEC; all NULL without such a month."""
-    factor = lambda m: F.col("factors")[period_month(m["period"])]
-    counts = lambda m: m["usable"] & ~m["denominator_outlier"] & factor(m).isNotNull()
-    norms = F.array_sort(F.transform(F.filter("past", counts), lambda m: m["dec_approx"] / factor(m)))
     points = F.size("norms")
-    return histories.withColumn("norms", F.when(F.size("past") > 0, norms)).withColumns({
-        "points": F.when(points > 0, points), "q1": _quantile("norms", 0.25), "median": _quantile("norms", 0.5), "q3": _quantile("norms", 0.75),
+    return _with_norms(histories).withColumns({
+        "points": F.when(points > 0, points), "q1": array_quantile("norms", 0.25), "median": array_quantile("norms", 0.5), "q3": array_quantile("norms", 0.75),
     }).withColumn("iqr", F.col("q3") - F.col("q1")).drop("norms")
 
 
+def past_indicators(um: DataFrame, targets: DataFrame, index: DataFrame) -> DataFrame:
+    """Per target month and unit: the values behind its baseline, in ascending order as ``norms``."""
+    found = _with_norms(_histories(um, targets, index, carry=BASELINE))
+    return found.where(F.size("norms") > 0).select(F.col("t").alias("period"), "unit_id", "norms")
+
+
 def unit_baselines(um: DataFrame, targets: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Per target month and unit: count and quartiles of past deseasonalised DEC.
 
@@ -239,6 +244,16 @@ def absent_units(um: DataFrame, units: DataFrame, targets: DataFrame, failures:
     return found.select(F.col("t").alias("period"), "unit_id", F.col("owner").alias("utility_id"), "last_seen", F.col("absence_reason").alias("reason"))
 
 
+def severity_of(norm: Column, median: Column, q3: Column, iqr: Column, settings: Settings = DEFAULT) -> Column:
+    """How far a deseasonalised DEC lies outside of its unit's baseline."""
+    return (
+        F.when(norm > q3 + F.lit(settings.high_iqr) * iqr, F.lit("high"))
+        .when(norm > q3 + F.lit(settings.moderate_iqr) * iqr, F.lit("moderate"))
+        .when(norm < F.lit(settings.drop_ratio) * median, F.lit("drop"))
+        .otherwise(F.lit("normal"))
+    )
+
+
 def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFrame, settings: Settings = DEFAULT,
            index: DataFrame | None = None) -> DataFrame:
     """Classify every present or expected unit in each target month.
@@ -270,13 +285,7 @@ def detect(um: DataFrame, units: DataFrame, shifts: DataFrame, targets: DataFram
     )
     rows = rows.withColumn("status", status)
     norm, q3, iqr, med = F.col("dec_norm"), F.col("q3"), F.col("iqr"), F.col("median")
-    severity = F.when(
-        F.col("status") == "evaluated",
-        F.when(norm > q3 + F.lit(s.high_iqr) * iqr, F.lit("high"))
-        .when(norm > q3 + F.lit(s.moderate_iqr) * iqr, F.lit("moderate"))
-        .when(norm < F.lit(s.drop_ratio) * med, F.lit("drop"))
-        .otherwise(F.lit("normal")),
-    )
+    severity = F.when(F.col("status") == "evaluated", severity_of(norm, med, q3, iqr, s))
     rows = rows.withColumn("severity", severity)
     is_alert = F.col("severity").isin(*ALERT_SEVERITIES)
     # a window, as a join with the sums would classify all units twice; a fleet has one row per unit

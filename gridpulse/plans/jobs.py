@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import aggregation, alerts, causes, cleaning, detection, dimensions, merge, reports
-from gridpulse.operators import profiling, validation
+from gridpulse.operators import profiling, revalidation, validation, withdrawals
 from gridpulse.operators.bulletin import bulletins
 from gridpulse.plans import changes, publication
 from gridpulse.plans.ingest import dry_run_counters as _dry_run, rerun_detection as _rerun
@@ -244,6 +244,64 @@ def reconfigured_units(spark: SparkSession, source_dir: str) -> DataFrame:
     return detection.reconfigured_units(detect_anomalies(spark, source_dir), wh.table("level_shifts"))
 
 
+def _detected(spark, source_dir):
+    """Detection inputs, the seasonal index and the detections that rest on them."""
+    wh, um, targets = _detection_inputs(spark, source_dir)
+    index = checkpointed(detection.seasonal_index(um, targets))
+    return um, targets, index, detection.detect(um, wh.table("units"), wh.table("level_shifts"), targets, index=index)
+
+
+def log_scale_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Severities beside those of fences on a logarithmic scale, to judge that rule before changing to it."""
+    um, targets, index, found = _detected(spark, source_dir)
+    return revalidation.log_scale_alerts(found, um, targets, index)
+
+
+def log_scale_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many units of each month have each pair of present and logarithmic severity."""
+    return revalidation.severity_pairs(log_scale_alerts(spark, source_dir))
+
+
+def history_depth_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What loading each further year of files is worth to detection."""
+    um, targets, _, found = _detected(spark, source_dir)
+    known = [r.period // 12 for r in detection.known_periods(um).collect()]
+    years = sorted({y for y in known if y < max(known)})
+    return revalidation.history_depth_effect(found, um, targets, years)
+
+
+def regional_event_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether a utility's neighbours alerted too, which tells a storm from a fault of its own."""
+    wh = _wh(spark, source_dir)
+    homes = revalidation.home_states(wh.facts(), wh.table("municipalities"))
+    return revalidation.regional_event_check(fleet_saturation(spark, source_dir), homes)
+
+
+def _stale(spark, source_dir) -> tuple[DataFrame, DataFrame]:
+    """Stored outages marked by whether the republished file holds them, and the rows that its load inserted."""
+    wh, name = _wh(spark, source_dir), "outage_republished"
+    published = checkpointed(merge.to_facts(_clean(spark, source_dir, (name,))))
+    loads = [r for r in wh.run_snapshot() if r["status"] == "success"]
+    at = max((i for i, r in enumerate(loads) if r["source_file"] == name), default=None)
+    if at is None:  # rejected, so it inserted nothing
+        inserted = published.limit(0)
+    else:
+        before = wh.facts(loads[at - 1]["facts_version"]) if at else published.limit(0)
+        inserted = withdrawals.inserted_outages(published, before)
+    return checkpointed(withdrawals.mark_stale(wh.facts(), published, inserted)), inserted
+
+
+def stale_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored outages that the republished file no longer holds, with the rows that may replace moved ones."""
+    return withdrawals.stale_outages(*_stale(spark, source_dir))
+
+
+def withdrawn_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Indicators and alerts that rest on outages which are no longer published."""
+    um, _, index, found = _detected(spark, source_dir)
+    return withdrawals.withdrawn_by_month(_stale(spark, source_dir)[0], _wh(spark, source_dir).facts(), um, found, index)
+
+
 # ----------------------------------------------------------------- reports
 
 def _current(spark, source_dir) -> DataFrame:

@@ -52,6 +52,9 @@ BACKFILL_CHANGES = schema(
     ("source_file", S), ("period", I), ("units", L), ("detected_before", B), ("added", L), ("removed", L),
     ("reclassified", L), ("revised", L), ("changed", B),
 )
+HISTORY_DEPTH = schema(
+    ("first_year", I), ("period", I), ("evaluated", L), ("no_baseline", L), ("mean_points", D), ("alerts", L), ("gained", L), ("lost", L),
+)
 CAUSE_PAIRS = schema(("text", S), ("cause", S), ("detail", S), ("customer_hours", D))
 SEASONAL_INDEX = schema(("month", I), ("factor", D), ("period", I), ("run_id", L))
 
