@@ -85,6 +85,13 @@ def incoming_counts(current: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming rows that a merge stores: their key is new, or a compared value differs."""
+    c = current.select(*[F.col(x).alias("c_" + x) for x in FACT_KEY + COMPARED])
+    same = [F.col(x).eqNullSafe(F.col("c_" + x)) for x in FACT_KEY + COMPARED]
+    return incoming.join(c, same, "left_anti").select(*FACT_COLUMNS)
+
+
 def in_periods(periods: list) -> Column:
     """Whether a row's period is one of these, where None stands for NULL."""
     listed = F.col("period").isin([p for p in periods if p is not None])

@@ -132,7 +132,10 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     counters.update(counts)
     if touched:
         stored = wh.facts(facts_version, periods=touched)
-        wh.write_facts(merge.merge_periods(stored, incoming, touched), run_id, facts_version, touched)
+        at_once(
+            lambda: wh.write_facts(merge.merge_periods(stored, incoming, touched), run_id, facts_version, touched),
+            lambda: wh.write_versions(merge.changed_rows(current, incoming), run_id, raw.name),
+        )
         facts_version = run_id
     finished("merge", counters["inserted"] + counters["updated"])
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import aggregation, alerts, causes, cleaning, detection, dimensions, merge, reports
-from gridpulse.operators import profiling, revalidation, validation, withdrawals
+from gridpulse.operators import profiling, revalidation, validation, versions, withdrawals
 from gridpulse.operators.bulletin import bulletins
 from gridpulse.plans import changes, publication
 from gridpulse.plans.ingest import dry_run_counters as _dry_run, rerun_detection as _rerun
@@ -86,6 +86,20 @@ def outage_store(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, source_dir).facts().select(*merge.FACT_COLUMNS)
 
 
+def outage_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each outage, with the file that began it and the one that replaced it."""
+    return versions.outage_versions(build_warehouse(spark, source_dir).versions())
+
+
+def outages_after_load(spark: SparkSession, source_dir: str, source_file: str = "outage_current") -> DataFrame:
+    """Fact table as it stood after the latest load of a file."""
+    wh = build_warehouse(spark, source_dir)
+    loads = [r["run_id"] for r in wh.run_snapshot() if r["status"] == "success" and r["source_file"] == source_file]
+    if not loads:
+        raise ValueError(f"no successful load of {source_file}")
+    return versions.latest_versions(wh.versions(until=max(loads)))
+
+
 def ingest_outage_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Audit rows of the three loads, in load order."""
     wh = build_warehouse(spark, source_dir)

@@ -7,6 +7,7 @@ Layout under one root folder (any Hadoop-compatible path)::
     facts/v=<id>/period=<p>/       fact partitions a load rewrote (the periods it touched)
     facts_manifest/v=<id>/         per period, the run folder holding its current rows and
                                    the months in which its outages started
+    versions/run_id=<id>/          outages that a load inserted or replaced, as it stored them
     tables/<name>/v=<id>/          dimensions, denominators, level shifts, unit_months
     detections/period=<p>/run_id=<id>/
     seasonal_index/period=<p>/run_id=<id>/
@@ -204,6 +205,17 @@ class Warehouse:
         self.spark.createDataFrame(rows, schemas.FACTS_MANIFEST).coalesce(1).write.mode("overwrite").parquet(
             self.path("facts_manifest", f"v={run_id}"))
 
+    def write_versions(self, changed: DataFrame, run_id: int, source_file: str) -> None:
+        """Store the rows that a load inserts or replaces; nothing is written again for the others."""
+        rows = changed.withColumn("source_file", F.lit(source_file)).select(*schemas.OUTAGE_VERSIONS.names[:-1])
+        rows.write.mode("overwrite").parquet(self.path("versions", f"run_id={run_id}"))
+
+    def versions(self, until: int | None = None) -> DataFrame:
+        """Rows stored by successful loads, up to the run ``until``; folders of other runs are not read."""
+        ids = [i for i in self._successful_ids() if until is None or i <= until]
+        stored = self._read(self.path("versions"), schemas.OUTAGE_VERSIONS, may_be_new=True)
+        return stored.where(F.col("run_id").isin(ids))
+
     def table(self, name: str, version: int | None = None) -> DataFrame:
         v = version if version is not None else self._current().get("tables_version")
         if v is None:
