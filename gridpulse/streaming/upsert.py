@@ -2,36 +2,49 @@
 
 Raw files land in ``<landing>/<source name>/*.parquet`` and are consumed by a
 Structured Streaming file source in micro-batches of any size and order.
-Each micro-batch (``foreachBatch``) updates three versioned tables under the
-store root:
+Each micro-batch (``foreachBatch``) updates three tables under the store root:
 
 ``candidates``  per source file and (utility, code, start) the preferred row
                 so far; the preference is a total order, so combining
                 batches in any order gives the batch cleaning's result.
 ``facts``       per fact key the row of the latest publication (by the file's
                 generation date) holding it, as a keyed upsert gives.
-``volumes``     per unit and reporting month: events, affected and
-                customer-minutes, maintained by adding the contribution of
-                changed fact rows and subtracting the one they replace.
+``volumes``     per start month, unit and reporting month: events, affected and
+                customer-minutes.
 
-A batch writes its versions under its batch id and then a commit marker.
-Replaying a batch after a restart rebuilds the same versions from the last
+All three are split by the month in which outages started. The start belongs to every key,
+so a row can only change what its own month holds, and a batch writes again just the months
+that it has rows for. Corrections and late rows need no other care: the volumes of a
+month that changed are added up again from its facts.
+
+A batch writes its months under its batch id, then which version holds each month, and
+then a commit marker. Replaying a batch after a restart rebuilds the same versions from the last
 committed state, so nothing is applied twice and nothing is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gridpulse import schemas
+from gridpulse.functions.columns import period_of
 from gridpulse.operators import cleaning
-from gridpulse.operators.merge import COMPARED, FACT_COLUMNS, FACT_KEY
+from gridpulse.operators.merge import FACT_COLUMNS, FACT_KEY
 from gridpulse.sources.raw import adapt_new
 
 PUBLISHED = "_published"  # the generation date stated in a raw row
-VOLUME_COLUMNS = ["unit_id", "period", "events", "affected", "customer_minutes"]
+MONTH = "start_month"  # splits every table of the store
+VOLUMES = schemas.schema(
+    ("unit_id", schemas.L), ("period", schemas.I), ("events", schemas.L), ("affected", schemas.L), ("customer_minutes", schemas.L),
+)
+# per start month: the batch that wrote it last, and the files with rows in it
+MONTHS = schemas.schema((MONTH, schemas.I), ("version", schemas.L), ("source_files", T.ArrayType(schemas.S)))
+FILES = schemas.schema(("source_file", schemas.S), ("date", T.DateType()))
 
 
 class StreamingStore:
@@ -54,54 +67,77 @@ class StreamingStore:
             raise
         return sorted(r.batch_id for r in rows)
 
-    def _latest_before(self, batch_id: int) -> int | None:
-        done = [b for b in self.committed() if b < batch_id]
-        return done[-1] if done else None
+    def _state(self, name: str, schema: T.StructType, version: int | None) -> list:
+        """What a batch noted about months or files; both are few, so they are read whole."""
+        return self.spark.read.schema(schema).parquet(self.path(name, f"v={version}")).collect() if version is not None else []
 
-    def _read(self, name: str, version: int | None, schema) -> DataFrame:
-        if version is None:
+    def months(self, version: int | None = None) -> dict[int, T.Row]:
+        """Start month -> its state after a batch, by default the last one."""
+        v = version if version is not None else max(self.committed(), default=None)
+        return {r[MONTH]: r for r in self._state("months", MONTHS, v)}
+
+    def _read(self, name: str, versions: dict[int, int], schema: T.StructType) -> DataFrame:
+        """The given months of a table, each from the batch that wrote it last."""
+        if not versions:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(name, f"v={version}"))
+        paths = [self.path(name, f"v={v}", f"{MONTH}={m}") for m, v in sorted(versions.items())]
+        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(*paths).select(*schema.names)
 
-    def _candidate_schema(self):
-        from pyspark.sql import types as T
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        (
+            rows.hint("rebalance", MONTH)  # splits a month that is too large for one task
+            .write.mode("overwrite").partitionBy(MONTH).parquet(self.path(name, f"v={batch_id}"))
+        )
 
+    def _note(self, rows: list, schema: T.StructType, name: str, batch_id: int) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(self.path(name, f"v={batch_id}"))
+
+    def _candidate_schema(self) -> T.StructType:
         stage = adapt_new(self.spark.createDataFrame([], raw_new_schema()), "x").schema
         return T.StructType(stage.fields + [T.StructField(PUBLISHED, T.DateType(), True)])
 
-    def candidates(self, version: int | None = None) -> DataFrame:
-        v = version if version is not None else (self.committed() or [None])[-1]
-        return self._read("candidates", v, self._candidate_schema())
-
     def facts(self, version: int | None = None) -> DataFrame:
-        v = version if version is not None else (self.committed() or [None])[-1]
-        return self._read("facts", v, schemas.FACTS)
+        return self._read("facts", {m: r.version for m, r in self.months(version).items()}, schemas.FACTS)
 
     def volumes(self, version: int | None = None) -> DataFrame:
-        v = version if version is not None else (self.committed() or [None])[-1]
-        schema = schemas.schema(("unit_id", schemas.L), ("period", schemas.I), ("events", schemas.L),
-                                ("affected", schemas.L), ("customer_minutes", schemas.L))
-        return self._read("volumes", v, schema)
+        """Volumes per unit and reporting month, over all months in which its outages started."""
+        parts = self._read("volumes", {m: r.version for m, r in self.months(version).items()}, VOLUMES)
+        return parts.groupBy("unit_id", "period").agg(*[F.sum(c).alias(c) for c in VOLUMES.names[2:]])
 
     # ----- one micro-batch
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.committed():
+        done = self.committed()
+        if batch_id in done:
             return  # already applied before a restart
-        prev = self._latest_before(batch_id)
-        stage = batch_stage(batch)
-        dated = cleaning.drop_undated(stage)
-        old_cands = self.candidates(prev)
-        cands = cleaning.dedupe_by_precision(old_cands.unionByName(dated), extra_keys=("source_file",)).drop("seq")
-        cands.write.mode("overwrite").parquet(self.path("candidates", f"v={batch_id}"))
-        cands = self.candidates(batch_id)
-
-        facts = latest_publication(cands)
-        facts.write.mode("overwrite").partitionBy("period").parquet(self.path("facts", f"v={batch_id}"))
-        facts = self.facts(batch_id)
-
-        vols = apply_volume_changes(self.volumes(prev), self.facts(prev), facts)
-        vols.write.mode("overwrite").parquet(self.path("volumes", f"v={batch_id}"))
-
+        last = max((b for b in done if b < batch_id), default=None)
+        months = self.months(last) if last is not None else {}
+        dates = {r.source_file: r.date for r in self._state("files", FILES, last)}
+
+        stage = batch_stage(batch).withColumn(MONTH, start_month())
+        dated = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
+        arrived = stage.groupBy("source_file", F.when(dated, F.col(MONTH)).alias(MONTH)).agg(F.max(PUBLISHED).alias("date")).collect()
+        before, files = dict(dates), {m: set(r.source_files) for m, r in months.items()}
+        for r in arrived:
+            dates[r.source_file] = max(dates.get(r.source_file) or dt.date.min, r.date or dt.date.min)
+            if r[MONTH] is not None:
+                files.setdefault(r[MONTH], set()).add(r.source_file)
+        # a file that turns out to be newer than its first rows said may now win in any month that it has rows in
+        newer = {f for f, date in before.items() if dates[f] != date}
+        touched = {r[MONTH] for r in arrived} - {None} | {m for m, held in files.items() if held & newer}
+
+        if touched:
+            stored = self._read("candidates", {m: months[m].version for m in touched & months.keys()}, self._candidate_schema())
+            both = stored.withColumn(MONTH, start_month()).unionByName(cleaning.drop_undated(stage))
+            self._write(cleaning.dedupe_by_precision(both, extra_keys=("source_file",)).drop("seq"), "candidates", batch_id)
+            written = dict.fromkeys(touched, batch_id)
+            known = self.spark.createDataFrame(list(dates.items()), FILES)
+            facts = latest_publication(self._read("candidates", written, self._candidate_schema()), known)
+            self._write(facts.withColumn(MONTH, start_month()), "facts", batch_id)
+            self._write(month_volumes(self._read("facts", written, schemas.FACTS)), "volumes", batch_id)
+
+        state = [(m, batch_id if m in touched else months[m].version, sorted(held)) for m, held in files.items()]
+        self._note(state, MONTHS, "months", batch_id)
+        self._note(list(dates.items()), FILES, "files", batch_id)
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(self.path("commits"))
 
     # ----- driving the stream
@@ -117,9 +153,11 @@ class StreamingStore:
         return w.start()
 
 
-def raw_new_schema():
-    from pyspark.sql import types as T
+def start_month() -> Column:
+    return period_of(F.year("started_at"), F.month("started_at"))
+
 
+def raw_new_schema() -> T.StructType:
     L, S, TS = T.LongType(), T.StringType(), T.TimestampNTZType()
     cols = [
         ("datgeracaoconjuntodados", T.DateType()), ("numcnpjdistribuidora", L), ("sigagente", S), ("nomagente", S),
@@ -141,41 +179,26 @@ def batch_stage(batch: DataFrame) -> DataFrame:
     return adapt_new(batch, src, extra=(F.col("datgeracaoconjuntodados").alias(PUBLISHED),))
 
 
-def latest_publication(cands: DataFrame) -> DataFrame:
+def latest_publication(cands: DataFrame, files: DataFrame) -> DataFrame:
     """Per fact key the canonical row of the latest publication holding it.
 
-    Files are ordered by generation date, then name. The date is one per file, as
+    Files are ordered by generation date, then name. ``files`` gives the date of each, as
     single rows may lack it; there is one row per file to broadcast.
     """
-    files = cands.groupBy("source_file").agg(F.max(PUBLISHED).alias("_date"))
     clean = cleaning.canonical_outages(cands.withColumn("seq", F.lit(1))).join(F.broadcast(files), "source_file")
     best = clean.groupBy(*FACT_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS if c not in FACT_KEY]), F.struct("_date", "source_file")).alias("_r")
+        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS if c not in FACT_KEY]), F.struct("date", "source_file")).alias("_r")
     )
     return best.select(*FACT_KEY, *[F.col("_r").getField(c).alias(c) for c in FACT_COLUMNS if c not in FACT_KEY])
 
 
-def _contrib(facts: DataFrame, sign: int) -> DataFrame:
-    return facts.select(
-        "unit_id", "period", F.lit(sign).cast("long").alias("events"),
-        (F.lit(sign) * F.col("affected").cast("long")).alias("affected"),
-        (F.lit(sign) * F.col("affected").cast("long") * F.col("duration_min").cast("long")).alias("customer_minutes"),
-    )
-
-
-def apply_volume_changes(volumes: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Volumes after replacing the contribution of every changed fact row."""
-    o = old.select(*FACT_COLUMNS).withColumn("_h", F.xxhash64(*COMPARED, "duration_min"))
-    n = new.select(*FACT_COLUMNS).withColumn("_h", F.xxhash64(*COMPARED, "duration_min"))
-    removed = o.join(n.select(*FACT_KEY, "_h"), on=[*FACT_KEY, "_h"], how="left_anti")
-    added = n.join(o.select(*FACT_KEY, "_h"), on=[*FACT_KEY, "_h"], how="left_anti")
-    delta = _contrib(removed, -1).unionByName(_contrib(added, 1))
-    total = volumes.select(*VOLUME_COLUMNS).unionByName(delta)
-    out = total.groupBy("unit_id", "period").agg(
-        F.sum("events").alias("events"), F.sum("affected").alias("affected"),
-        F.sum("customer_minutes").alias("customer_minutes"),
+def month_volumes(facts: DataFrame) -> DataFrame:
+    """Volumes per start month, unit and reporting month."""
+    affected = F.col("affected").cast("long")
+    return facts.groupBy(start_month().alias(MONTH), "unit_id", "period").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(affected).alias("affected"),
+        F.sum(affected * F.col("duration_min").cast("long")).alias("customer_minutes"),
     )
-    return out.filter(F.col("events") != 0)
 
 
 def unit_month_volumes(volumes: DataFrame) -> DataFrame:

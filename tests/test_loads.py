@@ -65,6 +65,30 @@ def test_stream_orders_files_whose_rows_lack_a_date(spark, scratch):
     assert {r.outage_code: r.affected for r in store.facts().collect()} == {"A": 2, "B": 5}
 
 
+def test_stream_batches_write_only_their_months(spark, scratch):
+    store = StreamingStore(spark, f"{scratch}/stream")
+    jan, feb = 2026 * 12, 2026 * 12 + 1
+    february = {"codinterrupcao": "B", "datiniciointerrupcao": dt(2026, 2, 3), "datfiminterrupcao": dt(2026, 2, 3, 1), "mescompetencia": 2}
+    old, new = date(2026, 8, 1), date(2026, 10, 1)
+    batches = [
+        ("a", [{}, february]),
+        ("b", [{"qtdconsumidoresafetados": 7, "mescompetencia": 2, "datgeracaoconjuntodados": None}]),  # not yet known to be newer
+        ("a", [{"datiniciointerrupcao": None}]),
+        ("b", [february | {"datgeracaoconjuntodados": new}]),  # now file b wins in January too
+        ("a", [february | {"codinterrupcao": "C", "datgeracaoconjuntodados": old}]),
+    ]
+    written, volumes = [], []
+    for i, (name, rows) in enumerate(batches):
+        for _ in range(2):  # a replayed batch changes nothing
+            store.process_batch(raw_rows(spark, rows).withColumn("_path", F.lit(f"/landing/{name}/part.parquet")), i)
+        written.append({m: r.version for m, r in store.months().items()})
+        volumes.append({r.period: (r.events, r.affected, r.customer_minutes) for r in store.volumes().collect()})
+    assert written == [{jan: 0, feb: 0}, {jan: 1, feb: 0}, {jan: 1, feb: 0}, {jan: 3, feb: 3}, {jan: 3, feb: 4}]
+    first = {jan: (1, 5, 300), feb: (1, 5, 300)}
+    assert volumes == [first, first, first, {feb: (2, 12, 720)}, {feb: (3, 17, 1020)}]
+    assert store.facts(version=0).count() == 2 and store.facts().count() == 3
+
+
 def test_violations_count_cleaned_rows(spark, scratch):
     rows = [{"mescompetencia": 13}, {"mescompetencia": 13}, {"codinterrupcao": "B", "qtdconsumidoresafetados": None},
             {"codinterrupcao": "C", "numcnpjdistribuidora": 2, "codmunicipioibge": 9900001}]
