@@ -2,10 +2,11 @@
 
 Random projections bring each vector to a few points in eight dimensions, one per table, and
 each point to the nearest lattice points. Vectors with a high cosine fall into a common cell
-in some table; probing a second cell in every table catches pairs next to a border. All
-pairs of a cell are verified by their cosine with matrix products inside tasks, so what
-leaves a task is one row per vector, never one per pair. A cell with very many vectors is
-dealt into blocks, and each pair of blocks is a task of its own.
+in some table; probing a second cell in every table catches pairs next to a border. Cells are
+counted by their keys alone, and vectors travel only to cells that they share. All
+pairs of a cell are verified by their cosine inside tasks, so what
+leaves a task is one row per vector and cell, never one per pair. Tasks take many cells at once; a cell
+with very many vectors is dealt into blocks, and each pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from gridpulse.llm.session import written
 from gridpulse.llm.words import mix
 
 TABLES, PROBES = 5, 2
-BLOCK = 2000  # vectors of one cell compared in one task
+BLOCK = 2000  # vectors of one cell compared at once
+PACK = 8000  # vectors, of many cells, that a task holds at a time
+SMALL = 32  # pairs of cells up to this size are compared together
 
 
 def _flip(rounded: np.ndarray, error: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -89,6 +92,77 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def _pairs(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs within each of the groups that follow one another, as row numbers."""
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    rows = np.arange(len(ends))
+    later = ends - rows - 1
+    a = np.repeat(rows, later)
+    return a, a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
+
+
+def _similar(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a row and a column whose cosine is high enough."""
+    for at in range(0, len(rows), 256):
+        a, b = np.nonzero(vectors[rows[at : at + 256]] @ vectors[columns].T >= cosine)
+        yield rows[at + a], columns[b]
+
+
+def _linked(pack: pa.Table, cosine: float) -> pa.Table:
+    """Compare the vectors of every cell, or pair of blocks, in a pack of vectors of one length.
+
+    Returns, for vectors with links, how many they have here and the least vector they reach.
+    """
+    pack = pack.sort_by([(x, "ascending") for x in ("cell", "left", "right")])
+    vectors, copies, first = _vectors(pack), pack["copies"].to_numpy(), pack["first"].to_numpy()
+    cell, left, right, side = (pack[x].to_numpy() for x in ("cell", "left", "right", "block"))
+    new = np.flatnonzero((np.diff(cell) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)) + 1
+    starts = np.concatenate([[0], new])
+    sizes = np.diff(np.append(starts, len(pack)))
+    small = (sizes <= SMALL) & (left[starts] == right[starts])
+    found = []
+
+    def keep(a: np.ndarray, b: np.ndarray) -> None:
+        if not len(a):
+            return
+        # a pair that meets in several cells counts in the least of them
+        rows, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        keys = cells(vectors[rows], pack["label"].to_numpy()[rows], cosine)
+        one, other = keys[place[: len(a)]], keys[place[len(a) :]]
+        common = np.full(len(a), np.uint64(2**64 - 1))
+        for t in range(TABLES):
+            for p in range(PROBES):
+                met = (one[:, t, p][:, None] == other[:, t]).any(axis=1)
+                common = np.where(met, np.minimum(common, one[:, t, p]), common)
+        here = common == cell[a].astype(np.uint64)
+        found.append((a[here], b[here]))
+
+    members = np.flatnonzero(np.repeat(small, sizes))
+    a, b = _pairs(sizes[small])
+    step = max(1, 2**22 // max(1, vectors.shape[1]))
+    for at in range(0, len(a), step):
+        one, other = members[a[at : at + step]], members[b[at : at + step]]
+        near = np.einsum("ij,ij->i", vectors[one], vectors[other]) >= cosine
+        keep(one[near], other[near])
+    for start, size in zip(starts[~small], sizes[~small]):
+        here = np.arange(start, start + size)
+        l, r = left[start], right[start]
+        for a, b in _similar(vectors, here[side[here] == l], here[side[here] == r], cosine):
+            once = a < b if l == r else slice(None)
+            keep(a[once], b[once])
+    if not found:
+        return pa.table({"first": first[:0], "n": first[:0], "root": first[:0]})
+    a, b = map(np.concatenate, zip(*found))
+    counts = np.zeros(len(first), np.int64)
+    np.add.at(counts, a, copies[b])
+    np.add.at(counts, b, copies[a])
+    order = np.argsort(first, kind="stable")
+    rank = np.argsort(order)
+    root = first[order[_roots(len(first), rank[a], rank[b])[rank]]]
+    linked = counts > 0
+    return pa.table({"first": first[linked], "n": counts[linked], "root": root[linked]})
+
+
 def link_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``cosine``.
 
@@ -96,67 +170,51 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     holds nulls or non-finite values, or has no label, is linked with nothing, and so are
     vectors of different lengths. Returns one row per input row: ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (the least ``vec_id`` reachable by links) and
-    ``kept`` (whether that is the vector itself). Equal vectors are compared once, as one.
+    ``kept`` (whether that is the vector itself). Equal vectors are compared once, as one. An
+    empty table gives no rows.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.col("label").cast("long").alias("label"))
+    kind = "array<float>" if embeddings.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    rows = embeddings.select("vec_id", F.col("embedding").cast(kind).alias("embedding"), F.col("label").cast("long").alias("label"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
-    single = written(sound.groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "vectors")
+    sound = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    name = [F.xxhash64("label", "embedding").alias("name"), F.xxhash64("embedding", F.lit(1)).alias("name2")]  # 128 bits tell vectors apart
+    names = ["name", "name2"]
+    single = rows.where(sound).groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    single = written(single.select("*", *name), "vectors")
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["embedding"].value_lengths().to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                keys = cells(_vectors(part), part["label"].to_numpy(), cosine).reshape(len(part), -1)
-                for at in range(keys.shape[1]):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[:, at].astype(np.int64)), *part.columns], names=["cell", *part.schema.names])
-
-    placed = single.mapInArrow(spread, "cell long, label long, embedding array<double>, first long, copies long")
-    crowds = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
-    shared = placed.join(crowds, "cell").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+                keys = cells(_vectors(part), part["label"].to_numpy(), cosine).reshape(len(part), -1).astype(np.int64)
+                each = pa.array(np.repeat(np.arange(len(part)), keys.shape[1]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *[part[x].take(each) for x in names]], names=["cell", *names])
+
+    placed = single.select("label", "embedding", *names).mapInArrow(place, "cell long, name long, name2 long")
+    crowds = placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowds = written(crowds.select("cell", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "cells")
+    moved = crowds.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    shared = placed.join(crowds.drop("n"), "cell").join(single, names)
+    block = F.pmod("name", "blocks").cast("int")
+    shared = shared.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     shared = shared.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
+    pack = F.pmod(F.xxhash64("cell", "left", "right"), F.lit(-(-moved // PACK) or 1))
+    shared = shared.select(
+        pack.alias("pack"), F.size("embedding").alias("size"), "cell", "left", "right", "block", "label", "embedding", "first", "copies"
+    )
 
     def compare(table: pa.Table) -> pa.Table:
-        vectors, copies, first = _vectors(table), table["copies"].to_numpy(), table["first"].to_numpy()
-        cell, left, right = (table[x][0].as_py() for x in ("cell", "left", "right"))
-        side = table["block"].to_numpy()
-        keys = cells(vectors, table["label"].to_numpy(), cosine)
-        rows, columns = np.flatnonzero(side == left), np.flatnonzero(side == right)
-        links, counts = [], np.zeros(len(first), np.int64)
-        for at in range(0, len(rows), 256):
-            some = rows[at : at + 256]
-            a, b = np.nonzero(vectors[some] @ vectors[columns].T >= cosine)
-            a, b = some[a], columns[b]
-            if left == right:
-                once = first[a] < first[b]
-                a, b = a[once], b[once]
-            # a pair that meets in several cells counts in the least of them
-            common = np.full(len(a), np.uint64(2**64 - 1))
-            for t in range(TABLES):
-                for p in range(PROBES):
-                    met = (keys[a, t, p][:, None] == keys[b, t]).any(axis=1)
-                    common = np.where(met, np.minimum(common, keys[a, t, p]), common)
-            here = common == np.uint64(cell % 2**64)
-            a, b = a[here], b[here]
-            np.add.at(counts, a, copies[b])
-            np.add.at(counts, b, copies[a])
-            links.append((a, b))
-        a, b = map(np.concatenate, zip(*links)) if links else (rows, rows)
-        order = np.argsort(first)
-        rank = np.argsort(order)
-        root = first[order[_roots(len(first), rank[a], rank[b])[rank]]]
-        linked = counts > 0
-        return pa.table({"first": first[linked], "n": counts[linked], "root": root[linked]})
-
-    found = written(shared.groupBy("cell", "left", "right").applyInArrow(compare, "first long, n long, root long"), "cosines")
+        return _linked(table, cosine)
+
+    found = written(shared.groupBy("pack", "size").applyInArrow(compare, "first long, n long, root long"), "cosines")
     groups = connected_components(found.select(F.col("first").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("first").agg(F.sum("n").alias("n"))
-    told = single.join(counts, "first", "left").join(groups.withColumnRenamed("id", "first"), "first", "left").select(
-        "label", "embedding", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
+    told = single.select(*names, "first", "copies").join(counts, "first", "left").join(groups.withColumnRenamed("id", "first"), "first", "left").select(
+        *names, (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component_id")
     )
-    return rows.join(told, ["label", "embedding"], "left").select(
+    named = rows.select("vec_id", *[F.when(sound, x).alias(y) for x, y in zip(name, names)])
+    return named.join(told, names, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
     )

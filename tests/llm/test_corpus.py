@@ -235,19 +235,49 @@ def test_url_rules(spark):
     assert got == dict(enumerate(cases.values()))
 
 
-def test_linked_vectors_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("kind, block, small", [("double", 2000, 32), ("float", 2, 32), ("double", 3, 0)])
+def test_linked_vectors_equal_brute_force(spark, monkeypatch, kind, block, small):
     ship_package(spark)
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 16))
-    vectors = np.concatenate([base, base[:10] + rng.normal(size=(10, 16)) * 0.05, base[:3], np.zeros((1, 16))])
+    chain = base[20] + np.arange(12)[:, None] * 0.12 * rng.normal(size=16)  # neighbours are linked, the ends are not
+    vectors = np.concatenate([base, base[:10] + rng.normal(size=(10, 16)) * 0.05, base[:3], chain, chain, np.zeros((1, 16))])
+    vectors = vectors.astype(np.float32).astype(float)
+    vectors[5, 3] = 0.0
     rows = [(i, v.tolist(), int(i % 2 == 0)) for i, v in enumerate(vectors)]
-    rows += [(100, None, 1), (101, [None, 1.0], 1), (102, [float("nan")] * 16, 1), (103, base[0].tolist(), None), (104, [1.0], 1), (105, [], 0)]
-    monkeypatch.setattr(lattice_dedup, "BLOCK", 2)
-    got = {r.vec_id: r.n_links for r in lattice_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
-    unit = vectors[:-1] / np.linalg.norm(vectors[:-1], axis=1)[:, None]
-    same = np.arange(len(unit)) % 2
-    links = ((unit @ unit.T >= 0.98) & (same[:, None] == same)).sum(axis=1) - 1
-    assert got == dict(enumerate([*links.tolist(), 0])) | dict.fromkeys(range(100, 106), 0)
+    rows += [(99, [-0.0 if x == 0 else x for x in rows[5][1]], rows[5][2])]
+    odd = [(100, None, 1), (101, [None, 1.0], 1), (102, [float("nan")] * 16, 1), (103, base[0].tolist(), None), (104, [1.0], 1), (105, [], 0)]
+    monkeypatch.setattr(lattice_dedup, "BLOCK", block)
+    monkeypatch.setattr(lattice_dedup, "SMALL", small)
+    table = spark.createDataFrame(rows + odd, f"vec_id long, embedding array<{kind}>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in lattice_dedup.link_vectors(table).collect()}
+
+    links = {i: {j for j, w, m in rows if j != i and m == l and any(v) and any(w) and _cosine(v, w) >= 0.98} for i, v, l in rows}
+    expected = {r[0]: (0, r[0], True) for r in odd}
+    for i in links:
+        reached, new = {i}, {i}
+        while new:
+            new = set().union(*(links[j] for j in new)) - reached
+            reached |= new
+        expected[i] = (len(links[i]), min(reached), min(reached) == i)
+    assert got == expected
+    assert lattice_dedup.link_vectors(table.where("vec_id < 0")).count() == 0
+
+
+def _cosine(v, w):
+    return np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w)
+
+
+@pytest.mark.parametrize("size", [64, 384])
+def test_pairs_at_the_limit_share_a_cell(size):
+    rng = np.random.default_rng(size)
+    one, other = rng.normal(size=(2, 20000, size))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    other -= (other * one).sum(axis=1)[:, None] * one
+    other = 0.98 * one + np.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1)[:, None]
+    label = np.zeros(len(one), np.int64)
+    a, b = (lattice_dedup.cells(x, label, 0.98) for x in (one, other))
+    assert (a[:, :, :, None] == b[:, :, None, :]).any(axis=(1, 2, 3)).mean() > 0.98
 
 
 def test_main_text():
