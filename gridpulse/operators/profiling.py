@@ -111,18 +111,27 @@ def entity_overlap(left: RawFile, right: RawFile) -> DataFrame:
 
 
 def key_candidates(files: list[RawFile]) -> DataFrame:
-    """Rows against distinct tuples for candidate keys of new-layout files (NULL equal to NULL)."""
+    """Rows against distinct tuples for candidate keys of new-layout files (NULL equal to NULL).
+
+    Keys that extend one another are counted from the longest to the shortest, each from the
+    distinct values of the one before, so no row is sent once per candidate.
+    """
+    nested = [("code_feeder_start", "feeder"), ("code_start", "start"), ("code", None)]  # what to leave out next
+    names = ["code", "code_start", "code_feeder_start", "event_occurrence_code"]
     out = []
     for f in files:
-        u, c, s, fd = _role(f, "utility"), _role(f, "code"), F.col(START), _role(f, "feeder")
-        cands = {
-            "code": [u, c], "code_start": [u, c, s], "code_feeder_start": [u, c, fd, s],
-            "event_occurrence_code": [u, F.col("codevento"), F.col("codocorrencia"), c],
-        }
-        agg = f.raw.agg(F.count(F.lit(1)).alias("rows"),
-                        *[F.count_distinct(F.struct(*v)).alias(k) for k, v in cands.items()])
-        pairs = ", ".join(f"'{k}', `{k}`" for k in cands)
-        long = agg.select("rows", F.expr(f"stack({len(cands)}, {pairs}) as (candidate, distinct)"))
+        keys = {"utility": _role(f, "utility"), "code": _role(f, "code"), "start": F.col(START), "feeder": _role(f, "feeder")}
+        left, counted = list(keys), {"rows": F.sum("rows")}
+        level = f.raw.select(*[c.alias(k) for k, c in keys.items()], F.lit(1).alias("rows"))
+        for name, dropped in nested:
+            level = level.groupBy(*left).agg(*[c.alias(k) for k, c in counted.items()]).withColumn(name, F.lit(1))
+            counted[name] = F.sum(name)
+            left = [k for k in left if k != dropped]
+        chain = level.agg(*[F.coalesce(c, F.lit(0)).alias(k) for k, c in counted.items()])
+        events = f.raw.select(keys["utility"], "codevento", "codocorrencia", keys["code"]).distinct().agg(F.count(F.lit(1)).alias(names[3]))
+        pairs = ", ".join(f"'{k}', `{k}`" for k in names)
+        both = chain.crossJoin(events)  # one row each
+        long = both.select("rows", F.expr(f"stack({len(names)}, {pairs}) as (candidate, distinct)"))
         out.append(long.select(
             F.lit(f.name).alias("source_file"), "candidate", "rows", "distinct",
             (F.col("rows") - F.col("distinct")).alias("repeated"),
