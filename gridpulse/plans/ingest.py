@@ -43,6 +43,10 @@ class LoadRejected(RuntimeError):
     """A file breaks a rule that must hold before anything is written."""
 
 
+class LoadOvertaken(RuntimeError):
+    """Another load finished since this one began, so publishing this one would undo it."""
+
+
 def file_checks(clean: DataFrame, settings: Settings = DEFAULT) -> list[str]:
     """Reasons to reject a cleaned file; empty when it may load."""
     shared = dimensions.ownership_conflicts(clean).select(F.lit("shared").alias("rule"), F.col("unit_id").alias("id"))
@@ -174,6 +178,9 @@ def _load(spark, wh: Warehouse, raw: RawFile, rec: dict, cutoff, detect, setting
     counters["absent_utilities"] = absent_utilities
     if detect:
         finished("detection", detected)
+    wh.refresh()
+    if (wh.latest_success() or {}).get("run_id") != prev.get("run_id"):
+        raise LoadOvertaken(f"another load finished while {raw.name} was loading; load it again")
     return wh.close_run(rec, "success", facts_version=facts_version, tables_version=run_id, **counters)
 
 

@@ -27,6 +27,8 @@ partition only (dynamic partition overwrite).
 from __future__ import annotations
 
 import datetime as dt
+import random
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -117,12 +119,18 @@ class Warehouse:
         return self._snapshot
 
     def next_run_id(self) -> int:
-        return max((r["run_id"] for r in self.run_snapshot()), default=0) + 1
+        """An id above all earlier ones that no load started elsewhere takes: the time and three random digits."""
+        now = time.time_ns() // 1000 * 1000 + random.randrange(1000)
+        return max([now, *(r["run_id"] + 1 for r in self.run_snapshot())])
 
     def latest_success(self) -> dict | None:
         ok = [r for r in self.run_snapshot() if r["status"] == "success"]
         return max(ok, key=lambda r: r["run_id"]) if ok else None
 
+    def refresh(self) -> None:
+        """See the loads made elsewhere since this handle read the audit."""
+        self._snapshot = None
+
     def append_run_state(self, record: dict) -> None:
         row = {f.name: record.get(f.name) for f in schemas.RUNS.fields}
         self.spark.createDataFrame([row], schemas.RUNS).coalesce(1).write.mode("append").parquet(self.path("runs"))
@@ -130,7 +138,7 @@ class Warehouse:
             self._snapshot = [r for r in self._snapshot if r["run_id"] != row["run_id"]] + [row]
 
     def open_run(self, source_file: str, layout: str | None, cutoff: int | None, year: int | None = None) -> dict:
-        self._snapshot = None  # run ids must see every load made so far
+        self.refresh()  # a load builds on the latest one
         record = {
             "run_id": self.next_run_id(), "state_seq": 0, "status": "running",
             "started_at": dt.datetime.now(dt.timezone.utc), "source_file": source_file,

@@ -2,10 +2,11 @@
 
 from datetime import date, datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.operators import aggregation, merge
-from gridpulse.plans import jobs
+from gridpulse.plans import ingest, jobs
 from gridpulse.plans.ingest import ingest_file
 from gridpulse.plans.warehouse import build_warehouse
 from gridpulse.sources.raw import RawFile
@@ -131,3 +132,28 @@ def test_repeated_loads_change_no_row(spark, scratch):
         found.append(sorted(tuple(r) for r in wh.facts().select("feeder", "seq", "affected").collect()))
     assert found[0] == [("", 1, 5), ("", 2, 5), ("", 3, 5), ("F", 1, 5)] and found[1:] == found[:1] * 2
     assert record["unchanged"] == 4
+
+
+def test_load_overtaken_by_another_does_not_undo_it(spark, scratch, monkeypatch):
+    wh, elsewhere = (Warehouse(spark, f"{scratch}/store") for _ in range(2))
+    for name in "ab":
+        raw_rows(spark, [{"codinterrupcao": name}]).write.parquet(f"{scratch}/{name}.parquet")
+    checks = ingest.file_checks
+
+    def meanwhile(*args):
+        monkeypatch.setattr(ingest, "file_checks", checks)
+        ingest_file(spark, elsewhere, f"{scratch}/b.parquet", detect=False)
+        return checks(*args)
+
+    monkeypatch.setattr(ingest, "file_checks", meanwhile)
+    with pytest.raises(ingest.LoadOvertaken):
+        ingest_file(spark, wh, f"{scratch}/a.parquet", detect=False)
+    assert [r.outage_code for r in wh.facts().collect()] == ["b"]
+    ingest_file(spark, wh, f"{scratch}/a.parquet", detect=False)
+    assert sorted(r.outage_code for r in wh.facts().collect()) == ["a", "b"]
+    assert wh.runs().groupBy("status").count().orderBy("status").collect() == [("failure", 1), ("success", 2)]
+
+
+def test_loads_started_together_get_different_ids(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/store")
+    assert len({wh.next_run_id() for _ in range(1000)}) == 1000
