@@ -3,7 +3,10 @@
 import json
 import re
 
+from gridpulse import schemas
+from gridpulse.operators import cleaning, merge
 from gridpulse.plans import jobs
+from gridpulse.sources.raw import RawFile
 
 
 def _plan(df) -> str:
@@ -42,3 +45,15 @@ def test_no_unpartitioned_window_over_facts(spark, sf001):
         assert _unpartitioned_windows(getattr(jobs, name)(spark, sf001)) == 0, name
     # the check itself sees a global window where one is meant: months ranked newest first
     assert _unpartitioned_windows(jobs.detected_periods(spark, sf001)) >= 1
+
+
+def _moves(df) -> int:
+    return len(re.findall(r"\bExchange\b", _plan(df)))
+
+
+def test_loads_move_outages_once_to_clean_and_once_to_merge(spark, sf001):
+    for name in ("outage_legacy", "outage_current"):
+        raw = RawFile(spark, f"{sf001}/{name}.parquet")
+        assert _moves(cleaning.clean_outages(raw.stage(), raw.layout)) == 1, name
+    rows = spark.createDataFrame([], schemas.FACTS)
+    assert _moves(merge.classify_merge(rows, rows)) == 1
