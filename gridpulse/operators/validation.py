@@ -2,7 +2,7 @@
 
 Each rule is a count over the cleaned rows of one file (or distinct ids where
 stated). Rules re-express the fact table's declared constraints as one
-aggregation per file instead of per-row checks at insert time.
+aggregation per file, by unit and municipality, instead of per-row checks at insert time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridpulse.operators import dimensions
 from gridpulse.operators.merge import FACT_KEY
 from gridpulse.settings import DEFAULT, Settings
+from gridpulse.sources.store import checkpointed
 
 RULES = ("null_key", "bad_month", "bad_layout", "duplicate_key", "shared_unit", "unknown_state")
 
@@ -27,21 +28,22 @@ def constraint_violations(clean: DataFrame, source_file: str, settings: Settings
     any_null = F.lit(False)
     for c in null_cols:
         any_null = any_null | F.col(c).isNull()
-    row_rules = clean.agg(
-        F.count_if(any_null).alias("null_key"),
-        F.count_if(~month.between(1, 12)).alias("bad_month"),
-        F.count_if(~F.col("layout").isin("legacy", "new")).alias("bad_layout"),
+    again = F.row_number().over(Window.partitionBy(*FACT_KEY).orderBy("started_at")) > 1
+    counts = {
+        "null_key": any_null, "bad_month": ~month.between(1, 12), "bad_layout": ~F.col("layout").isin("legacy", "new"), "duplicate_key": F.col("_again"),
+    }
+    # every rule is judged from these few rows, so the file is cleaned once
+    groups = checkpointed(
+        clean.withColumn("_again", again).groupBy("source_file", "utility_id", "unit_id", "municipality")
+        .agg(*[F.count_if(broken).alias(rule) for rule, broken in counts.items()])
     )
-    dup = (
-        clean.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_key"))
-    )
-    shared = dimensions.ownership_conflicts(clean).agg(F.count(F.lit(1)).alias("shared_unit"))
+    row_rules = groups.agg(*[F.coalesce(F.sum(rule), F.lit(0)).alias(rule) for rule in counts])
+    shared = dimensions.ownership_conflicts(groups).agg(F.count(F.lit(1)).alias("shared_unit"))
     unknown = (
-        dimensions.municipalities(clean, settings).filter(F.col("state").isNull())
+        dimensions.municipalities(groups, settings).filter(F.col("state").isNull())
         .agg(F.count(F.lit(1)).alias("unknown_state"))
     )
-    one = row_rules.crossJoin(dup).crossJoin(shared).crossJoin(unknown)  # one-row aggregates
+    one = row_rules.crossJoin(shared).crossJoin(unknown)  # one-row aggregates
     pairs = ", ".join(f"'{r}', {r}" for r in RULES)
     long = one.select(F.expr(f"stack({len(RULES)}, {pairs}) as (rule, violations)"))
     failed = F.max(F.col("violations") > 0).over(Window.partitionBy())  # six rows

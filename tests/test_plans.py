@@ -57,3 +57,7 @@ def test_loads_move_outages_once_to_clean_and_once_to_merge(spark, sf001):
         assert _moves(cleaning.clean_outages(raw.stage(), raw.layout)) == 1, name
     rows = spark.createDataFrame([], schemas.FACTS)
     assert _moves(merge.classify_merge(rows, rows)) == 1
+
+
+def test_rules_are_judged_without_reading_a_file_again(spark, sf001):
+    assert "FileScan" not in _plan(jobs.validate_constraints(spark, sf001))
