@@ -2,17 +2,18 @@
 
 Raw files land in ``<landing>/<source name>/*.parquet`` and are consumed by a
 Structured Streaming file source in micro-batches of any size and order.
-Each micro-batch (``foreachBatch``) updates three tables under the store root:
+Each micro-batch (``foreachBatch``) updates two tables under the store root:
 
 ``candidates``  per source file and (utility, code, start) the preferred row
                 so far; the preference is a total order, so combining
                 batches in any order gives the batch cleaning's result.
-``facts``       per fact key the row of the latest publication (by the file's
-                generation date) holding it, as a keyed upsert gives.
+                Those marked ``latest`` are the facts: per fact key the row of
+                the latest publication (by the file's generation date) holding
+                it, as a keyed upsert gives.
 ``volumes``     per start month, unit and reporting month: events, affected and
                 customer-minutes.
 
-All three are split by the month in which outages started. The start belongs to every key,
+Both are split by the month in which outages started. The start belongs to every key,
 so a row can only change what its own month holds, and a batch writes again just the months
 that it has rows for. Corrections and late rows need no other care: the volumes of a
 month that changed are added up again from its facts.
@@ -26,7 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -34,10 +35,10 @@ from pyspark.sql.utils import AnalysisException
 from gridpulse import schemas
 from gridpulse.functions.columns import period_of
 from gridpulse.operators import cleaning
-from gridpulse.operators.merge import FACT_COLUMNS, FACT_KEY
 from gridpulse.sources.raw import adapt_new
 
 PUBLISHED = "_published"  # the generation date stated in a raw row
+LATEST = "latest"  # whether a candidate is the fact of its key
 MONTH = "start_month"  # splits every table of the store
 VOLUMES = schemas.schema(
     ("unit_id", schemas.L), ("period", schemas.I), ("events", schemas.L), ("affected", schemas.L), ("customer_minutes", schemas.L),
@@ -85,8 +86,8 @@ class StreamingStore:
 
     def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
         (
-            rows.hint("rebalance", MONTH)  # splits a month that is too large for one task
-            .write.mode("overwrite").partitionBy(MONTH).parquet(self.path(name, f"v={batch_id}"))
+            rows.write.mode("overwrite").option("compression", "zstd")
+            .partitionBy(MONTH).parquet(self.path(name, f"v={batch_id}"))
         )
 
     def _note(self, rows: list, schema: T.StructType, name: str, batch_id: int) -> None:
@@ -94,10 +95,14 @@ class StreamingStore:
 
     def _candidate_schema(self) -> T.StructType:
         stage = adapt_new(self.spark.createDataFrame([], raw_new_schema()), "x").schema
-        return T.StructType(stage.fields + [T.StructField(PUBLISHED, T.DateType(), True)])
+        return T.StructType(stage.fields + [T.StructField(PUBLISHED, T.DateType(), True), T.StructField(LATEST, T.BooleanType(), True)])
+
+    def _facts(self, versions: dict[int, int]) -> DataFrame:
+        latest = self._read("candidates", versions, self._candidate_schema()).where(LATEST)
+        return cleaning.canonical_outages(latest.withColumn("seq", F.lit(1))).select(*schemas.FACTS.names)
 
     def facts(self, version: int | None = None) -> DataFrame:
-        return self._read("facts", {m: r.version for m, r in self.months(version).items()}, schemas.FACTS)
+        return self._facts({m: r.version for m, r in self.months(version).items()})
 
     def volumes(self, version: int | None = None) -> DataFrame:
         """Volumes per unit and reporting month, over all months in which its outages started."""
@@ -127,13 +132,12 @@ class StreamingStore:
 
         if touched:
             stored = self._read("candidates", {m: months[m].version for m in touched & months.keys()}, self._candidate_schema())
-            both = stored.withColumn(MONTH, start_month()).unionByName(cleaning.drop_undated(stage))
-            self._write(cleaning.dedupe_by_precision(both, extra_keys=("source_file",)).drop("seq"), "candidates", batch_id)
-            written = dict.fromkeys(touched, batch_id)
+            both = stored.drop(LATEST).withColumn(MONTH, start_month()).unionByName(cleaning.drop_undated(stage))
             known = self.spark.createDataFrame(list(dates.items()), FILES)
-            facts = latest_publication(self._read("candidates", written, self._candidate_schema()), known)
-            self._write(facts.withColumn(MONTH, start_month()), "facts", batch_id)
-            self._write(month_volumes(self._read("facts", written, schemas.FACTS)), "volumes", batch_id)
+            candidates = cleaning.dedupe_by_precision(both, extra_keys=("source_file",)).drop("seq")
+            self._write(mark_latest(candidates, known), "candidates", batch_id)
+            volumes = month_volumes(self._facts(dict.fromkeys(touched, batch_id)))
+            self._write(volumes.hint("rebalance", MONTH), "volumes", batch_id)
 
         state = [(m, batch_id if m in touched else months[m].version, sorted(held)) for m, held in files.items()]
         self._note(state, MONTHS, "months", batch_id)
@@ -179,17 +183,16 @@ def batch_stage(batch: DataFrame) -> DataFrame:
     return adapt_new(batch, src, extra=(F.col("datgeracaoconjuntodados").alias(PUBLISHED),))
 
 
-def latest_publication(cands: DataFrame, files: DataFrame) -> DataFrame:
-    """Per fact key the canonical row of the latest publication holding it.
+def mark_latest(candidates: DataFrame, files: DataFrame) -> DataFrame:
+    """Mark per fact key the row of the latest publication holding it.
 
     Files are ordered by generation date, then name. ``files`` gives the date of each, as
     single rows may lack it; there is one row per file to broadcast.
     """
-    clean = cleaning.canonical_outages(cands.withColumn("seq", F.lit(1))).join(F.broadcast(files), "source_file")
-    best = clean.groupBy(*FACT_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in FACT_COLUMNS if c not in FACT_KEY]), F.struct("date", "source_file")).alias("_r")
-    )
-    return best.select(*FACT_KEY, *[F.col("_r").getField(c).alias(c) for c in FACT_COLUMNS if c not in FACT_KEY])
+    key = ["utility_id", "outage_code", "unit_id", F.coalesce("feeder", F.lit("")), "started_at"]
+    newest_first = Window.partitionBy(*key).orderBy(F.col("date").desc(), F.col("source_file").desc())
+    dated = candidates.join(F.broadcast(files), "source_file")
+    return dated.withColumn(LATEST, F.row_number().over(newest_first) == 1).drop("date")
 
 
 def month_volumes(facts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from gridpulse import schemas
 from gridpulse.operators import cleaning, merge
 from gridpulse.plans import jobs
 from gridpulse.sources.raw import RawFile
+from gridpulse.streaming import upsert
 
 
 def _plan(df) -> str:
@@ -59,5 +60,11 @@ def test_loads_move_outages_once_to_clean_and_once_to_merge(spark, sf001):
     assert _moves(merge.classify_merge(rows, rows)) == 1
 
 
+def test_stream_batches_move_candidates_once(spark):
+    stage = upsert.batch_stage(spark.createDataFrame([], upsert.raw_new_schema().add("_path", "string")))
+    best = cleaning.dedupe_by_precision(stage, extra_keys=("source_file",))
+    assert _moves(upsert.mark_latest(best, spark.createDataFrame([], upsert.FILES))) == 1
+
+
 def test_rules_are_judged_without_reading_a_file_again(spark, sf001):
     assert "FileScan" not in _plan(jobs.validate_constraints(spark, sf001))
