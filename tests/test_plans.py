@@ -6,6 +6,7 @@ import re
 from gridpulse import schemas
 from gridpulse.operators import cleaning, merge
 from gridpulse.plans import jobs
+from gridpulse.plans.warehouse import build_warehouse
 from gridpulse.sources.raw import RawFile
 from gridpulse.streaming import upsert
 
@@ -68,3 +69,9 @@ def test_stream_batches_move_candidates_once(spark):
 
 def test_rules_are_judged_without_reading_a_file_again(spark, sf001):
     assert "FileScan" not in _plan(jobs.validate_constraints(spark, sf001))
+
+
+def test_stored_cleaned_rows_are_those_of_the_file(spark, sf001):
+    raw, wh = RawFile(spark, f"{sf001}/outage_republished.parquet"), build_warehouse(spark, sf001)
+    clean, stored = merge.to_facts(cleaning.clean_outages(raw.stage(), raw.layout)), merge.to_facts(wh.cleaned_rows(wh.latest_success()["run_id"]))
+    assert stored.count() == clean.count() and clean.exceptAll(stored).count() == 0
