@@ -67,6 +67,16 @@ def test_stream_batches_move_candidates_once(spark):
     assert _moves(upsert.mark_latest(best, spark.createDataFrame([], upsert.FILES))) == 1
 
 
+def _sorts(df) -> int:
+    return len(re.findall(r"\bSort \[", _plan(df)))
+
+
+def test_split_rows_are_sorted_once_to_number_and_store_them(spark, sf001):
+    raw = RawFile(spark, f"{sf001}/outage_legacy.parquet")
+    clean = cleaning.clean_outages(raw.stage(), raw.layout)
+    assert _sorts(clean.sortWithinPartitions("period", "unit_id", "started_at")) == 1
+
+
 def test_rules_are_judged_without_reading_a_file_again(spark, sf001):
     assert "FileScan" not in _plan(jobs.validate_constraints(spark, sf001))
 
