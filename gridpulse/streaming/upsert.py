@@ -118,7 +118,7 @@ class StreamingStore:
         months = self.months(last) if last is not None else {}
         dates = {r.source_file: r.date for r in self._state("files", FILES, last)}
 
-        stage = batch_stage(batch).withColumn(MONTH, start_month())
+        stage = batch_stage(batch)
         dated = F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
         arrived = stage.groupBy("source_file", F.when(dated, F.col(MONTH)).alias(MONTH)).agg(F.max(PUBLISHED).alias("date")).collect()
         before, files = dict(dates), {m: set(r.source_files) for m, r in months.items()}
@@ -134,7 +134,7 @@ class StreamingStore:
             stored = self._read("candidates", {m: months[m].version for m in touched & months.keys()}, self._candidate_schema())
             both = stored.drop(LATEST).withColumn(MONTH, start_month()).unionByName(cleaning.drop_undated(stage))
             known = self.spark.createDataFrame(list(dates.items()), FILES)
-            candidates = cleaning.dedupe_by_precision(both, extra_keys=("source_file",)).drop("seq")
+            candidates = cleaning.dedupe_by_precision(both, extra_keys=(MONTH, "source_file")).drop("seq")
             self._write(mark_latest(candidates, known), "candidates", batch_id)
             volumes = month_volumes(self._facts(dict.fromkeys(touched, batch_id)))
             self._write(volumes.hint("rebalance", MONTH), "volumes", batch_id)
@@ -178,18 +178,19 @@ def raw_new_schema() -> T.StructType:
 
 def batch_stage(batch: DataFrame) -> DataFrame:
     """Stage rows of a micro-batch, with the source name taken from the landing
-    folder and the file's generation date."""
+    folder, the file's generation date and the start month."""
     src = F.element_at(F.split(F.col("_path"), "/"), -2)
-    return adapt_new(batch, src, extra=(F.col("datgeracaoconjuntodados").alias(PUBLISHED),))
+    return adapt_new(batch, src, extra=(F.col("datgeracaoconjuntodados").alias(PUBLISHED),)).withColumn(MONTH, start_month())
 
 
 def mark_latest(candidates: DataFrame, files: DataFrame) -> DataFrame:
     """Mark per fact key the row of the latest publication holding it.
 
     Files are ordered by generation date, then name. ``files`` gives the date of each, as
-    single rows may lack it; there is one row per file to broadcast.
+    single rows may lack it; there is one row per file to broadcast. The month follows from the
+    start, so it splits no key; with it first, rows come out as the store splits them and need no further sort.
     """
-    key = ["utility_id", "outage_code", "unit_id", F.coalesce("feeder", F.lit("")), "started_at"]
+    key = [MONTH, "utility_id", "outage_code", "unit_id", F.coalesce("feeder", F.lit("")), "started_at"]
     newest_first = Window.partitionBy(*key).orderBy(F.col("date").desc(), F.col("source_file").desc())
     dated = candidates.join(F.broadcast(files), "source_file")
     return dated.withColumn(LATEST, F.row_number().over(newest_first) == 1).drop("date")

@@ -77,6 +77,12 @@ def test_split_rows_are_sorted_once_to_number_and_store_them(spark, sf001):
     assert _sorts(clean.sortWithinPartitions("period", "unit_id", "started_at")) == 1
 
 
+def test_stream_candidates_come_out_by_month(spark):
+    stage = upsert.batch_stage(spark.createDataFrame([], upsert.raw_new_schema().add("_path", "string")))
+    best = upsert.mark_latest(cleaning.dedupe_by_precision(stage, extra_keys=("source_file",)), spark.createDataFrame([], upsert.FILES))
+    assert _sorts(best.sortWithinPartitions(upsert.MONTH)) == _sorts(best)
+
+
 def test_rules_are_judged_without_reading_a_file_again(spark, sf001):
     assert "FileScan" not in _plan(jobs.validate_constraints(spark, sf001))
 
