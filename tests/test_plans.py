@@ -3,7 +3,10 @@
 import json
 import re
 
+from pyspark.sql import functions as F
+
 from gridpulse import schemas
+from gridpulse.functions import columns
 from gridpulse.operators import cleaning, merge
 from gridpulse.plans import jobs
 from gridpulse.plans.warehouse import build_warehouse
@@ -61,6 +64,15 @@ def test_loads_move_outages_once_to_clean_and_once_to_merge(spark, sf001):
     assert _moves(merge.classify_merge(rows, rows)) == 1
 
 
+def test_tasks_get_no_more_outages_as_files_grow(spark, sf001, monkeypatch):
+    monkeypatch.setattr(columns, "ROWS_PER_TASK", 50)
+    raw = RawFile(spark, f"{sf001}/outage_current.parquet")
+    clean = merge.to_facts(cleaning.clean_outages(raw.stage(), raw.layout))
+    for rows in (clean, merge.classify_merge(clean, clean)):
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(t["count"] for t in tasks) > 400 and max(t["count"] for t in tasks) <= 100
+
+
 def test_stream_batches_move_candidates_once(spark):
     stage = upsert.batch_stage(spark.createDataFrame([], upsert.raw_new_schema().add("_path", "string")))
     best = cleaning.dedupe_by_precision(stage, extra_keys=("source_file",))
