@@ -73,6 +73,12 @@ def test_tasks_get_no_more_outages_as_files_grow(spark, sf001, monkeypatch):
         assert sum(t["count"] for t in tasks) > 400 and max(t["count"] for t in tasks) <= 100
 
 
+def test_very_large_files_get_larger_tasks_before_they_are_sent_through_memory(spark):
+    outages = spark.createDataFrame([], schemas.FACTS)
+    tasks = lambda rows: int(re.search(r"rangepartitioning\(.*?, (\d+)\)", _plan(columns.in_start_order(outages, rows))).group(1))
+    assert [tasks(millions * 10**6) for millions in (1, 19, 110, 1200)] == [11, 191, 200, 2001]
+
+
 def test_stream_batches_move_candidates_once(spark):
     stage = upsert.batch_stage(spark.createDataFrame([], upsert.raw_new_schema().add("_path", "string")))
     best = cleaning.dedupe_by_precision(stage, extra_keys=("source_file",))
